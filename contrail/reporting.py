@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 
 @dataclass
 class Reported:
+    """Result rows plus the figures observed while they are produced."""
+
     rows: DataFrame
-    observation: Observation | None = None
+    observations: list[Observation] = field(default_factory=list)
     static: dict = field(default_factory=dict)
 
     def figures(self) -> dict:
         out = dict(self.static)
-        if self.observation is not None:
-            out.update(self.observation.get)
+        for obs in self.observations:
+            out.update(obs.get)
         return out
 
 
@@ -30,4 +32,4 @@ def observe_rows(df: DataFrame, name: str, **extra: Column) -> Reported:
     """Count the rows flowing through ``df`` (plus any extra aggregates) as they pass."""
     obs = Observation(name)
     metrics = [F.count(F.lit(1)).alias("rows")] + [v.alias(k) for k, v in extra.items()]
-    return Reported(df.observe(obs, *metrics), obs)
+    return Reported(df.observe(obs, *metrics), [obs])
