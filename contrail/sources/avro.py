@@ -11,9 +11,12 @@ executors, one task per slice of the file list; no record is decoded.
 from __future__ import annotations
 
 import io
+import json
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +25,10 @@ from contrail.tables import versioned
 
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
+# The header reader runs in Python workers; ship this module's code with the
+# task so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _MAGIC = b"Obj\x01"
 
 
@@ -195,7 +202,8 @@ def ingest_files(
 
     for start in range(0, len(todo), files_per_commit):
         chunk = todo[start : start + files_per_commit]
-        table = versioned.table_schema(spark, table_root)
+        entry = versioned.latest_entry(spark, table_root)
+        table = None if entry is None else T.StructType.fromJson(json.loads(entry.schema_json))
         accepted, reference = [], table
         for p in chunk:
             s = schema_of(p)
@@ -215,6 +223,7 @@ def ingest_files(
             parameters={"sourceFiles": str(len(accepted)), "sourceRecords": str(expected)},
             source_files=accepted,
             writer_options=options,
+            entry=entry,
         )
         if rows != expected:
             raise RuntimeError(f"version {version}: wrote {rows} rows, files hold {expected}")

@@ -172,14 +172,16 @@ def append(
     parameters: Mapping[str, str] | None = None,
     source_files: Sequence[str] = (),
     writer_options: Mapping[str, str] | None = None,
+    entry: Row | None = None,
 ) -> tuple[int, int]:
     """Append ``df`` as a new version, creating the table on first use.
 
     The batch must have the table's column names and types, or
     ``SchemaMismatch`` is raised and nothing is written. Returns the new
     version and the number of rows appended (observed during the write).
+    A caller that has just read the latest history ``entry`` may pass it on.
     """
-    entry = latest_entry(spark, root)
+    entry = entry if entry is not None else latest_entry(spark, root)
     if entry is not None:
         current = T.StructType.fromJson(json.loads(entry.schema_json))
         if not same_columns(current, df.schema):
