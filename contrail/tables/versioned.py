@@ -225,18 +225,27 @@ def adopt_folder(
     return _commit(spark, root, version, "WRITE", params, paths + [path], schema)
 
 
+def _folder_bytes(spark: SparkSession, paths: Sequence[str]) -> int:
+    """Bytes below ``paths`` from one file-system summary per folder; no data file is opened.
+
+    On file systems that keep checksum side files (the local one does) these
+    are included, which slightly overstates the data size.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        total += p.getFileSystem(conf).getContentSummary(p).getLength()
+    return total
+
+
 def data_bytes(spark: SparkSession, root: str) -> tuple[int, int]:
-    """Total bytes and number of the data files of the latest version (from file metadata)."""
+    """Approximate total bytes, and exact number, of the latest version's data files."""
     entry = latest_entry(spark, root)
     schema = T.StructType.fromJson(json.loads(entry.schema_json))
-    files = (
-        _read_paths(spark, entry.data_paths, schema)
-        .select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s"))
-        .distinct()
-        .agg(F.sum("s").alias("bytes"), F.count(F.lit(1)).alias("files"))
-        .first()
-    )
-    return int(files.bytes or 0), int(files.files or 0)
+    files = len(_read_paths(spark, entry.data_paths, schema).inputFiles())
+    return _folder_bytes(spark, entry.data_paths), files
 
 
 def compact(spark: SparkSession, root: str, target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> int:
@@ -249,11 +258,13 @@ def compact(spark: SparkSession, root: str, target_file_bytes: int = DEFAULT_TAR
     if entry is None:
         raise FileNotFoundError(f"no table at {root}")
     schema = T.StructType.fromJson(json.loads(entry.schema_json))
-    total, files_before = data_bytes(spark, root)
+    current = _read_paths(spark, entry.data_paths, schema)
+    files_before = len(current.inputFiles())
+    total = _folder_bytes(spark, entry.data_paths)
     files = max(1, math.ceil(total / target_file_bytes))
     version = entry.version + 1
     path = _new_data_path(root, version)
-    _write_data(_read_paths(spark, entry.data_paths, schema), path, None, files=files)
+    _write_data(current, path, None, files=files)
     params = {
         "targetFileBytes": str(target_file_bytes),
         "numFilesBefore": str(files_before),
