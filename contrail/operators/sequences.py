@@ -9,7 +9,10 @@ rows. The first and last rows of every bucket are then
 carried across buckets through a small per-(key, bucket) table whose window
 per key has one row per bucket.
 
-Input rows must be unique on (key, order).
+Input rows must be unique on (key, order). Each operator reads its input in
+two branches (the rows and the per-bucket edges); when the input is itself an
+expensive aggregation, checkpoint it first (``contrail.session.checkpoint_lineage``)
+so both branches read the materialised rows.
 """
 
 from __future__ import annotations
@@ -44,8 +47,10 @@ def with_neighbours(
     for d in directions:
         fn = F.lag if d == "prev" else F.lead
         local.update({f"_l{d}_{c}": fn(c).over(w) for c in cols})
-    x = x.withColumns(local)
+    windowed = x.withColumns(local)
 
+    # Bucket edges come straight from the input rows (a partial aggregation),
+    # not from the windowed rows, so the windows are computed once.
     row = F.struct(*cols)
     wb = Window.partitionBy(key).orderBy("_b")
     edges = x.groupBy(key, "_b").agg(
@@ -58,7 +63,7 @@ def with_neighbours(
         carried.append(F.lead("_first").over(wb).alias("_after"))
     edges = edges.select(*carried)
 
-    x = x.join(edges, [key, "_b"], "left")
+    x = windowed.join(edges, [key, "_b"], "left")
     out = {}
     for d, edge in (("prev", "_before"), ("next", "_after")):
         if d not in directions:

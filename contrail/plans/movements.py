@@ -1,6 +1,12 @@
 """Sequence jobs over each airframe's states: flight legs, take-offs and
 landings, and vertical-rate glitches. They use the bucketed sequence
-operators, so the busiest airframe is spread over one task per day."""
+operators, so the busiest airframe is spread over one task per day.
+
+Each job first reduces the states to one row per airframe and second and
+checkpoints that table to the shared checkpoint folder: the sequence
+operators read it in more than one branch, and the checkpoint lets every
+branch read those rows instead of scanning and shuffling the states again.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +16,7 @@ from pyspark.sql import functions as F
 from contrail.functions.columns import is_present, strip_text
 from contrail.operators.sequences import segment_starts, with_neighbours
 from contrail.plans.flights import RAPID_RATE, states_table
+from contrail.session import checkpoint_lineage
 
 LEG_GAP_SECONDS = 600  # unseen for longer than this starts a new leg
 AIRPORT_CELL_DEGREES = 0.1  # surface positions are grouped into cells this wide
@@ -22,12 +29,12 @@ def flight_legs(states: DataFrame, gap: int = LEG_GAP_SECONDS) -> DataFrame:
     One row per leg: icao24, leg_start, leg_end, states (distinct times) and
     callsigns (distinct stripped callsigns, empty and null excluded).
     """
-    per_second = states.groupBy("icao24", "time").agg(
-        F.collect_set(strip_text("callsign")).alias("callsigns")
+    per_second = checkpoint_lineage(
+        states.groupBy("icao24", "time").agg(F.collect_set(strip_text("callsign")).alias("callsigns"))
     )
     linked = with_neighbours(per_second, "icao24", "time", directions=("prev",))
-    flagged = linked.withColumn(
-        "is_start", F.col("prev_time").isNull() | ((F.col("time") - F.col("prev_time")) > gap)
+    flagged = checkpoint_lineage(
+        linked.withColumn("is_start", F.col("prev_time").isNull() | ((F.col("time") - F.col("prev_time")) > gap))
     )
     legs = segment_starts(flagged, "icao24", "time", "is_start")
     return (
@@ -52,7 +59,7 @@ def ground_transitions(states: DataFrame, max_gap: int = LEG_GAP_SECONDS) -> Dat
     A transition across a gap longer than ``max_gap`` seconds is not counted,
     since the airframe was out of view. The surface state gives the place.
     """
-    flags = (
+    flags = checkpoint_lineage(
         states.where(F.col("onground").isNotNull())
         .groupBy("icao24", "time")
         .agg(
@@ -101,12 +108,14 @@ def vertrate_glitch_flags(states: DataFrame, rate: float = RAPID_RATE) -> DataFr
     * ``spike``: the altitude did not follow the reported rate;
     * ``unverified``: no usable neighbours.
     """
-    per_second = states.groupBy("icao24", "time").agg(
-        F.max(F.when(is_present("vertrate"), F.col("vertrate"))).alias("vertrate"),
-        F.max(F.col("onground").cast("int")).alias("onground"),
-        F.max("baroaltitude").alias("baro"),
-        F.max("geoaltitude").alias("geo"),
-        F.first(strip_text("callsign"), ignorenulls=True).alias("callsign"),
+    per_second = checkpoint_lineage(
+        states.groupBy("icao24", "time").agg(
+            F.max(F.when(is_present("vertrate"), F.col("vertrate"))).alias("vertrate"),
+            F.max(F.col("onground").cast("int")).alias("onground"),
+            F.max("baroaltitude").alias("baro"),
+            F.max("geoaltitude").alias("geo"),
+            F.first(strip_text("callsign"), ignorenulls=True).alias("callsign"),
+        )
     )
     linked = with_neighbours(per_second, "icao24", "time", ["baro", "geo"])
     near = ((F.col("time") - F.col("prev_time")) <= NEIGHBOUR_SECONDS) & (

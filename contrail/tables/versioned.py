@@ -371,13 +371,32 @@ def merge_by_key(
     return version, got["inserted"], got["updated"]
 
 
-def overwrite_parquet(df: DataFrame, path: str, codec: str = "snappy") -> None:
-    """Replace the Parquet folder ``path`` with ``df``'s rows, every file using ``codec``.
+CODECS = {"none": "none", "uncompressed": "none", "snappy": "snappy", "gzip": "gzip", "zstd": "zstd"}
 
-    ``none``, ``snappy``, ``gzip`` and ``zstd`` are accepted. Spark removes the
-    folder's previous contents as part of the overwrite.
+
+def replace(spark: SparkSession, root: str, df: DataFrame, codec: str = "snappy") -> int:
+    """Replace the table's rows with ``df`` as a new version, every file using ``codec``.
+
+    Codecs: ``none``, ``snappy``, ``gzip`` or ``zstd``. The new version holds
+    only the new rows (and may have a new schema), so readers of the table see
+    nothing of the previous contents. Nothing is deleted: earlier versions'
+    folders stay, as for every other change.
     """
-    names = {"none": "none", "uncompressed": "none", "snappy": "snappy", "gzip": "gzip", "zstd": "zstd"}
-    if codec.lower() not in names:
+    if codec.lower() not in CODECS:
         raise ValueError(f"unsupported codec {codec!r}")
-    df.write.mode("overwrite").option("compression", names[codec.lower()]).parquet(path)
+    entry = latest_entry(spark, root)
+    version = 0 if entry is None else entry.version + 1
+    path = _new_data_path(root, version)
+    obs = Observation(f"replace-{uuid.uuid4().hex[:8]}")
+    _write_data(
+        df.observe(obs, F.count(F.lit(1)).alias("rows")), path, {"compression": CODECS[codec.lower()]}
+    )
+    params = {"mode": "Overwrite", "compression": CODECS[codec.lower()], "numOutputRows": str(obs.get["rows"])}
+    return _commit(spark, root, version, "WRITE", params, [path], df.schema)
+
+
+def data_files(spark: SparkSession, root: str) -> list[str]:
+    """Paths of the data files of the latest version."""
+    entry = latest_entry(spark, root)
+    schema = T.StructType.fromJson(json.loads(entry.schema_json))
+    return list(_read_paths(spark, entry.data_paths, schema).inputFiles())

@@ -31,6 +31,7 @@ def test_validation_splits_rows(spark, odd, tmp_dir):
 
 
 def test_validation_rules_on_made_up_rows(spark, tmp_dir):
+    # made-up states: one valid row, then one row breaking each rule
     base = dict(time=100, icao24="abcDEF", lat=1.0, lon=2.0, velocity=1.0, heading=10.0, vertrate=0.0,
                 callsign="X", onground=False, alert=False, spi=False, squawk="1234", baroaltitude=1.0,
                 geoaltitude=1.0, lastposupdate=98.0, lastcontact=99.0, hour=0)
@@ -70,6 +71,7 @@ def test_create_table_fails_when_taken(spark, tmp_dir):
 def test_trip_load_quarantines_bad_records(spark, tmp_dir):
     catalog.create_namespace(spark, "load_ns", os.path.join(tmp_dir, "ns2"))
     full = catalog.create_table(spark, "load_ns", "t", TRIP_SCHEMA)
+    # made-up trips: two valid, one without trip_id, one with a bad flag
     batch = spark.createDataFrame(
         [(1, 10, 1.0, 5.0, "Y"), (1, None, 1.0, 5.0, "N"), (2, 11, 0.0, -3.0, "x"), (2, 12, None, None, None)],
         TRIP_SCHEMA,
