@@ -120,27 +120,28 @@ def _open(path: str):
     return filesystem.open_input_file(inner)
 
 
-def describe_file(path: str) -> tuple[str, str, int]:
-    """(schema_json, codec, records) of one Avro file."""
+def describe_file(path: str) -> tuple[str, str, int, int]:
+    """(schema_json, codec, records, bytes) of one Avro file."""
     with _open(path) as f:
         meta, _ = read_header(f)
         records = count_records(f)
+        size = f.seek(0, io.SEEK_END)
     schema = meta.get("avro.schema", b"").decode("utf-8")
     codec = meta.get("avro.codec", b"null").decode("utf-8") or "null"
-    return schema, codec, records
+    return schema, codec, records, size
 
 
-CENSUS_SCHEMA = "path string, schema_json string, codec string, records bigint"
+CENSUS_SCHEMA = "path string, schema_json string, codec string, records bigint, bytes bigint"
 
 
 def _describe_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = [(p, *describe_file(p)) for p in pdf["path"]]
-        yield pd.DataFrame(rows, columns=["path", "schema_json", "codec", "records"])
+        yield pd.DataFrame(rows, columns=["path", "schema_json", "codec", "records", "bytes"])
 
 
 def file_headers(spark: SparkSession, paths: DataFrame) -> DataFrame:
-    """One row per file of ``paths`` (a ``path`` column): stored schema, codec and record count."""
+    """One row per file of ``paths`` (a ``path`` column): stored schema, codec, record count and size."""
     return paths.select("path").repartition(max(1, spark.sparkContext.defaultParallelism)).mapInPandas(
         _describe_batches, CENSUS_SCHEMA
     )
@@ -164,11 +165,13 @@ def ingest_files(
     files_per_commit: int = 1,
     exactly_once: bool = False,
     writer_options: dict | None = None,
+    bytes_per_commit: int | None = None,
 ) -> DataFrame:
     """Append Avro files to the versioned table at ``table_root``, in the order given.
 
     Each commit appends up to ``files_per_commit`` files (one file per run is
-    the plain hourly load). Every file is read with the schema stored in it;
+    the plain hourly load); with ``bytes_per_commit`` a commit also closes
+    once its files reach that many bytes, so backfills commit in even sizes. Every file is read with the schema stored in it;
     a file whose column names or types differ from the table's is rejected and
     adds nothing. The table is created by the first accepted file, and every
     commit writes a bloom filter on ``callsign`` unless other writer options are
@@ -200,8 +203,7 @@ def ingest_files(
             spark_schemas[key] = read_avro(spark, path).schema
         return spark_schemas[key]
 
-    for start in range(0, len(todo), files_per_commit):
-        chunk = todo[start : start + files_per_commit]
+    for chunk in _commit_groups(todo, headers, files_per_commit, bytes_per_commit):
         entry = versioned.latest_entry(spark, table_root)
         table = None if entry is None else T.StructType.fromJson(json.loads(entry.schema_json))
         accepted, reference = [], table
@@ -229,3 +231,15 @@ def ingest_files(
             raise RuntimeError(f"version {version}: wrote {rows} rows, files hold {expected}")
         report += [(p, headers[p].records, "loaded", version) for p in accepted]
     return spark.createDataFrame(report, "path string, records bigint, status string, version bigint")
+
+
+def _commit_groups(paths, headers, max_files: int, max_bytes: int | None):
+    group, size = [], 0
+    for p in paths:
+        group.append(p)
+        size += headers[p].bytes
+        if len(group) >= max_files or (max_bytes is not None and size >= max_bytes):
+            yield group
+            group, size = [], 0
+    if group:
+        yield group

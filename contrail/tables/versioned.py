@@ -157,8 +157,17 @@ def _commit(
     return version
 
 
-def _write_data(df: DataFrame, path: str, options: Mapping[str, str] | None, files: int | None = None) -> None:
-    writer_df = df.coalesce(files) if files else df
+def _write_data(
+    df: DataFrame,
+    path: str,
+    options: Mapping[str, str] | None,
+    files: int | None = None,
+    shuffle: bool = False,
+) -> None:
+    if files:
+        writer_df = df.repartition(files) if shuffle else df.coalesce(files)
+    else:
+        writer_df = df
     writer = writer_df.write.mode("errorifexists")
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
@@ -252,7 +261,10 @@ def compact(spark: SparkSession, root: str, target_file_bytes: int = DEFAULT_TAR
     """Rewrite the latest version into about ``total bytes / target`` files as a new version.
 
     Partitions are merged with ``coalesce``, a narrow dependency, so the
-    compaction reads and writes the rows without a shuffle. Returns the version.
+    compaction reads and writes the rows without a shuffle. Only a table
+    smaller than one target file per core is shuffled instead (``repartition``),
+    so its many small files are still read in parallel; that shuffle is bounded
+    by cores x target bytes. Returns the version.
     """
     entry = latest_entry(spark, root)
     if entry is None:
@@ -262,9 +274,10 @@ def compact(spark: SparkSession, root: str, target_file_bytes: int = DEFAULT_TAR
     files_before = len(current.inputFiles())
     total = _folder_bytes(spark, entry.data_paths)
     files = max(1, math.ceil(total / target_file_bytes))
+    small = files < spark.sparkContext.defaultParallelism
     version = entry.version + 1
     path = _new_data_path(root, version)
-    _write_data(current, path, None, files=files)
+    _write_data(current, path, None, files=files, shuffle=small)
     params = {
         "targetFileBytes": str(target_file_bytes),
         "numFilesBefore": str(files_before),
