@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.sources.parquet import bloom_filter_options
+
 HISTORY_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType(), False),
@@ -41,14 +43,9 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 
-# Parquet writer options that keep a bloom filter on ``callsign`` sized for one
-# million distinct values. Dictionary encoding is switched off for that column,
-# because Parquet drops the bloom filter of a fully dictionary-encoded chunk.
-CALLSIGN_BLOOM_OPTIONS = {
-    "parquet.bloom.filter.enabled#callsign": "true",
-    "parquet.bloom.filter.expected.ndv#callsign": "1000000",
-    "parquet.enable.dictionary#callsign": "false",
-}
+# Writer options keeping a bloom filter on ``callsign`` sized for one million
+# distinct values.
+CALLSIGN_BLOOM_OPTIONS = bloom_filter_options({"callsign": 1_000_000})
 
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
 
