@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from contrail.functions.columns import hour_of_epoch
 from contrail.plans.flights import rapid_vertical
-from contrail.schemas import STATE_SCHEMA
-from contrail.sources.avro import AVRO_FORMAT
 from contrail.streaming.sources import state_file_stream
 from contrail.tables import versioned
 
@@ -80,26 +77,22 @@ def start_hourly_traffic(
     return _start(writer, checkpoint, available_now, processing_time)
 
 
-def close_open_hours(spark: SparkSession, watch_dir: str, out_dir: str) -> DataFrame:
-    """Final counts once the feed has ended: emitted hours plus the hours still open.
+def close_open_hours(spark: SparkSession, out_dir: str, checkpoint: str) -> DataFrame:
+    """Final counts once the feed has ended: the emitted hours plus the hours still open.
 
-    Hours after the last emitted one cannot be finalised by the watermark, as
-    no newer data will push it. They are counted in one batch pass over the
-    arrived files, restricted to state times after the last emitted hour.
-    Call only when no more files will arrive.
+    Hours within the allowed lateness of the newest state cannot be finalised
+    by the watermark, as no newer data will push it. Their running counts are
+    read from the query's own state store (the checkpoint's ``statestore``
+    view), which holds only those open hours, so no input file is read again.
+    Call only after the query has stopped and no more files will arrive.
     """
     emitted = spark.read.parquet(out_dir)
-    last = emitted.agg(F.max("hour_start")).first()[0]
-    arrived = spark.read.format(AVRO_FORMAT).schema(STATE_SCHEMA).option("recursiveFileLookup", "true").option(
-        "pathGlobFilter", "*.avro"
-    ).load(watch_dir)
-    if last is not None:
-        arrived = arrived.where(F.col("time") >= last + 3600)
-    tail = arrived.groupBy(hour_of_epoch("time").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("states"),
-        F.count_if(F.col("onground") == F.lit(True)).alias("on_ground_states"),
-    )
-    return emitted.unionByName(tail)
+    state = spark.read.format("statestore").load(checkpoint)
+    buffers = F.col("value").cast("struct<states:bigint,on_ground_states:bigint>")
+    open_hours = state.select(
+        F.unix_seconds(F.col("key.window.start")).alias("hour_start"), buffers.alias("v")
+    ).select("hour_start", "v.states", "v.on_ground_states")
+    return emitted.unionByName(open_hours)
 
 
 # ------------------------------------------------------------ callsign census
