@@ -321,13 +321,16 @@ def update(
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[str]) -> DataFrame:
-    """One row per key: the one with the largest ``prefer`` values (in order); ties pick any.
+    """One row per key: the one with the largest ``prefer`` values (in order).
 
-    A ``max_by`` aggregate is used rather than a window: it aggregates
-    partially before the shuffle, so repeated keys shrink map-side.
+    Rows still tied are ordered by their remaining columns (in stored order,
+    nulls lowest), so the choice is deterministic. A ``max_by`` aggregate is
+    used rather than a window: it aggregates partially before the shuffle, so
+    repeated keys shrink map-side.
     """
     others = [c for c in df.columns if c not in keys]
-    best = F.max_by(F.struct(*others), F.struct(*prefer)).alias("_best")
+    order = [*prefer, *[c for c in others if c not in prefer]]
+    best = F.max_by(F.struct(*others), F.struct(*order)).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in others])
 
 
