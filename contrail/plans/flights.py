@@ -163,7 +163,7 @@ def climb_summary(states: DataFrame) -> DataFrame:
 def callsign_census(states: DataFrame) -> DataFrame:
     """All states, and distinct stored callsigns counted without and with null."""
     distinct = F.count_distinct("callsign")
-    has_null = F.max(F.col("callsign").isNull().cast("int"))
+    has_null = F.coalesce(F.max(F.col("callsign").isNull().cast("int")), F.lit(0))
     return states.agg(
         F.count(F.lit(1)).alias("total_states"),
         distinct.alias("distinct_callsigns"),

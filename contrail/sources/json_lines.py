@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from contrail.schemas import PEOPLE_SCHEMA
 
+log = logging.getLogger(__name__)
+
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read JSON Lines; without ``schema`` Spark infers one (an extra pass over the files).
@@ -16,8 +20,10 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str |
     """
     reader = spark.read
     if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+        return reader.schema(schema).json(path)
+    df = reader.json(path)
+    log.info("inferred schema of %s: %s", path, df.schema.simpleString())
+    return df
 
 
 def read_people(spark: SparkSession, path: str, declared: bool = False) -> DataFrame:

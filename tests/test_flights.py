@@ -119,3 +119,9 @@ def test_filters_reach_the_scan(spark, sf001):
     assert "EqualTo(onground,true)" in ground
     # only the five projected columns are read
     assert "ReadSchema: struct<icao24:string,lat:double,lon:double,callsign:string,onground:boolean>" in ground
+
+
+def test_census_of_an_empty_table(spark):
+    empty = spark.createDataFrame([], "callsign string")
+    row = flights.callsign_census(empty).first()
+    assert (row.total_states, row.distinct_callsigns, row.distinct_callsigns_with_null) == (0, 0, 0)
