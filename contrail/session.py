@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,3 +43,28 @@ def checkpoint_lineage(df: DataFrame) -> DataFrame:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_root(spark))
     return df.checkpoint(eager=True)
+
+
+_LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def listing_tasks(spark: SparkSession, tasks: int):
+    """Caps the number of tasks Spark uses to list input paths while a reader resolves files.
+
+    Spark lists more than a few dozen input paths with a distributed job of
+    one task per path (up to 10,000); for thousands of small hourly files the
+    task overhead dominates the listing. The cap is at most four tasks per
+    core and applies only during the eager listing step; the previous setting
+    is restored afterwards.
+    """
+    tasks = max(1, min(tasks, spark.sparkContext.defaultParallelism * 4))
+    previous = spark.conf.get(_LISTING_PARALLELISM, None)
+    spark.conf.set(_LISTING_PARALLELISM, str(tasks))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(_LISTING_PARALLELISM)
+        else:
+            spark.conf.set(_LISTING_PARALLELISM, previous)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.session import listing_tasks
 from contrail.tables import versioned
 
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -37,7 +38,10 @@ def read_avro(spark: SparkSession, paths: str | Sequence[str], schema: T.StructT
     reader = spark.read.format(AVRO_FORMAT)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(paths if isinstance(paths, str) else list(paths))
+    if isinstance(paths, str):
+        return reader.load(paths)
+    with listing_tasks(spark, max(1, len(paths) // 32)):
+        return reader.load(list(paths))
 
 
 def write_avro(df: DataFrame, path: str, codec: str = "snappy", mode: str = "errorifexists") -> None:

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.session import listing_tasks
 from contrail.sources.parquet import bloom_filter_options
 
 HISTORY_SCHEMA = T.StructType(
@@ -97,7 +98,8 @@ def history(spark: SparkSession, root: str) -> DataFrame:
 def _read_paths(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
+    with listing_tasks(spark, spark.sparkContext.defaultParallelism * 4):
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
 
 
 def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
@@ -217,7 +219,9 @@ def adopt_folder(
     The folder is added to the latest version's data (or starts the table), so
     a bulk load can be written with any layout and committed in one step.
     """
-    df = _read_paths(spark, [path], spark.read.option("recursiveFileLookup", "true").parquet(path).schema)
+    with listing_tasks(spark, spark.sparkContext.defaultParallelism * 4):
+        schema = spark.read.option("recursiveFileLookup", "true").parquet(path).schema
+    df = _read_paths(spark, [path], schema)
     entry = latest_entry(spark, root)
     if entry is None:
         schema, paths, version = df.schema, [], 0
