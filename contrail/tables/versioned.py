@@ -344,6 +344,7 @@ def merge_by_key(
     batch: DataFrame,
     keys: Sequence[str],
     prefer: Sequence[str],
+    range_column: str | None = None,
 ) -> tuple[int, int, int]:
     """Upsert ``batch`` into the table on ``keys`` as a new version.
 
@@ -351,6 +352,12 @@ def merge_by_key(
     reduced to the one with the largest ``prefer`` values. A batch row then
     replaces the table row with its key, new keys are inserted and table keys
     absent from the batch stay. Returns (version, inserted, updated).
+
+    Every merge records that the table is unique on ``keys``. When it already
+    is and ``range_column`` (one of the keys, such as the time) is given,
+    only table rows inside the batch's range of that column take part in the
+    join; the others are written through unchanged, without a shuffle, and
+    the range filter reaches the Parquet scan.
     """
     entry = latest_entry(spark, root)
     if entry is None:
@@ -358,8 +365,27 @@ def merge_by_key(
     schema = T.StructType.fromJson(json.loads(entry.schema_json))
     if not same_columns(schema, batch.schema):
         raise SchemaMismatch(f"batch {batch.schema.simpleString()} != table {schema.simpleString()}")
-    target = latest_per_key(_read_paths(spark, entry.data_paths, schema), keys, prefer)
+    key_text = ",".join(keys)
+    unique = (entry.operation_parameters or {}).get("uniqueKeys") == key_text
+    current = _read_paths(spark, entry.data_paths, schema)
     incoming = latest_per_key(batch.select(*schema.names), keys, prefer)
+
+    passthrough = None
+    if unique and range_column is not None:
+        if range_column not in keys:
+            raise ValueError(f"{range_column} is not one of the keys")
+        lo, hi = batch.agg(F.min(range_column), F.max(range_column)).first()
+        if lo is None:
+            inside = current.limit(0)
+            passthrough = current
+        else:
+            in_range = F.col(range_column).between(lo, hi)
+            inside = current.where(in_range)
+            passthrough = current.where(~in_range | F.col(range_column).isNull())
+        target = inside
+    else:
+        target = current if unique else latest_per_key(current, keys, prefer)
+
     others = [c for c in schema.names if c not in keys]
     t = target.select(*keys, F.struct(*others).alias("_t"))
     b = incoming.select(*keys, F.struct(*others).alias("_b"))
@@ -375,12 +401,15 @@ def merge_by_key(
     out = merged.observe(
         obs, F.count_if("_inserted").alias("inserted"), F.count_if("_updated").alias("updated")
     ).select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in schema.names])
+    if passthrough is not None:
+        out = out.unionByName(passthrough)
     version = entry.version + 1
     path = _new_data_path(root, version)
     _write_data(out, path, None)
     got = obs.get
     params = {
-        "keys": ",".join(keys),
+        "keys": key_text,
+        "uniqueKeys": key_text,
         "numTargetRowsInserted": str(got["inserted"]),
         "numTargetRowsUpdated": str(got["updated"]),
     }

@@ -100,3 +100,23 @@ def test_update_leaves_null_condition_rows(spark, tmp_dir):
         [(1, 2), (2, None), (30, 3)]
     )
     assert versioned.history(spark, root).first().operation == "UPDATE"
+
+
+def test_repeated_merges_restrict_the_join_to_the_batch_range(spark, tmp_dir):
+    # made-up keyed rows: (k, t) keys, v values, w the preference
+    root = os.path.join(tmp_dir, "m")
+    schema = "k string, t bigint, v double, w double"
+    versioned.append(spark, root, spark.createDataFrame(
+        [("a", 1, 1.0, 1.0), ("a", 1, 2.0, 0.5), ("a", 2, 3.0, 1.0), ("b", 5, 4.0, 1.0), ("b", 9, 5.0, 1.0)], schema))
+    v1, ins, upd = versioned.merge_by_key(
+        spark, root, spark.createDataFrame([("a", 2, 30.0, 2.0), ("c", 3, 6.0, 1.0)], schema), ["k", "t"], ["w"], "t")
+    assert (ins, upd) == (1, 1)
+    # the table is now unique on (k, t): the next merge joins only t in [5, 6]
+    v2, ins, upd = versioned.merge_by_key(
+        spark, root, spark.createDataFrame([("b", 5, 40.0, 2.0), ("b", 6, 7.0, 1.0)], schema), ["k", "t"], ["w"], "t")
+    assert (ins, upd) == (1, 1)
+    got = sorted(tuple(r) for r in versioned.read_version(spark, root).collect())
+    assert got == [("a", 1, 1.0, 1.0), ("a", 2, 30.0, 2.0), ("b", 5, 40.0, 2.0), ("b", 6, 7.0, 1.0),
+                   ("b", 9, 5.0, 1.0), ("c", 3, 6.0, 1.0)]
+    history = versioned.history(spark, root).collect()
+    assert history[0].operation == "MERGE" and history[0].operation_parameters["numTargetRowsUpdated"] == "1"
