@@ -42,7 +42,7 @@ def states_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def rapid_vertical(airborne_only: bool = False, rate: float = RAPID_RATE) -> Column:
     """The rapid-flier condition.
 
-    By default it keeps the original precedence:
+    By default it keeps the condition's literal precedence (AND before OR):
     ``(onground IS FALSE AND vertrate not NaN AND vertrate > rate) OR vertrate < -rate``,
     so fast descents qualify whatever the ground flag says. With
     ``airborne_only`` the ground test applies to descents too.

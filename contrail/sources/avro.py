@@ -210,12 +210,12 @@ def ingest_files(
     for chunk in _commit_groups(todo, headers, files_per_commit, bytes_per_commit):
         entry = versioned.latest_entry(spark, table_root)
         table = None if entry is None else T.StructType.fromJson(json.loads(entry.schema_json))
-        accepted, reference = [], table
+        accepted, expected = [], table
         for p in chunk:
             s = schema_of(p)
-            if reference is None:
-                reference = s
-            if versioned.same_columns(reference, s):
+            if expected is None:
+                expected = s
+            if versioned.same_columns(expected, s):
                 accepted.append(p)
             else:
                 report.append((p, headers[p].records, "rejected", None))
