@@ -48,6 +48,61 @@ def flight_legs(states: DataFrame, gap: int = LEG_GAP_SECONDS) -> DataFrame:
     )
 
 
+EARTH_RADIUS_KM = 6371.0088  # mean Earth radius
+
+
+def great_circle_km(lat1: F.Column, lon1: F.Column, lat2: F.Column, lon2: F.Column) -> F.Column:
+    """Haversine distance in kilometres between two WGS84 positions given in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dlat, dlon = p2 - p1, F.radians(lon2) - F.radians(lon1)
+    h = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
+
+
+def leg_distances(states: DataFrame, gap: int = LEG_GAP_SECONDS) -> DataFrame:
+    """Distance flown per flight leg: the sum of great-circle steps between
+    consecutive positioned states of the leg, with the leg's highest barometric altitude.
+
+    Legs are split exactly as in ``flight_legs``. Per airframe and second the
+    position of the positioned state with the latest last contact is used.
+    """
+    per_second = checkpoint_lineage(
+        states.groupBy("icao24", "time").agg(
+            F.max_by(
+                F.struct("lat", "lon"),
+                F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.struct("lastcontact", "lat", "lon")),
+            ).alias("pos"),
+            F.max("baroaltitude").alias("baro"),
+        ).select("icao24", "time", F.col("pos.lat").alias("lat"), F.col("pos.lon").alias("lon"), "baro")
+    )
+    linked = with_neighbours(per_second, "icao24", "time", directions=("prev",))
+    flagged = checkpoint_lineage(
+        linked.withColumn("is_start", F.col("prev_time").isNull() | ((F.col("time") - F.col("prev_time")) > gap))
+    )
+    legs = segment_starts(flagged, "icao24", "time", "is_start").drop("prev_time", "is_start")
+    positioned = legs.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    steps = with_neighbours(positioned, "icao24", "time", ["lat", "lon", "segment_start"], directions=("prev",))
+    same_leg = F.col("prev_segment_start") == F.col("segment_start")
+    step_km = F.when(same_leg, great_circle_km(F.col("prev_lat"), F.col("prev_lon"), F.col("lat"), F.col("lon")))
+    distance = steps.groupBy("icao24", "segment_start").agg(
+        F.coalesce(F.sum(step_km), F.lit(0.0)).alias("distance_km"), F.count(F.lit(1)).alias("positions")
+    )
+    spans = legs.groupBy("icao24", "segment_start").agg(
+        F.max("time").alias("leg_end"), F.max("baro").alias("max_baroaltitude")
+    )
+    return (
+        spans.join(distance, ["icao24", "segment_start"], "left")
+        .select(
+            "icao24",
+            F.col("segment_start").alias("leg_start"),
+            "leg_end",
+            F.coalesce("positions", F.lit(0)).cast("bigint").alias("positions"),
+            F.coalesce("distance_km", F.lit(0.0)).alias("distance_km"),
+            "max_baroaltitude",
+        )
+    )
+
+
 def _cell(c: str) -> F.Column:
     return (F.round(F.col(c) / AIRPORT_CELL_DEGREES) * AIRPORT_CELL_DEGREES).cast("decimal(7,1)")
 
@@ -140,6 +195,10 @@ def vertrate_glitch_flags(states: DataFrame, rate: float = RAPID_RATE) -> DataFr
     )
 
 
+def leg_distances_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return leg_distances(states_table(spark, base_dir))
+
+
 def flight_legs_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return flight_legs(states_table(spark, base_dir))
 
@@ -167,3 +226,30 @@ SELECT l.icao24, l.leg_start, l.leg_end, l.states,
        (SELECT count(DISTINCT cs.callsign) FROM cs WHERE cs.icao24 = l.icao24 AND cs.time BETWEEN l.leg_start AND l.leg_end) AS callsigns
 FROM legs l
 """
+
+LEG_DISTANCES_SQL = """
+WITH s AS (SELECT icao24, time,
+                  arg_max({'lat': lat, 'lon': lon},
+                          CASE WHEN lat IS NOT NULL AND lon IS NOT NULL
+                               THEN {'c': lastcontact, 'lat': lat, 'lon': lon} END) AS pos,
+                  max(baroaltitude) AS baro
+           FROM state_vectors GROUP BY icao24, time),
+     f AS (SELECT icao24, time, pos.lat AS lat, pos.lon AS lon, baro,
+                  CASE WHEN lag(time) OVER w IS NULL OR time - lag(time) OVER w > 600 THEN 1 ELSE 0 END AS st
+           FROM s WINDOW w AS (PARTITION BY icao24 ORDER BY time)),
+     g AS (SELECT *, sum(st) OVER (PARTITION BY icao24 ORDER BY time ROWS UNBOUNDED PRECEDING) AS leg FROM f),
+     p AS (SELECT *, lag(lat) OVER w AS plat, lag(lon) OVER w AS plon, lag(leg) OVER w AS pleg
+           FROM g WHERE lat IS NOT NULL AND lon IS NOT NULL WINDOW w AS (PARTITION BY icao24 ORDER BY time)),
+     d AS (SELECT icao24, leg, count(*) AS positions,
+                  coalesce(sum(CASE WHEN pleg = leg THEN
+                    2 * 6371.0088 * asin(sqrt(least(1.0,
+                      pow(sin((radians(lat) - radians(plat)) / 2), 2)
+                      + cos(radians(plat)) * cos(radians(lat)) * pow(sin((radians(lon) - radians(plon)) / 2), 2))))
+                  END), 0.0) AS distance_km
+           FROM p GROUP BY icao24, leg),
+     spans AS (SELECT icao24, leg, min(time) AS leg_start, max(time) AS leg_end, max(baro) AS max_baroaltitude
+               FROM g GROUP BY icao24, leg)
+SELECT spans.icao24, leg_start, leg_end, coalesce(positions, 0) AS positions,
+       coalesce(distance_km, 0.0) AS distance_km, max_baroaltitude
+FROM spans LEFT JOIN d USING (icao24, leg)
+"""

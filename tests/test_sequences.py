@@ -181,3 +181,16 @@ def test_quantile_estimates(spark, request, which):
     assert set(med) == set(closes)
     for y, vals in closes.items():
         assert _rank_ok(vals, med[y], 0.5)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_leg_distances(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same(movements.leg_distances_job(spark, base), base, movements.LEG_DISTANCES_SQL)
+
+
+def test_great_circle_on_known_points(spark):
+    # one degree of latitude, and a quarter of the equator
+    df = spark.createDataFrame([(0.0, 0.0, 1.0, 0.0), (0.0, 0.0, 0.0, 90.0)], "a double, b double, c double, d double")
+    got = [r[0] for r in df.select(movements.great_circle_km(*[F.col(c) for c in "abcd"])).collect()]
+    assert abs(got[0] - 111.195) < 0.01 and abs(got[1] - 10007.56) < 0.1
