@@ -258,33 +258,62 @@ def data_bytes(spark: SparkSession, root: str) -> tuple[int, int]:
     return _folder_bytes(spark, entry.data_paths), files
 
 
-def compact(spark: SparkSession, root: str, target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> int:
-    """Rewrite the latest version into about ``total bytes / target`` files as a new version.
+def _files_per_folder(files: Sequence[str], folders: Sequence[str]) -> dict[str, int]:
+    """Number of ``files`` below each of ``folders`` (matched on the path after any scheme)."""
+
+    def bare(p: str) -> str:
+        return p.split(":", 1)[1].lstrip("/") if ":" in p.split("/", 1)[0] else p.lstrip("/")
+
+    roots = sorted(((bare(f).rstrip("/") + "/", f) for f in folders), key=lambda x: -len(x[0]))
+    counts = {f: 0 for f in folders}
+    for path in files:
+        b = bare(path)
+        for prefix, folder in roots:
+            if b.startswith(prefix):
+                counts[folder] += 1
+                break
+    return counts
 
-    Partitions are merged with ``coalesce``, a narrow dependency, so the
-    compaction reads and writes the rows without a shuffle. Only a table
-    smaller than one target file per core is shuffled instead (``repartition``),
-    so its many small files are still read in parallel; that shuffle is bounded
-    by cores x target bytes. Returns the version.
+
+def compact(spark: SparkSession, root: str, target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> int:
+    """Rewrite the latest version's small files into files of about ``target`` bytes.
+
+    Only data folders whose files average less than half the target are
+    rewritten; folders of large files are kept as they are, so compacting a
+    big table costs about the size of its recent small appends. The rewritten
+    rows land in about ``their bytes / target`` files, merged with
+    ``coalesce`` (a narrow dependency, no shuffle). Only when that is fewer
+    files than cores is the data shuffled instead (``repartition``), so many
+    small files are still read in parallel; that shuffle is bounded by
+    cores x target bytes. Returns the new version, or the current one when
+    nothing needs compacting.
     """
     entry = latest_entry(spark, root)
     if entry is None:
         raise FileNotFoundError(f"no table at {root}")
     schema = T.StructType.fromJson(json.loads(entry.schema_json))
-    current = _read_paths(spark, entry.data_paths, schema)
-    files_before = len(current.inputFiles())
-    total = _folder_bytes(spark, entry.data_paths)
+    folders = list(entry.data_paths)
+    current = _read_paths(spark, folders, schema)
+    counts = _files_per_folder(current.inputFiles(), folders)
+    sizes = {f: _folder_bytes(spark, [f]) for f in folders}
+    small = [f for f in folders if counts[f] > 0 and sizes[f] / counts[f] < target_file_bytes / 2]
+    if sum(counts[f] for f in small) <= 1:
+        return entry.version
+    keep = [f for f in folders if f not in small]
+    total = sum(sizes[f] for f in small)
     files = max(1, math.ceil(total / target_file_bytes))
-    small = files < spark.sparkContext.defaultParallelism
     version = entry.version + 1
     path = _new_data_path(root, version)
-    _write_data(current, path, None, files=files, shuffle=small)
+    rows = current if not keep else _read_paths(spark, small, schema)
+    shuffle = files < spark.sparkContext.defaultParallelism
+    _write_data(rows, path, None, files=files, shuffle=shuffle)
     params = {
         "targetFileBytes": str(target_file_bytes),
-        "numFilesBefore": str(files_before),
+        "numFilesBefore": str(sum(counts[f] for f in small)),
         "numFilesAfter": str(files),
+        "numFoldersKept": str(len(keep)),
     }
-    return _commit(spark, root, version, "OPTIMIZE", params, [path], schema)
+    return _commit(spark, root, version, "OPTIMIZE", params, keep + [path], schema)
 
 
 def update(

@@ -120,3 +120,22 @@ def test_repeated_merges_restrict_the_join_to_the_batch_range(spark, tmp_dir):
                    ("b", 9, 5.0, 1.0), ("c", 3, 6.0, 1.0)]
     history = versioned.history(spark, root).collect()
     assert history[0].operation == "MERGE" and history[0].operation_parameters["numTargetRowsUpdated"] == "1"
+
+
+def test_compaction_keeps_large_folders_and_merges_small_ones(spark, tmp_dir):
+    # made-up rows: one big append written as a single file, then twenty tiny appends
+    root = os.path.join(tmp_dir, "c")
+    versioned.append(spark, root, spark.range(0, 200000).selectExpr("id", "id * 2 AS v").coalesce(1))
+    for i in range(20):
+        versioned.append(spark, root, spark.range(i, i + 1).selectExpr("id", "id * 2 AS v"))
+    before = versioned.read_version(spark, root)
+    total_before = before.count()
+    big_file_bytes = versioned.data_bytes(spark, root)[0]
+    version = versioned.compact(spark, root, target_file_bytes=big_file_bytes)
+    entry = versioned.latest_entry(spark, root)
+    assert entry.version == version == 21 and entry.operation == "OPTIMIZE"
+    assert len(entry.data_paths) == 2 and entry.operation_parameters["numFoldersKept"] == "1"
+    after = versioned.read_version(spark, root)
+    assert after.count() == total_before and after.exceptAll(before).count() == 0
+    # nothing left to compact: no new version
+    assert versioned.compact(spark, root, target_file_bytes=big_file_bytes) == 21
