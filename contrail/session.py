@@ -12,13 +12,23 @@ def shared_root(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints (``spark.checkpoint.dir``).
 
     Jobs that need somewhere to write intermediate or output tables put them
-    below it, so every executor sees the same files.
+    below it, so every executor sees the same files. A cluster session must
+    set it. A local-mode session without it (a single machine, where every
+    executor is a thread of this process) gets a fresh temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        sc = spark.sparkContext
+        root = sc.getCheckpointDir()
+        if not root:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+                )
+            import tempfile
+
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="contrail-"))
+            root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
