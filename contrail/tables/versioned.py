@@ -374,6 +374,7 @@ def merge_by_key(
     keys: Sequence[str],
     prefer: Sequence[str],
     range_column: str | None = None,
+    range_bucket: int = 86400,
 ) -> tuple[int, int, int]:
     """Upsert ``batch`` into the table on ``keys`` as a new version.
 
@@ -384,9 +385,14 @@ def merge_by_key(
 
     Every merge records that the table is unique on ``keys``. When it already
     is and ``range_column`` (one of the keys, such as the time) is given,
-    only table rows inside the batch's range of that column take part in the
-    join; the others are written through unchanged, without a shuffle, and
-    the range filter reaches the Parquet scan.
+    data folders whose range of that column (from Parquet footers) misses the
+    batch's range are kept as they are, and of the other folders only rows
+    inside the batch's range take part in the join; the rest of those folders
+    is written through unchanged, without a join.
+
+    With ``range_column`` the merged rows are written range-partitioned, one
+    data folder per ``range_bucket`` of that column (a day of epoch seconds by
+    default), so the next merge can keep every folder its batch does not reach.
     """
     entry = latest_entry(spark, root)
     if entry is None:
@@ -399,19 +405,18 @@ def merge_by_key(
     current = _read_paths(spark, entry.data_paths, schema)
     incoming = latest_per_key(batch.select(*schema.names), keys, prefer)
 
-    passthrough = None
+    passthrough, keep = None, []
     if unique and range_column is not None:
         if range_column not in keys:
             raise ValueError(f"{range_column} is not one of the keys")
         lo, hi = batch.agg(F.min(range_column), F.max(range_column)).first()
         if lo is None:
-            inside = current.limit(0)
-            passthrough = current
-        else:
-            in_range = F.col(range_column).between(lo, hi)
-            inside = current.where(in_range)
-            passthrough = current.where(~in_range | F.col(range_column).isNull())
-        target = inside
+            return entry.version, 0, 0
+        touched, keep = _folders_touching(spark, list(entry.data_paths), current, range_column, lo, hi)
+        within = _read_paths(spark, touched, schema) if touched else current.limit(0)
+        in_range = F.col(range_column).between(lo, hi)
+        target = within.where(in_range)
+        passthrough = within.where(~in_range | F.col(range_column).isNull())
     else:
         target = current if unique else latest_per_key(current, keys, prefer)
 
@@ -426,15 +431,27 @@ def merge_by_key(
         (F.col("_b").isNotNull() & F.col("_t").isNull()).alias("_inserted"),
         (F.col("_b").isNotNull() & F.col("_t").isNotNull()).alias("_updated"),
     )
+    rows = merged.select(
+        *[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in schema.names], "_inserted", "_updated"
+    )
+    if passthrough is not None:
+        rows = rows.unionByName(passthrough.withColumns({"_inserted": F.lit(False), "_updated": F.lit(False)}))
+    # The observation sits above the range repartition: its sampling pass
+    # would otherwise count the rows a second time.
+    staged = rows if range_column is None else rows.repartitionByRange(range_column)
     obs = Observation(f"merge-{uuid.uuid4().hex[:8]}")
-    out = merged.observe(
+    out = staged.observe(
         obs, F.count_if("_inserted").alias("inserted"), F.count_if("_updated").alias("updated")
-    ).select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in schema.names])
-    if passthrough is not None:
-        out = out.unionByName(passthrough)
+    ).drop("_inserted", "_updated")
     version = entry.version + 1
     path = _new_data_path(root, version)
-    _write_data(out, path, None)
+    if range_column is None:
+        _write_data(out, path, None)
+        new_paths = [path]
+    else:
+        bucket = F.floor(F.col(range_column) / F.lit(range_bucket)).cast("bigint")
+        out.withColumn("range_bucket", bucket).write.partitionBy("range_bucket").mode("errorifexists").parquet(path)
+        new_paths = _subfolders(spark, path)
     got = obs.get
     params = {
         "keys": key_text,
@@ -442,10 +459,48 @@ def merge_by_key(
         "numTargetRowsInserted": str(got["inserted"]),
         "numTargetRowsUpdated": str(got["updated"]),
     }
-    _commit(spark, root, version, "MERGE", params, [path], schema)
+    params["numFoldersKept"] = str(len(keep))
+    _commit(spark, root, version, "MERGE", params, keep + new_paths, schema)
     return version, got["inserted"], got["updated"]
 
 
+def _subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Data subfolders directly below ``path`` (names starting with ``_`` or ``.`` skipped)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    statuses = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    out = []
+    for st in statuses:
+        name = st.getPath().getName()
+        if st.isDirectory() and not name.startswith(("_", ".")):
+            out.append(f"{path.rstrip('/')}/{name}")
+    return sorted(out) or [path]
+
+
+def _folders_touching(spark, folders, current, column, lo, hi) -> tuple[list[str], list[str]]:
+    """Split data folders into those whose ``column`` range may meet [lo, hi] and the rest.
+
+    Ranges come from Parquet footers; a folder with any file lacking
+    statistics counts as touched.
+    """
+    from contrail.sources.parquet import footer_ranges
+
+    files = list(current.inputFiles())
+    if not files:
+        return [], list(folders)
+    per_file = footer_ranges(spark, files, column).collect()
+    bare = {f: (f.split(":", 1)[1] if ":" in f.split("/", 1)[0] else f).lstrip("/").rstrip("/") + "/" for f in folders}
+    touched = set()
+    for r in per_file:
+        path = (r.path.split(":", 1)[1] if ":" in r.path.split("/", 1)[0] else r.path).lstrip("/")
+        folder = next((f for f, b in bare.items() if path.startswith(b)), None)
+        if folder is None or r.rows == 0:
+            continue
+        if not r.known or (r.lo <= float(hi) and r.hi >= float(lo)):
+            touched.add(folder)
+    return [f for f in folders if f in touched], [f for f in folders if f not in touched]
+
+
 CODECS = {"none": "none", "uncompressed": "none", "snappy": "snappy", "gzip": "gzip", "zstd": "zstd"}
 
 

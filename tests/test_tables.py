@@ -139,3 +139,25 @@ def test_compaction_keeps_large_folders_and_merges_small_ones(spark, tmp_dir):
     assert after.count() == total_before and after.exceptAll(before).count() == 0
     # nothing left to compact: no new version
     assert versioned.compact(spark, root, target_file_bytes=big_file_bytes) == 21
+
+
+def test_merge_keeps_folders_outside_the_batch_range(spark, tmp_dir):
+    # made-up keyed rows spread over three "days" of 100 seconds
+    root = os.path.join(tmp_dir, "r")
+    schema = "k string, t bigint, v double, w double"
+
+    def rows(lo, hi):
+        return [(f"x{i % 3}", i, float(i), 1.0) for i in range(lo, hi)]
+
+    versioned.append(spark, root, spark.createDataFrame(rows(0, 300), schema))
+    # the first merge de-duplicates the table and lays it out in one folder per bucket
+    versioned.merge_by_key(spark, root, spark.createDataFrame(rows(0, 1), schema), ["k", "t"], ["w"], "t", range_bucket=100)
+    entry = versioned.latest_entry(spark, root)
+    assert len(entry.data_paths) == 3 and entry.operation_parameters["uniqueKeys"] == "k,t"
+    batch = spark.createDataFrame([("x0", 150, -1.0, 5.0), ("new", 160, 7.0, 1.0)], schema)
+    _, ins, upd = versioned.merge_by_key(spark, root, batch, ["k", "t"], ["w"], "t", range_bucket=100)
+    assert (ins, upd) == (1, 1)
+    entry = versioned.latest_entry(spark, root)
+    assert entry.operation_parameters["numFoldersKept"] == "2" and len(entry.data_paths) == 3
+    got = {(r.k, r.t): r.v for r in versioned.read_version(spark, root).collect()}
+    assert len(got) == 301 and got[("x0", 150)] == -1.0 and got[("new", 160)] == 7.0 and got[("x1", 1)] == 1.0
