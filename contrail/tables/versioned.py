@@ -258,20 +258,27 @@ def data_bytes(spark: SparkSession, root: str) -> tuple[int, int]:
     return _folder_bytes(spark, entry.data_paths), files
 
 
-def _files_per_folder(files: Sequence[str], folders: Sequence[str]) -> dict[str, int]:
-    """Number of ``files`` below each of ``folders`` (matched on the path after any scheme)."""
+def _bare(path: str) -> str:
+    """A path without its scheme and leading slashes, for prefix comparison."""
+    head = path.split("/", 1)[0]
+    return (path.split(":", 1)[1] if ":" in head else path).lstrip("/")
 
-    def bare(p: str) -> str:
-        return p.split(":", 1)[1].lstrip("/") if ":" in p.split("/", 1)[0] else p.lstrip("/")
 
-    roots = sorted(((bare(f).rstrip("/") + "/", f) for f in folders), key=lambda x: -len(x[0]))
-    counts = {f: 0 for f in folders}
+def _folder_of(files: Sequence[str], folders: Sequence[str]) -> dict[str, str | None]:
+    """The data folder each file lies in (longest matching prefix), or None."""
+    prefixes = sorted(((_bare(f).rstrip("/") + "/", f) for f in folders), key=lambda x: -len(x[0]))
+    out = {}
     for path in files:
-        b = bare(path)
-        for prefix, folder in roots:
-            if b.startswith(prefix):
-                counts[folder] += 1
-                break
+        b = _bare(path)
+        out[path] = next((folder for prefix, folder in prefixes if b.startswith(prefix)), None)
+    return out
+
+
+def _files_per_folder(files: Sequence[str], folders: Sequence[str]) -> dict[str, int]:
+    counts = {f: 0 for f in folders}
+    for folder in _folder_of(files, folders).values():
+        if folder is not None:
+            counts[folder] += 1
     return counts
 
 
@@ -480,24 +487,24 @@ def _subfolders(spark: SparkSession, path: str) -> list[str]:
 def _folders_touching(spark, folders, current, column, lo, hi) -> tuple[list[str], list[str]]:
     """Split data folders into those whose ``column`` range may meet [lo, hi] and the rest.
 
-    Ranges come from Parquet footers; a folder with any file lacking
-    statistics counts as touched.
+    Ranges come from Parquet footers. A folder with any file lacking
+    statistics counts as touched, and if any file cannot be placed in a
+    folder every folder counts as touched.
     """
     from contrail.sources.parquet import footer_ranges
 
     files = list(current.inputFiles())
     if not files:
         return [], list(folders)
-    per_file = footer_ranges(spark, files, column).collect()
-    bare = {f: (f.split(":", 1)[1] if ":" in f.split("/", 1)[0] else f).lstrip("/").rstrip("/") + "/" for f in folders}
+    owners = _folder_of(files, folders)
+    if any(owner is None for owner in owners.values()):
+        return list(folders), []
     touched = set()
-    for r in per_file:
-        path = (r.path.split(":", 1)[1] if ":" in r.path.split("/", 1)[0] else r.path).lstrip("/")
-        folder = next((f for f, b in bare.items() if path.startswith(b)), None)
-        if folder is None or r.rows == 0:
+    for r in footer_ranges(spark, files, column).collect():
+        if r.rows == 0:
             continue
         if not r.known or (r.lo <= float(hi) and r.hi >= float(lo)):
-            touched.add(folder)
+            touched.add(owners[r.path])
     return [f for f in folders if f in touched], [f for f in folders if f not in touched]
 
 
