@@ -17,13 +17,18 @@ from contrail.streaming.sources import state_file_stream
 from contrail.tables import versioned
 
 
-def committed_batches(spark: SparkSession, table_root: str, stream_name: str) -> set[int]:
+def last_committed_batch(spark: SparkSession, table_root: str, stream_name: str) -> int:
+    """The largest batch id the stream has committed to the table, or -1.
+
+    A stream commits its batches in order, so every id up to this one landed.
+    """
     rows = versioned.history_rows(spark, table_root)
     if rows is None:
-        return set()
+        return -1
     key = F.col("operation_parameters").getItem("streamName")
-    batch = F.col("operation_parameters").getItem("streamBatchId")
-    return {int(r.b) for r in rows.where(key == stream_name).select(batch.alias("b")).collect()}
+    batch = F.col("operation_parameters").getItem("streamBatchId").cast("bigint")
+    last = rows.where(key == stream_name).agg(F.max(batch)).first()[0]
+    return -1 if last is None else int(last)
 
 
 def append_batch_once(table_root: str, stream_name: str, bloom: bool = True):
@@ -31,7 +36,7 @@ def append_batch_once(table_root: str, stream_name: str, bloom: bool = True):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in committed_batches(spark, table_root, stream_name):
+        if batch_id <= last_committed_batch(spark, table_root, stream_name):
             return
         versioned.append(
             spark,
