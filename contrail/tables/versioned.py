@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.session import listing_tasks
-from contrail.sources.parquet import bloom_filter_options
+from contrail.sources.parquet import bloom_filter_options, footer_ranges
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -491,8 +491,6 @@ def _folders_touching(spark, folders, current, column, lo, hi) -> tuple[list[str
     statistics counts as touched, and if any file cannot be placed in a
     folder every folder counts as touched.
     """
-    from contrail.sources.parquet import footer_ranges
-
     files = list(current.inputFiles())
     if not files:
         return [], list(folders)
