@@ -171,10 +171,18 @@ def callsign_census(states: DataFrame) -> DataFrame:
     )
 
 
-def hourly_traffic_summary(states: DataFrame) -> DataFrame:
+def _distinct_rows(states: DataFrame, assume_distinct: bool) -> DataFrame:
+    """Identical rows kept once. Over a table already cleaned by
+    ``write_clean_states`` pass ``assume_distinct=True``: the full-row shuffle
+    of the de-duplication is then done once, when the clean table is written,
+    not in every summary."""
+    return states if assume_distinct else states.distinct()
+
+
+def hourly_traffic_summary(states: DataFrame, assume_distinct: bool = False) -> DataFrame:
     """Per UTC hour of state time, over distinct rows: traffic counts."""
     return (
-        states.distinct()
+        _distinct_rows(states, assume_distinct)
         .groupBy(hour_of_epoch("time").alias("hour_start"))
         .agg(
             F.count(F.lit(1)).alias("states"),
@@ -187,10 +195,10 @@ def hourly_traffic_summary(states: DataFrame) -> DataFrame:
     )
 
 
-def airframe_activity(states: DataFrame) -> DataFrame:
+def airframe_activity(states: DataFrame, assume_distinct: bool = False) -> DataFrame:
     """Per airframe, over distinct rows: span seen, callsigns used, ceiling and surface share."""
     return (
-        states.distinct()
+        _distinct_rows(states, assume_distinct)
         .groupBy("icao24")
         .agg(
             F.count(F.lit(1)).alias("states"),
@@ -205,10 +213,10 @@ def airframe_activity(states: DataFrame) -> DataFrame:
     )
 
 
-def callsign_daily_summary(states: DataFrame) -> DataFrame:
+def callsign_daily_summary(states: DataFrame, assume_distinct: bool = False) -> DataFrame:
     """Per stripped callsign and UTC day, over distinct rows: states, peak climb, mean speed."""
     return (
-        states.distinct()
+        _distinct_rows(states, assume_distinct)
         .select(
             strip_text("callsign").alias("callsign"),
             day_of_epoch("time").alias("day"),
@@ -235,10 +243,10 @@ def late_delivery_report(states: DataFrame) -> DataFrame:
     )
 
 
-def altitude_difference_by_airframe(states: DataFrame) -> DataFrame:
+def altitude_difference_by_airframe(states: DataFrame, assume_distinct: bool = False) -> DataFrame:
     """Per airframe, over distinct rows with both altitudes: mean of geo minus baro."""
     return (
-        states.distinct()
+        _distinct_rows(states, assume_distinct)
         .where(F.col("geoaltitude").isNotNull() & F.col("baroaltitude").isNotNull())
         .groupBy("icao24")
         .agg(

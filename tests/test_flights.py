@@ -125,3 +125,16 @@ def test_census_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "callsign string")
     row = flights.callsign_census(empty).first()
     assert (row.total_states, row.distinct_callsigns, row.distinct_callsigns_with_null) == (0, 0, 0)
+
+
+def test_summaries_over_the_clean_table(spark, odd, tmp_dir):
+    import os
+
+    states = flights.states_table(spark, odd)
+    clean = flights.write_clean_states(states, os.path.join(tmp_dir, "clean"))
+    # the clean table only strips callsigns, which the summaries strip anyway
+    for summary in (flights.hourly_traffic_summary, flights.airframe_activity, flights.callsign_daily_summary,
+                    flights.altitude_difference_by_airframe):
+        raw = summary(states)
+        cached = summary(clean, assume_distinct=True)
+        assert raw.exceptAll(cached).count() == 0 and cached.exceptAll(raw).count() == 0, summary.__name__
