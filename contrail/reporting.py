@@ -2,7 +2,9 @@
 
 Jobs attach a Spark ``Observation`` to the rows they return, so the figures are
 computed in the same pass that produces the rows, with no second scan. Read
-``Reported.figures()`` after the rows have been consumed by an action.
+``Reported.figures()`` after an action has consumed all the rows (a write, a
+collect); an action that stops early, such as ``show()`` or a ``limit``,
+observes only the rows it read.
 """
 
 from __future__ import annotations
