@@ -530,6 +530,27 @@ def replace(spark: SparkSession, root: str, df: DataFrame, codec: str = "snappy"
     return _commit(spark, root, version, "WRITE", params, [path], df.schema)
 
 
+def superseded_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Data folders named by earlier versions but not by the latest one.
+
+    Nothing here deletes them: readers of older versions may still use them.
+    An operator can remove them once no reader needs those versions.
+    Returns ``path`` and ``last_version`` (the newest version naming it).
+    """
+    rows = history_rows(spark, root)
+    if rows is None:
+        raise FileNotFoundError(f"no table at {root}")
+    named = rows.select("version", F.explode("data_paths").alias("path"))
+    latest = rows.agg(F.max("version")).first()[0]
+    current = named.where(F.col("version") == latest).select("path")
+    return (
+        named.groupBy("path")
+        .agg(F.max("version").alias("last_version"))
+        .join(current, "path", "left_anti")
+        .orderBy("path")
+    )
+
+
 def data_files(spark: SparkSession, root: str) -> list[str]:
     """Paths of the data files of the latest version."""
     entry = latest_entry(spark, root)

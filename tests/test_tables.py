@@ -161,3 +161,13 @@ def test_merge_keeps_folders_outside_the_batch_range(spark, tmp_dir):
     assert entry.operation_parameters["numFoldersKept"] == "2" and len(entry.data_paths) == 3
     got = {(r.k, r.t): r.v for r in versioned.read_version(spark, root).collect()}
     assert len(got) == 301 and got[("x0", 150)] == -1.0 and got[("new", 160)] == 7.0 and got[("x1", 1)] == 1.0
+
+
+def test_superseded_folders_are_listed_not_removed(spark, tmp_dir):
+    root = os.path.join(tmp_dir, "s")
+    versioned.append(spark, root, spark.range(5))
+    versioned.append(spark, root, spark.range(5))
+    versioned.compact(spark, root, target_file_bytes=1 << 20)
+    old = versioned.superseded_folders(spark, root).collect()
+    assert len(old) == 2 and {r.last_version for r in old} == {1}
+    assert all(os.path.exists(r.path.replace("file:", "")) for r in old)
