@@ -144,11 +144,16 @@ def _describe_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         yield pd.DataFrame(rows, columns=["path", "schema_json", "codec", "records", "bytes"])
 
 
-def file_headers(spark: SparkSession, paths: DataFrame) -> DataFrame:
-    """One row per file of ``paths`` (a ``path`` column): stored schema, codec, record count and size."""
-    return paths.select("path").repartition(max(1, spark.sparkContext.defaultParallelism)).mapInPandas(
-        _describe_batches, CENSUS_SCHEMA
-    )
+def file_headers(spark: SparkSession, paths: DataFrame, files: int | None = None) -> DataFrame:
+    """One row per file of ``paths`` (a ``path`` column): stored schema, codec, record count and size.
+
+    The listing is spread over the cores (or over ``files`` tasks when fewer
+    files are known), each task reading the headers of its share of files.
+    """
+    tasks = spark.sparkContext.defaultParallelism
+    if files is not None:
+        tasks = min(tasks, files)
+    return paths.select("path").repartition(max(1, tasks)).mapInPandas(_describe_batches, CENSUS_SCHEMA)
 
 
 def schema_census(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,7 +201,7 @@ def ingest_files(
     report = [(p, None, "skipped", None) for p in paths if p in done]
     if todo:
         listing = spark.createDataFrame([(p,) for p in todo], "path string")
-        headers = {r.path: r for r in file_headers(spark, listing).collect()}
+        headers = {r.path: r for r in file_headers(spark, listing, len(todo)).collect()}
     else:
         headers = {}
     spark_schemas: dict[str, T.StructType] = {}
