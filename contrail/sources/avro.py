@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import io
 import json
+import logging
 import sys
 from collections.abc import Iterator, Sequence
 
@@ -26,6 +27,8 @@ from contrail.tables import versioned
 
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
+log = logging.getLogger(__name__)
+
 # The header reader runs in Python workers; ship this module's code with the
 # task so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -223,6 +226,7 @@ def ingest_files(
             if versioned.same_columns(expected, s):
                 accepted.append(p)
             else:
+                log.warning("rejected %s: columns differ from the table", p)
                 report.append((p, headers[p].records, "rejected", None))
         if not accepted:
             continue
@@ -238,6 +242,13 @@ def ingest_files(
         )
         if rows != expected:
             raise RuntimeError(f"version {version}: wrote {rows} rows, files hold {expected}")
+        log.info(
+            "version %d: %d files, %d rows (%s)",
+            version,
+            len(accepted),
+            rows,
+            ", ".join(f"{p}={headers[p].records}" for p in accepted),
+        )
         report += [(p, headers[p].records, "loaded", version) for p in accepted]
     return spark.createDataFrame(report, "path string, records bigint, status string, version bigint")
 
