@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.schemas import STATE_COLUMNS
-from contrail.session import new_work_dir, read_table
+from contrail.session import new_work_dir, path_exists, read_table
 
 
 def state_rules() -> list[tuple[str, Column]]:
@@ -77,10 +77,7 @@ def validate_states(states: DataFrame, path: str) -> ValidatedBatch:
     spark = states.sparkSession
     for part in ("valid", "quarantine"):
         target = f"{path}/status={part}"
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(target)
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p):
+        if not path_exists(spark, target):
             empty = spark.createDataFrame([], tagged.schema)
             empty.write.mode("errorifexists").parquet(target)
     return ValidatedBatch(spark, path)

@@ -78,3 +78,10 @@ def listing_tasks(spark: SparkSession, tasks: int):
             spark.conf.unset(_LISTING_PARALLELISM)
         else:
             spark.conf.set(_LISTING_PARALLELISM, previous)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system Spark uses for it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.session import listing_tasks
+from contrail.session import listing_tasks, path_exists
 from contrail.sources.parquet import bloom_filter_options, footer_ranges
 
 HISTORY_SCHEMA = T.StructType(
@@ -63,15 +63,8 @@ def _new_data_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/data/{version:08d}-{uuid.uuid4().hex[:12]}"
 
 
-def _files_exist(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def history_rows(spark: SparkSession, root: str) -> DataFrame | None:
-    if not _files_exist(spark, _history_path(root)):
+    if not path_exists(spark, _history_path(root)):
         return None
     return spark.read.schema(HISTORY_SCHEMA).parquet(_history_path(root))
 
