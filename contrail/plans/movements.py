@@ -2,10 +2,11 @@
 landings, and vertical-rate glitches. They use the bucketed sequence
 operators, so the busiest airframe is spread over one task per day.
 
-Each job first reduces the states to one row per airframe and second and
-checkpoints that table to the shared checkpoint folder: the sequence
-operators read it in more than one branch, and the checkpoint lets every
-branch read those rows instead of scanning and shuffling the states again.
+Each job first reduces the states to one row per airframe and second. The
+sequence operators read that table in more than one branch, so when it is
+large it is checkpointed to the shared checkpoint folder and every branch
+reads those rows instead of scanning and shuffling the states again; small
+tables are simply recomputed.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from contrail.functions.columns import is_present, strip_text
 from contrail.operators.sequences import segment_starts, with_neighbours
 from contrail.plans.flights import RAPID_RATE, states_table
-from contrail.session import checkpoint_lineage
+from contrail.session import materialize_if_large
 
 LEG_GAP_SECONDS = 600  # unseen for longer than this starts a new leg
 AIRPORT_CELL_DEGREES = 0.1  # surface positions are grouped into cells this wide
@@ -29,11 +30,11 @@ def flight_legs(states: DataFrame, gap: int = LEG_GAP_SECONDS) -> DataFrame:
     One row per leg: icao24, leg_start, leg_end, states (distinct times) and
     callsigns (distinct stripped callsigns, empty and null excluded).
     """
-    per_second = checkpoint_lineage(
+    per_second = materialize_if_large(
         states.groupBy("icao24", "time").agg(F.collect_set(strip_text("callsign")).alias("callsigns"))
     )
     linked = with_neighbours(per_second, "icao24", "time", directions=("prev",))
-    flagged = checkpoint_lineage(
+    flagged = materialize_if_large(
         linked.withColumn("is_start", F.col("prev_time").isNull() | ((F.col("time") - F.col("prev_time")) > gap))
     )
     legs = segment_starts(flagged, "icao24", "time", "is_start")
@@ -66,7 +67,7 @@ def leg_distances(states: DataFrame, gap: int = LEG_GAP_SECONDS) -> DataFrame:
     Legs are split exactly as in ``flight_legs``. Per airframe and second the
     position of the positioned state with the latest last contact is used.
     """
-    per_second = checkpoint_lineage(
+    per_second = materialize_if_large(
         states.groupBy("icao24", "time").agg(
             F.max_by(
                 F.struct("lat", "lon"),
@@ -76,7 +77,7 @@ def leg_distances(states: DataFrame, gap: int = LEG_GAP_SECONDS) -> DataFrame:
         ).select("icao24", "time", F.col("pos.lat").alias("lat"), F.col("pos.lon").alias("lon"), "baro")
     )
     linked = with_neighbours(per_second, "icao24", "time", directions=("prev",))
-    flagged = checkpoint_lineage(
+    flagged = materialize_if_large(
         linked.withColumn("is_start", F.col("prev_time").isNull() | ((F.col("time") - F.col("prev_time")) > gap))
     )
     legs = segment_starts(flagged, "icao24", "time", "is_start").drop("prev_time", "is_start")
@@ -114,7 +115,7 @@ def ground_transitions(states: DataFrame, max_gap: int = LEG_GAP_SECONDS) -> Dat
     A transition across a gap longer than ``max_gap`` seconds is not counted,
     since the airframe was out of view. The surface state gives the place.
     """
-    flags = checkpoint_lineage(
+    flags = materialize_if_large(
         states.where(F.col("onground").isNotNull())
         .groupBy("icao24", "time")
         .agg(
@@ -163,7 +164,7 @@ def vertrate_glitch_flags(states: DataFrame, rate: float = RAPID_RATE) -> DataFr
     * ``spike``: the altitude did not follow the reported rate;
     * ``unverified``: no usable neighbours.
     """
-    per_second = checkpoint_lineage(
+    per_second = materialize_if_large(
         states.groupBy("icao24", "time").agg(
             F.max(F.when(is_present("vertrate"), F.col("vertrate"))).alias("vertrate"),
             F.max(F.col("onground").cast("int")).alias("onground"),
