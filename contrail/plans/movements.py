@@ -3,10 +3,11 @@ landings, and vertical-rate glitches. They use the bucketed sequence
 operators, so the busiest airframe is spread over one task per day.
 
 Each job first reduces the states to one row per airframe and second. The
-sequence operators read that table in more than one branch, so when it is
-large it is checkpointed to the shared checkpoint folder and every branch
-reads those rows instead of scanning and shuffling the states again; small
-tables are simply recomputed.
+sequence operators read that table in more than one branch. Flight legs and
+leg distances always checkpoint it (and the table of leg starts) to the
+shared checkpoint folder, since recomputing it repeats a multi-stage plan in
+each branch; the single-pass jobs checkpoint it only when it is estimated
+large and otherwise recompute one aggregation.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from contrail.functions.columns import is_present, strip_text
 from contrail.operators.sequences import segment_starts, with_neighbours
 from contrail.plans.flights import RAPID_RATE, states_table
-from contrail.session import materialize_if_large
+from contrail.session import checkpoint_lineage, materialize_if_large
 
 LEG_GAP_SECONDS = 600  # unseen for longer than this starts a new leg
 AIRPORT_CELL_DEGREES = 0.1  # surface positions are grouped into cells this wide
@@ -30,11 +31,11 @@ def flight_legs(states: DataFrame, gap: int = LEG_GAP_SECONDS) -> DataFrame:
     One row per leg: icao24, leg_start, leg_end, states (distinct times) and
     callsigns (distinct stripped callsigns, empty and null excluded).
     """
-    per_second = materialize_if_large(
+    per_second = checkpoint_lineage(
         states.groupBy("icao24", "time").agg(F.collect_set(strip_text("callsign")).alias("callsigns"))
     )
     linked = with_neighbours(per_second, "icao24", "time", directions=("prev",))
-    flagged = materialize_if_large(
+    flagged = checkpoint_lineage(
         linked.withColumn("is_start", F.col("prev_time").isNull() | ((F.col("time") - F.col("prev_time")) > gap))
     )
     legs = segment_starts(flagged, "icao24", "time", "is_start")
@@ -67,7 +68,7 @@ def leg_distances(states: DataFrame, gap: int = LEG_GAP_SECONDS) -> DataFrame:
     Legs are split exactly as in ``flight_legs``. Per airframe and second the
     position of the positioned state with the latest last contact is used.
     """
-    per_second = materialize_if_large(
+    per_second = checkpoint_lineage(
         states.groupBy("icao24", "time").agg(
             F.max_by(
                 F.struct("lat", "lon"),
@@ -77,7 +78,7 @@ def leg_distances(states: DataFrame, gap: int = LEG_GAP_SECONDS) -> DataFrame:
         ).select("icao24", "time", F.col("pos.lat").alias("lat"), F.col("pos.lon").alias("lon"), "baro")
     )
     linked = with_neighbours(per_second, "icao24", "time", directions=("prev",))
-    flagged = materialize_if_large(
+    flagged = checkpoint_lineage(
         linked.withColumn("is_start", F.col("prev_time").isNull() | ((F.col("time") - F.col("prev_time")) > gap))
     )
     legs = segment_starts(flagged, "icao24", "time", "is_start").drop("prev_time", "is_start")
