@@ -9,6 +9,7 @@ in a batch. One very long document forms a slice of its own and is processed who
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 SLICE_BYTES = 4 << 20
+BASE = np.uint64(0x9E3779B97F4A7C15)
+_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -46,13 +49,47 @@ def add_columns(documents: DataFrame, added: T.StructType, compute: Callable[[pa
     return documents.mapInArrow(run, T.StructType([*kept, *added.fields]))
 
 
-def split_words(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Words between ASCII white space, A-Z lower-cased, in one flat array, and the offsets of each text in it."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(text, "")))
-    flat = lists.flatten()
-    filled = pc.greater(pc.binary_length(flat), 0)
-    kept = np.concatenate([[0], np.cumsum(filled.to_numpy(zero_copy_only=False))])
-    return flat.filter(filled), kept[lists.offsets.to_numpy()]
+class Words(NamedTuple):
+    """The words of some texts: the texts' bytes, where words start in them, the words' hashes, and each text's offsets in the words."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    hashes: np.ndarray
+    offsets: np.ndarray
+
+
+def find_words(text: pa.Array) -> Words:
+    """Words between ASCII white space, A-Z lower-cased. Null texts have none."""
+    text = pc.ascii_lower(pc.fill_null(text, ""))
+    bounds = np.frombuffer(text.buffers()[1], np.int32)[text.offset : text.offset + len(text) + 1].astype(np.int64)
+    if bounds[0] == bounds[-1]:
+        return Words(np.zeros(0, np.uint8), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64))
+    data = np.frombuffer(text.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]
+    bounds -= bounds[0]
+    space = _SPACE[data]
+    first = np.concatenate([[True], space[:-1]])
+    first[bounds[:-1][bounds[:-1] < len(data)]] = True
+    starts = np.flatnonzero(first & ~space)
+    if not len(starts):
+        return Words(data, starts, np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64))
+    # sum of byte * base^position over each word, shifted back to position 0
+    powers = _powers(int(BASE), len(data))
+    values = np.where(space, np.uint64(0), data + np.uint64(1))
+    values *= powers
+    hashes = mix(np.add.reduceat(values, starts) * _powers(pow(int(BASE), -1, 1 << 64), len(data))[starts])
+    return Words(data, starts, hashes, np.searchsorted(starts, bounds))
+
+
+_KEPT_POWERS: dict[int, np.ndarray] = {}
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """base^0 to base^(n-1) modulo 2^64, kept for the next slice."""
+    if len(_KEPT_POWERS.get(base, ())) < n:
+        powers = np.full(max(n, SLICE_BYTES), np.uint64(base))
+        powers[0] = 1
+        _KEPT_POWERS[base] = np.multiply.accumulate(powers)
+    return _KEPT_POWERS[base][:n]
 
 
 def code_points(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,6 +103,12 @@ def code_points(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(str(data, "utf-8").encode("utf-32-le"), np.uint32), offsets
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; sorts, which is faster than hashing for many integers."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``values`` between consecutive offsets; rows without values get 0."""
     total = np.zeros((len(values) + 1, *values.shape[1:]), np.float64 if values.dtype.kind == "f" else np.int64)

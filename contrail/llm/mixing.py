@@ -6,8 +6,8 @@ an exponential key divided by its quality weight, and documents are taken in key
 order until the budget is spent. The document at the boundary is cut to fit.
 
 The running totals never need a whole source in one task: keys are dealt into
-ordered buckets, the buckets' totals are summed first, and rows are ordered only
-within their bucket.
+ordered buckets, the buckets' totals are summed, and only the bucket in which a
+source's budget ends is put in order.
 """
 
 from __future__ import annotations
@@ -61,29 +61,48 @@ def mix_sources(documents: DataFrame, seed: int = 17) -> DataFrame:
     ``documents`` needs ``doc_id``, ``source`` and ``size`` (words); ``weight`` (quality, above 0) is
     optional, and rows where it is missing or not above 0 count as 1. ``taken`` is the number of words the mix takes from the
     document, repeats counted. Keys depend on ``seed``, ``doc_id`` and ``size`` only, so reruns agree.
-    Null sources form one source; empty documents are taken 0 times; rows that repeat are drawn one after another.
+    Null sources form one source; empty documents are taken 0 times; repeated rows are drawn together.
     Further columns are kept, except those named like the results.
     """
     documents = documents.drop("source_size", "target", "taken")
     weight = F.coalesce(F.when(F.col("weight") > 0, F.col("weight")), F.lit(1.0)) if "weight" in documents.columns else F.lit(1.0)
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 11) + 0.5) / float(1 << 53)
     keyed = documents.withColumn("_key", -F.log(uniform) / weight)
-    sources = keyed.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_rows"), F.avg("_key").alias("_mean_key"))
-    sources = checkpoint_lineage(source_targets(sources).alias("t").join(sources.alias("s"), F.col("t.source").eqNullSafe(F.col("s.source"))).select("t.*", "s._rows", "s._mean_key"))
-    named = sources.withColumnRenamed("source", "_source")
-    # key / (mean + key) grows with the key and spreads rows over 0 to 1 whatever the weights
-    bucket = F.floor(F.col("_key") / (F.col("_mean_key") + F.col("_key")) * F.ceil(F.col("_rows") / BUCKET_ROWS))
-    rows = keyed.join(named, keyed["source"].eqNullSafe(named["_source"])).withColumn("_bucket", bucket)
-    totals = rows.groupBy("_source", "_bucket").agg(F.sum("size").alias("_size"))
+    draws = keyed.groupBy(F.col("source").alias("_source"), "_key").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("rows"))
+    draws = checkpoint_lineage(draws)
+    budgets = _budgets(draws)
+    rows = keyed.join(budgets, keyed["source"].eqNullSafe(budgets["_source"]))
+    drawn = F.when(F.col("_key") < F.col("cut_key"), F.col("size")).when(F.col("_key") == F.col("cut_key"), F.least("size", "cut_words")).otherwise(0)
+    return rows.withColumn("taken", (F.col("passes") * F.col("size") + drawn).cast("long")).select(*documents.columns, "source_size", "target", "taken")
+
+
+def _budgets(draws: DataFrame) -> DataFrame:
+    """Per source its size and target, the whole passes, and the key at which the last pass ends.
+
+    ``draws`` has ``_source``, ``_key``, the ``words`` and number of ``rows`` drawn with this key. Of the rows at ``cut_key``,
+    each gives ``cut_words``.
+    """
+    stats = draws.groupBy("_source").agg(F.sum("words").alias("source_size"), F.count(F.lit(1)).alias("_draws"), F.avg("_key").alias("_mean_key"))
+    stats = checkpoint_lineage(stats)
+    targets = source_targets(stats.select(F.col("_source").alias("source"), "source_size"))
+    targets = targets.withColumn("passes", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
+    targets = checkpoint_lineage(targets.withColumn("budget", F.round(F.col("target") - F.col("passes") * F.col("source_size")).cast("long")))
+    named = stats.withColumnRenamed("_source", "_s").drop("source_size")
+    # key / (mean + key) grows with the key and spreads the draws over 0 to 1 whatever the weights
+    bucket = F.floor(F.col("_key") / (F.col("_mean_key") + F.col("_key")) * F.ceil(F.col("_draws") / BUCKET_ROWS))
+    placed = draws.join(named, draws["_source"].eqNullSafe(named["_s"])).select("_source", "_key", "words", "rows", bucket.alias("_bucket"))
     earlier = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(F.col("_source").alias("_s"), F.col("_bucket").alias("_b"), F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
-    rows = rows.join(totals, rows["_source"].eqNullSafe(totals["_s"]) & (rows["_bucket"] == totals["_b"]))
-    within = Window.partitionBy("_source", "_bucket").orderBy("_key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    budget = F.round(F.col("target") - passes * F.col("source_size")).cast("long")
-    left = budget - F.col("_before") - F.coalesce(F.sum("size").over(within), F.lit(0))
-    taken = passes * F.col("size") + F.greatest(F.lit(0), F.least("size", left))
-    return rows.withColumn("taken", taken.cast("long")).select(*documents.columns, "source_size", "target", "taken")
+    totals = placed.groupBy("_source", "_bucket").agg(F.sum("words").alias("_words"))
+    totals = totals.withColumn("_before", F.coalesce(F.sum("_words").over(earlier), F.lit(0)))
+    totals = totals.join(targets, totals["_source"].eqNullSafe(targets["source"]))
+    # only the bucket in which a source's budget ends has to be ordered
+    last = totals.where("_before < budget AND _before + _words >= budget").select(F.col("_source").alias("_s"), F.col("_bucket").alias("_b"), (F.col("budget") - F.col("_before")).alias("_left"))
+    ending = placed.join(last, placed["_source"].eqNullSafe(last["_s"]) & (placed["_bucket"] == last["_b"]))
+    within = Window.partitionBy("_source").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.col("_left") - F.coalesce(F.sum("words").over(within), F.lit(0))
+    cut = ending.withColumn("_left", left).where("_left > 0 AND _left <= words")
+    cut = cut.select(F.col("_source").alias("_c"), F.col("_key").alias("cut_key"), F.ceil(F.col("_left") / F.col("rows")).alias("cut_words"))
+    return checkpoint_lineage(targets.join(cut, targets["source"].eqNullSafe(cut["_c"]), "left").drop("_c").withColumnRenamed("source", "_source"))
 
 
 def quality_weight(size: str = "size", text: str = "text") -> Column:

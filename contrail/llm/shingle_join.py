@@ -18,11 +18,10 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.arrow_text import mix, slices
+from contrail.llm.arrow_text import BASE, distinct, find_words, mix, slices
 from contrail.llm.decontamination import keep_possible
 from contrail.operators.graph import component_labels
 from contrail.session import checkpoint_lineage, read_table
@@ -35,36 +34,12 @@ REPETITIONS = 10
 LEVELS = 3
 BUCKET = 128
 BLOCK = 512
-BASE = np.uint64(0x9E3779B97F4A7C15)
-_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
-
-
-def word_hashes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word between ASCII white space, A-Z lower-cased, and each text's offsets in them."""
-    text = pc.ascii_lower(pc.fill_null(text, ""))
-    bounds = np.frombuffer(text.buffers()[1], np.int32)[text.offset : text.offset + len(text) + 1].astype(np.int64)
-    if bounds[0] == bounds[-1]:
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
-    data = np.frombuffer(text.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]
-    bounds -= bounds[0]
-    space = _SPACE[data]
-    first = np.concatenate([[True], space[:-1]])
-    first[bounds[:-1][bounds[:-1] < len(data)]] = True
-    starts = np.flatnonzero(first & ~space)
-    # sum of byte * base^position up to each word's end, shifted back to position 0
-    powers = np.full(len(data), BASE)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    sums = np.add.reduceat(np.where(space, 0, data + np.uint64(1)) * powers, starts) if len(starts) else np.zeros(0, np.uint64)
-    inverse = np.full(len(data), np.uint64(pow(int(BASE), -1, 1 << 64)))
-    inverse[0] = 1
-    np.multiply.accumulate(inverse, out=inverse)
-    return mix(sums * inverse[starts]), np.searchsorted(starts, bounds)
 
 
 def shingle_sets(text: pa.Array) -> list[np.ndarray]:
     """Sorted hashes of each text's distinct shingles. A text of fewer words is one shingle; one without words has none."""
-    words, offsets = word_hashes(text)
+    found = find_words(text)
+    words, offsets = found.hashes, found.offsets
     if len(words) >= SHINGLE_WORDS:
         last = len(words) - SHINGLE_WORDS + 1
         shingles = words[:last].copy()
@@ -75,7 +50,7 @@ def shingle_sets(text: pa.Array) -> list[np.ndarray]:
     sets = []
     for start, end in zip(offsets[:-1], offsets[1:], strict=True):
         if end - start >= SHINGLE_WORDS:
-            sets.append(np.unique(shingles[start : end - SHINGLE_WORDS + 1]))
+            sets.append(distinct(shingles[start : end - SHINGLE_WORDS + 1]))
         else:
             short = np.uint64(end - start)
             for word in words[start:end]:
