@@ -103,6 +103,28 @@ def code_points(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(str(data, "utf-8").encode("utf-32-le"), np.uint32), offsets
 
 
+def equal_rows(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Rows with equal keys, from batches ordered by them."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        change = np.zeros(batch.num_rows, bool)
+        for key in keys:
+            values = batch.column(key).to_numpy(zero_copy_only=False)
+            change[1:] |= values[1:] != values[:-1]
+            change[0] |= bool(waiting) and waiting[-1].column(key)[-1].as_py() != values[0]
+        start = 0
+        for end in np.flatnonzero(change):
+            if end > start:
+                waiting.append(batch.slice(start, end - start))
+            yield pa.Table.from_batches(waiting)
+            waiting, start = [], end
+        waiting.append(batch.slice(start))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in order; sorts, which is faster than hashing for many integers."""
     values = np.sort(values)

@@ -13,7 +13,6 @@ the last split, because its members really are alike, is compared in blocks by a
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -21,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.arrow_text import BASE, distinct, find_words, mix, slices
+from contrail.llm.arrow_text import BASE, distinct, equal_rows, find_words, mix, slices
 from contrail.llm.decontamination import keep_possible
 from contrail.operators.graph import component_labels
 from contrail.session import checkpoint_lineage, read_table
@@ -127,28 +126,6 @@ def _buckets(classes: DataFrame) -> DataFrame:
     return rows.join(sizes, "bucket")
 
 
-def _groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Rows with equal keys, from batches ordered by them."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        change = np.zeros(batch.num_rows, bool)
-        for key in keys:
-            values = batch.column(key).to_numpy()
-            change[1:] |= values[1:] != values[:-1]
-            change[0] |= bool(waiting) and waiting[-1].column(key)[-1].as_py() != values[0]
-        start = 0
-        for end in np.flatnonzero(change):
-            if end > start:
-                waiting.append(batch.slice(start, end - start))
-            yield pa.Table.from_batches(waiting)
-            waiting, start = [], end
-        waiting.append(batch.slice(start))
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
 def compare_bucket(sets: list[np.ndarray], meets: list[np.ndarray], bucket: int, apart: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs of the members whose sets are similar, among those that this bucket has to compare.
 
@@ -211,7 +188,7 @@ def _compare(rows: DataFrame) -> DataFrame:
     """Links of each class in each bucket (``links``, copies counted) and one other class it is connected to (``root``)."""
 
     def run(batches):
-        for group in _groups(batches, ["bucket", "block_a", "block_b"]):
+        for group in equal_rows(batches, ["bucket", "block_a", "block_b"]):
             read = lambda name: [np.frombuffer(x, np.uint64) for x in group.column(name).to_pylist()]
             block, (one, two) = group.column("block").to_numpy(), (group.column(x)[0].as_py() for x in ("block_a", "block_b"))
             meets = [np.array(x, np.int64) for x in group.column("buckets").to_pylist()]
