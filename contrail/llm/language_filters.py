@@ -45,7 +45,7 @@ def letter_grams(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     Returns the hashes, the offsets of each text in them, and each text's number of letters.
     """
     codes, offsets = code_points(pc.utf8_lower(pc.binary_join_element_wise(" ", pc.fill_null(text, ""), " ", "")))
-    is_letter = _letters()[codes]
+    is_letter = _letters().take(codes)
     n_letters = row_sums(is_letter, offsets)
     keep = is_letter.copy()
     keep[1:] |= is_letter[:-1]
@@ -100,9 +100,9 @@ class LanguageFilters:
     def predict(self, text: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language and share of the languages' corrected counts it holds, per text."""
         grams, offsets, letters = letter_grams(text)
-        found = self.table[_slots(grams, 0)]
+        found = self.table.take(_slots(grams, 0), 0)
         for probe in range(1, PROBES):
-            found &= self.table[_slots(grams, probe)]
+            found &= self.table.take(_slots(grams, probe), 0)
         counts = np.empty((len(text), len(self.languages)))
         for i in range(len(self.languages)):
             counts[:, i] = row_sums((found[:, i // 8] >> np.uint8(i % 8)) & np.uint8(1), offsets)

@@ -92,8 +92,8 @@ class ToxicityModel:
         """Evidence of each word: of itself, of its strongest letters, and a constant; a last row of padding."""
         out = np.zeros((len(words.hashes) + 1, 3), np.float32)
         if len(words.hashes):
-            out[:-1, 0] = self.word_table[(words.hashes % np.uint64(SLOTS)).astype(np.int32)]
-            out[:-1, 1] = np.maximum.reduceat(self.letter_table[_letter_slots(words)], words.starts)
+            out[:-1, 0] = self.word_table.take((words.hashes % np.uint64(SLOTS)).astype(np.int32))
+            out[:-1, 1] = np.maximum.reduceat(self.letter_table.take(_letter_slots(words)), words.starts)
             out[:-1, :2] /= STEPS
             out[:-1, 2] = 1
         return out
@@ -110,7 +110,7 @@ class ToxicityModel:
         """Inputs by position in the window, kind and window."""
         at = starts + np.arange(WINDOW)[:, None]
         at = np.where(at < ends, at, len(inputs) - 1)
-        return np.stack([column[at] for column in np.ascontiguousarray(inputs.T)], 1)
+        return np.stack([column.take(at) for column in np.ascontiguousarray(inputs.T)], 1)
 
     def _forward(self, x: np.ndarray, keep: bool = False) -> tuple[np.ndarray, dict]:
         """Logit of each window."""
