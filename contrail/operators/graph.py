@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.session import checkpoint_lineage
@@ -26,9 +26,8 @@ def component_labels(links: DataFrame) -> DataFrame:
     rounds: list[DataFrame] = []
     least = None  # smallest original node that a node of this round stands for
     while not links.isEmpty():
-        order = lambda c, n=len(rounds): F.struct(F.xxhash64(F.lit(n), c).alias("order"), F.col(c).alias("node"))
         both = links.union(links.select("b", "a"))
-        chosen = both.groupBy("a").agg(F.min(order("b")).alias("best")).select(F.col("a").alias("node"), F.least(order("a"), "best")["node"].alias("choice"))
+        chosen = both.groupBy("a").agg(F.min(_rank("b")).alias("best")).select(F.col("a").alias("node"), F.least(_rank("a"), "best")["node"].alias("choice"))
         chosen = chosen.join(least, "node") if least is not None else chosen.withColumn("least", F.col("node"))
         chosen = checkpoint_lineage(chosen)
         rounds.append(chosen)
@@ -46,10 +45,14 @@ def component_labels(links: DataFrame) -> DataFrame:
             answers = answers.select("choice", F.coalesce("component", "least").alias("component"))
         answers = answers.withColumn("salt", F.explode(F.array(*map(F.lit, range(SALTS)))))
         asked = chosen.select("node", "choice", F.pmod(F.xxhash64("node"), F.lit(SALTS)).cast("int").alias("salt"))
-        labels = asked.join(answers, ["choice", "salt"]).select("node", "component")
+        labels = checkpoint_lineage(asked.join(answers, ["choice", "salt"]).select("node", "component"))
     return labels if labels is not None else links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
+def _rank(node: str) -> Column:
+    return F.struct(F.xxhash64(node).alias("order"), F.col(node).alias("node"))
+
+
 def _ordered(links: DataFrame) -> DataFrame:
     """Each link once, smaller end first, without loops; written out."""
     return checkpoint_lineage(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a IS NOT NULL AND b IS NOT NULL AND a != b").distinct())
