@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.llm.arrow_text import BASE, distinct, equal_rows, find_words, mix, slices
 from contrail.llm.decontamination import keep_possible
@@ -31,6 +32,8 @@ TOKENS = 64
 #: At the limit a pair stays together for three levels with chance 0.37, so ten repetitions find 99% of such pairs.
 REPETITIONS = 10
 LEVELS = 3
+#: Share of equal tokens from which a pair's full sets are compared.
+SKETCH_SIMILARITY = 0.6
 BUCKET = 128
 BLOCK = 512
 
@@ -88,11 +91,8 @@ def chosen_paths(signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([r for r, _ in ended]), np.concatenate([p for _, p in ended])
 
 
-SET = "doc_id long, set_key long"
-
-
 def _document_sets(documents: DataFrame) -> DataFrame:
-    """Per row the key of its shingle set (null without words) and the set's paths."""
+    """Per row the key of its shingle set (null without words), the set's paths, and one byte of each token as a sketch."""
 
     def run(batches):
         kind = pa.list_(pa.list_(pa.int64()))
@@ -101,14 +101,18 @@ def _document_sets(documents: DataFrame) -> DataFrame:
             full = np.array([len(s) > 0 for s in sets])
             keys = np.array([int(mix(s).sum()) ^ len(s) if len(s) else 0 for s in sets], np.uint64)
             branches: list[list] = [[] for _ in sets]
+            sketches: list[bytes | None] = [None] * len(sets)
             if full.any():
-                rows, paths = chosen_paths(np.array([signature(s) for s in sets if len(s)]))
+                signatures = np.array([signature(s) for s in sets if len(s)])
+                for i, sketch in zip(np.flatnonzero(full), (mix(signatures) >> np.uint64(56)).astype(np.uint8), strict=True):
+                    sketches[i] = sketch.tobytes()
+                rows, paths = chosen_paths(signatures)
                 rows = np.flatnonzero(full)[rows]
                 for row, path in zip(rows.tolist(), paths.view(np.int64).tolist(), strict=True):
                     branches[row].append(path)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(keys.view(np.int64), mask=~full), pa.array(branches, kind)], ["doc_id", "set_key", "paths"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(keys.view(np.int64), mask=~full), pa.array(branches, kind), pa.array(sketches, pa.binary())], ["doc_id", "set_key", "paths", "sketch"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, f"{SET}, paths array<array<long>>")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, set_key long, paths array<array<long>>, sketch binary")
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
@@ -126,32 +130,29 @@ def _buckets(classes: DataFrame) -> DataFrame:
     return rows.join(sizes, "bucket")
 
 
-def compare_bucket(sets: list[np.ndarray], meets: list[np.ndarray], bucket: int, apart: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of the members whose sets are similar, among those that this bucket has to compare.
+def own_pairs(meets: list[np.ndarray], bucket: int, apart: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs of the members that this bucket has to compare.
 
     ``meets`` has every member's buckets; a pair belongs to the smallest bucket that both are in. With ``apart``
     (True or False per member), only pairs of one member of each kind count.
     """
+    a, b = np.triu_indices(len(meets), 1)
+    if apart is not None:
+        a, b = a[apart[a] != apart[b]], b[apart[a] != apart[b]]
+    own = _common(a, b, [m[m < bucket] for m in meets]) == 0
+    return a[own], b[own]
+
+
+def similar_pairs(a: np.ndarray, b: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the pairs whose sets reach MIN_SIMILARITY."""
     sizes = np.array([len(s) for s in sets])
-    a, b = np.triu_indices(len(sets), 1)
     near = np.minimum(sizes[a], sizes[b]) * MIN_SIMILARITY.denominator >= np.maximum(sizes[a], sizes[b]) * MIN_SIMILARITY.numerator
-    if apart is not None:
-        near &= apart[a] != apart[b]
     a, b = a[near], b[near]
-    earlier = [m[m < bucket] for m in meets]
-    a, b = _without_common(a, b, earlier)
-    if not len(a):
-        return a, b
     common = _common(a, b, sets)
     similar = common * MIN_SIMILARITY.denominator >= (sizes[a] + sizes[b] - common) * MIN_SIMILARITY.numerator
     return a[similar], b[similar]
 
 
-def _without_common(a, b, sets):
-    shared = _common(a, b, sets) if len(a) else np.zeros(0, int)
-    return a[shared == 0], b[shared == 0]
-
-
 def _common(a: np.ndarray, b: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
     """Number of common elements of the sets ``a[i]`` and ``b[i]``, counted on bitmaps of the elements that occur twice."""
     values, place, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -184,15 +185,48 @@ def _tree(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return label
 
 
-def _compare(rows: DataFrame) -> DataFrame:
+PLACE = ["bucket", "block_a", "block_b"]
+
+
+def _members(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that a group of ``placed`` rows has to compare."""
+    one, two = (group.column(x)[0].as_py() for x in PLACE[1:])
+    apart = group.column("block").to_numpy() == one if one != two else None
+    return own_pairs([np.array(x, np.int64) for x in group.column("buckets").to_pylist()], group.column("bucket")[0].as_py(), apart)
+
+
+def _with_partner(placed: DataFrame) -> DataFrame:
+    """The rows of ``placed`` that have a partner in their bucket according to the sketches.
+
+    A pair at the limit falls below the bound for sketches in about one of 30,000 cases.
+    """
+    schema = [f for f in placed.schema if f.name != "sketch"]
+
+    def run(batches):
+        for group in equal_rows(batches, PLACE):
+            a, b = _members(group)
+            sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(-1, TOKENS)
+            alike = np.zeros(len(sketches), bool)
+            for at in range(0, len(a), 1 << 17):
+                x, y = a[at : at + (1 << 17)], b[at : at + (1 << 17)]
+                near = (sketches.take(x, 0) == sketches.take(y, 0)).sum(1) >= SKETCH_SIMILARITY * TOKENS
+                alike[x[near]] = alike[y[near]] = True
+            if alike.any():
+                yield from group.select([f.name for f in schema]).filter(pa.array(alike)).combine_chunks().to_batches()
+
+    return _dealt(placed).mapInArrow(run, T.StructType(schema))
+
+
+def _dealt(placed: DataFrame) -> DataFrame:
+    return placed.repartition(*PLACE).sortWithinPartitions(*PLACE, "set_key")
+
+
+def _compare(placed: DataFrame) -> DataFrame:
     """Links of each class in each bucket (``links``, copies counted) and one other class it is connected to (``root``)."""
 
     def run(batches):
-        for group in equal_rows(batches, ["bucket", "block_a", "block_b"]):
-            read = lambda name: [np.frombuffer(x, np.uint64) for x in group.column(name).to_pylist()]
-            block, (one, two) = group.column("block").to_numpy(), (group.column(x)[0].as_py() for x in ("block_a", "block_b"))
-            meets = [np.array(x, np.int64) for x in group.column("buckets").to_pylist()]
-            a, b = compare_bucket(read("shingles"), meets, group.column("bucket")[0].as_py(), block == one if one != two else None)
+        for group in equal_rows(batches, PLACE):
+            a, b = similar_pairs(*_members(group), [np.frombuffer(x, np.uint64) for x in group.column("shingles").to_pylist()])
             if len(a):
                 keys, copies = group.column("set_key").to_numpy(), group.column("copies").to_numpy()
                 links = np.bincount(a, copies[b], len(keys)) + np.bincount(b, copies[a], len(keys))
@@ -200,7 +234,7 @@ def _compare(rows: DataFrame) -> DataFrame:
                 root = keys[_tree(len(keys), a, b)]
                 yield pa.RecordBatch.from_pydict({"set_key": keys[hit], "links": links[hit].astype(np.int64), "root": root[hit]})
 
-    return rows.mapInArrow(run, "set_key long, links long, root long")
+    return _dealt(placed).mapInArrow(run, "set_key long, links long, root long")
 
 
 def join_similar(documents: DataFrame) -> DataFrame:
@@ -212,20 +246,20 @@ def join_similar(documents: DataFrame) -> DataFrame:
     texts without words link with nothing. Repeated rows count as copies. Further columns are ignored.
     """
     rows = checkpoint_lineage(_document_sets(documents))
-    classes = rows.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("paths").alias("paths"))
+    classes = rows.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("paths").alias("paths"), F.first("sketch").alias("sketch"))
     classes = checkpoint_lineage(classes)
     buckets = checkpoint_lineage(_buckets(classes))
     meets = buckets.groupBy("set_key").agg(F.collect_set("bucket").alias("buckets"))
     first = classes.select("set_key", "copies", "first_id")
-    members = first.join(meets, "set_key")
-    # shingle sets are read again for the few documents that share a bucket
-    members = _with_shingles(documents, members)
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     placed = buckets.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.select("set_key", "bucket", "block", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"))
-    dealt = placed.join(members, "set_key").repartition("bucket", "block_a", "block_b").sortWithinPartitions("bucket", "block_a", "block_b", "set_key")
-    links = checkpoint_lineage(_compare(dealt))
+    placed = placed.join(meets, "set_key").join(classes.select("set_key", "sketch"), "set_key")
+    placed = checkpoint_lineage(_with_partner(placed))
+    # shingle sets are read again for the few documents that have a likely partner
+    members = _with_shingles(documents, first.join(placed.select("set_key").distinct(), "set_key"))
+    links = checkpoint_lineage(_compare(placed.join(members, "set_key")))
     counted = links.groupBy("set_key").agg(F.sum("links").alias("links"))
     labels = component_labels(links.select(F.col("set_key").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "set_key")
     found = first.join(counted, "set_key", "left").join(labels, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
