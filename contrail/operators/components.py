@@ -1,16 +1,8 @@
-"""Connected components of a bipartite graph of nodes linked through shared attributes.
+"""Connected components of nodes linked through shared attributes.
 
-Nodes (for example airframes) are linked when they share an attribute value
-(for example a callsign). The links are never materialised as node pairs:
-the graph stays bipartite, node - attribute, so a callsign used by many
-airframes costs one edge per airframe, not one per pair.
-
-Labels start as each node's own id and repeatedly take the smallest label
-seen through any attribute, then jump to their label's label (pointer
-jumping), which shortens long chains quickly. Each round is a few joins and
-aggregations over the edge list, and the labels are checkpointed to the
-shared checkpoint folder every round, so the lineage stays short and a lost
-executor only repeats the current round.
+Nodes (for example airframes) are linked when they share an attribute value (for example a callsign). The links
+are never spelled out as node pairs: attributes are nodes of the graph themselves, so a callsign used by
+many airframes costs one link per airframe.
 """
 
 from __future__ import annotations
@@ -18,38 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.session import checkpoint_lineage
-
-MAX_ROUNDS = 100
+from contrail.operators.graph import component_labels
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``nodes``: one column ``node``; ``edges``: columns ``node`` and ``attr``.
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``nodes``: one text column ``node``; ``edges``: text columns ``node`` and ``attr``.
 
-    Returns ``node`` and ``component``, the smallest node id of its component.
+    Returns ``node`` and ``component``, the smallest node of its component.
     """
-    edges = edges.select("node", "attr").distinct()
-    labels = checkpoint_lineage(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    edges = checkpoint_lineage(edges)
-    for _ in range(max_rounds):
-        via_attr = edges.join(labels, "node").groupBy("attr").agg(F.min("label").alias("attr_label"))
-        proposed = edges.join(via_attr, "attr").groupBy("node").agg(F.min("attr_label").alias("proposed"))
-        step = labels.join(proposed, "node", "left").select(
-            "node", F.least("label", F.coalesce("proposed", "label")).alias("label")
-        )
-        parents = step.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
-        jumped = step.join(parents, "label", "left").select(
-            "node", F.least("label", F.coalesce("parent_label", "label")).alias("label")
-        )
-        jumped = checkpoint_lineage(jumped)
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    # the first letter keeps nodes and attributes apart, and nodes before attributes
+    links = edges.select(F.concat(F.lit("n"), "node").alias("a"), F.concat(F.lit("v"), "attr").alias("b"))
+    labels = component_labels(links).select(F.substring("node", 2, 1 << 30).alias("node"), F.substring("component", 2, 1 << 30).alias("component"), F.left("node", F.lit(1)).alias("kind"))
+    return nodes.distinct().join(labels.where("kind = 'n'").drop("kind"), "node", "left").select("node", F.coalesce("component", "node").alias("component"))

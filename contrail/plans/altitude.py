@@ -18,10 +18,12 @@ from contrail.plans.flights import states_table
 
 def altitude_fits(states: DataFrame) -> DataFrame:
     pairs = states.where(F.col("geoaltitude").isNotNull() & F.col("baroaltitude").isNotNull())
+    # one distinct altitude gives no line, whatever rounding leaves of its variance
     return pairs.groupBy("icao24").agg(
+        (F.min("baroaltitude") < F.max("baroaltitude")).alias("_fits"),
         F.regr_intercept("geoaltitude", "baroaltitude").alias("a"),
         F.regr_slope("geoaltitude", "baroaltitude").alias("b"),
-    )
+    ).where("_fits").drop("_fits")
 
 
 def fill_geoaltitude(states: DataFrame) -> DataFrame:

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from contrail.functions.columns import is_present, strip_text
 from contrail.operators.sequences import segment_starts, with_neighbours
 from contrail.plans.flights import RAPID_RATE, states_table
-from contrail.session import checkpoint_lineage, materialize_if_large
+from contrail.session import checkpoint_lineage, read_table
 
 LEG_GAP_SECONDS = 600  # unseen for longer than this starts a new leg
-AIRPORT_CELL_DEGREES = 0.1  # surface positions are grouped into cells this wide
+AIRPORT_KM = 8.0  # a movement belongs to the nearest airport within this distance
+AIRPORT_CELL_DEGREES = 0.2  # airports are looked up by cells this wide; meridians converge, so polar ones see less
 NEIGHBOUR_SECONDS = 60  # neighbours further apart than this do not confirm a rate
 
 
@@ -105,28 +106,25 @@ def leg_distances(states: DataFrame, gap: int = LEG_GAP_SECONDS) -> DataFrame:
     )
 
 
-def _cell(c: str) -> F.Column:
-    return (F.round(F.col(c) / AIRPORT_CELL_DEGREES) * AIRPORT_CELL_DEGREES).cast("decimal(7,1)")
-
-
 def ground_transitions(states: DataFrame, max_gap: int = LEG_GAP_SECONDS) -> DataFrame:
     """Take-offs (surface state followed by an airborne one) and landings (the reverse).
 
     Uses distinct states with a known ground flag, one per airframe and second.
     A transition across a gap longer than ``max_gap`` seconds is not counted,
-    since the airframe was out of view. The surface state gives the place.
+    since the airframe was out of view. The surface state gives the place, or
+    else the closest state before or after it that has a position.
     """
-    flags = materialize_if_large(
+    located = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    flags = checkpoint_lineage(
         states.where(F.col("onground").isNotNull())
         .groupBy("icao24", "time")
         .agg(
             F.max(F.col("onground").cast("int")).alias("onground"),
-            F.first("lat", ignorenulls=True).alias("lat"),
-            F.first("lon", ignorenulls=True).alias("lon"),
-            F.first(strip_text("callsign"), ignorenulls=True).alias("callsign"),
+            F.max(F.when(located, F.struct("lat", "lon"))).alias("place"),
+            F.max(strip_text("callsign")).alias("callsign"),
         )
     )
-    linked = with_neighbours(flags, "icao24", "time", ["onground", "lat", "lon"], directions=("prev",))
+    linked = with_neighbours(flags, "icao24", "time", ["onground", "place"])
     close = (F.col("time") - F.col("prev_time")) <= max_gap
     takeoff = close & (F.col("prev_onground") == 1) & (F.col("onground") == 0)
     landing = close & (F.col("prev_onground") == 0) & (F.col("onground") == 1)
@@ -135,22 +133,27 @@ def ground_transitions(states: DataFrame, max_gap: int = LEG_GAP_SECONDS) -> Dat
         "time",
         "callsign",
         F.when(takeoff, F.lit("takeoff")).otherwise(F.lit("landing")).alias("movement"),
-        F.when(takeoff, F.col("prev_lat")).otherwise(F.col("lat")).alias("lat"),
-        F.when(takeoff, F.col("prev_lon")).otherwise(F.col("lon")).alias("lon"),
-    )
+        F.when(takeoff, F.coalesce("prev_place", "place", "next_place")).otherwise(F.coalesce("place", "next_place", "prev_place")).alias("place"),
+    ).select("icao24", "time", "callsign", "movement", "place.lat", "place.lon")
 
 
-def airport_movements(states: DataFrame) -> DataFrame:
-    """Take-offs and landings per airport, an airport being a 0.1-degree cell of surface positions."""
-    return (
-        ground_transitions(states)
-        .where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-        .groupBy(_cell("lat").alias("airport_lat"), _cell("lon").alias("airport_lon"))
-        .agg(
-            F.count_if(F.col("movement") == "takeoff").alias("takeoffs"),
-            F.count_if(F.col("movement") == "landing").alias("landings"),
-            F.count_distinct("icao24").alias("airframes"),
-        )
+def airport_movements(states: DataFrame, airports: DataFrame) -> DataFrame:
+    """Take-offs, landings and airframes per airport that has any.
+
+    A movement belongs to the nearest airport within AIRPORT_KM, equal ones by ``airport_id``; movements
+    that are near none, or whose place is unknown, are counted in a row without airport.
+    """
+    cell = lambda c, step=0: F.floor(F.col(c) / AIRPORT_CELL_DEGREES).cast("int") + step
+    around = F.array(*[F.struct(cell("lat", i).alias("y"), cell("lon", j).alias("x")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
+    known = airports.where("lat IS NOT NULL AND lon IS NOT NULL").select("airport_id", "code", F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"), F.explode(around).alias("cell"))
+    moves = ground_transitions(states).withColumn("cell", F.struct(cell("lat").alias("y"), cell("lon").alias("x")))
+    far = great_circle_km(*map(F.col, ("lat", "lon", "a_lat", "a_lon")))
+    near = moves.join(known, "cell", "left").withColumn("far", far)
+    nearest = near.groupBy("icao24", "time", "movement").agg(F.min(F.when(F.col("far") <= AIRPORT_KM, F.struct("far", "airport_id", "code"))).alias("airport"))
+    return nearest.groupBy("airport.airport_id", "airport.code").agg(
+        F.count_if(F.col("movement") == "takeoff").alias("takeoffs"),
+        F.count_if(F.col("movement") == "landing").alias("landings"),
+        F.count_distinct("icao24").alias("airframes"),
     )
 
 
@@ -165,13 +168,13 @@ def vertrate_glitch_flags(states: DataFrame, rate: float = RAPID_RATE) -> DataFr
     * ``spike``: the altitude did not follow the reported rate;
     * ``unverified``: no usable neighbours.
     """
-    per_second = materialize_if_large(
+    per_second = checkpoint_lineage(
         states.groupBy("icao24", "time").agg(
-            F.max(F.when(is_present("vertrate"), F.col("vertrate"))).alias("vertrate"),
+            F.max(F.when(is_present("vertrate"), F.struct(F.abs("vertrate"), "vertrate")))["vertrate"].alias("vertrate"),
             F.max(F.col("onground").cast("int")).alias("onground"),
             F.max("baroaltitude").alias("baro"),
             F.max("geoaltitude").alias("geo"),
-            F.first(strip_text("callsign"), ignorenulls=True).alias("callsign"),
+            F.max(strip_text("callsign")).alias("callsign"),
         )
     )
     linked = with_neighbours(per_second, "icao24", "time", ["baro", "geo"])
@@ -206,7 +209,7 @@ def flight_legs_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def airport_movements_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return airport_movements(states_table(spark, base_dir))
+    return airport_movements(states_table(spark, base_dir), read_table(spark, base_dir, "airports"))
 
 
 def vertrate_glitch_flags_job(spark: SparkSession, base_dir: str) -> DataFrame:

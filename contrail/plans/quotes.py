@@ -6,7 +6,7 @@ Groups here are bounded (a ticker has at most ~23 trading days a month and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.columns import two_decimals
@@ -32,12 +32,10 @@ def quotes_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def price_filters(quotes: DataFrame, close_below: float = 200.0, open_above: float = 200.0) -> Reported:
     """Days that closed below one price after opening above another, with the table's dimensions.
 
-    The row count of the whole table is observed while the filter scans it.
+    The row count comes from the file footers, so the filters can still be pushed into the scan.
     """
-    obs = Observation("quote_table_dimensions")
-    scanned = quotes.observe(obs, F.count(F.lit(1)).alias("table_rows"))
-    rows = scanned.where((F.col("close_price") < close_below) & (F.col("open_price") > open_above))
-    return Reported(rows, [obs], {"table_columns": len(quotes.columns)})
+    rows = quotes.where((F.col("close_price") < close_below) & (F.col("open_price") > open_above))
+    return Reported(rows, [], {"table_rows": quotes.count(), "table_columns": len(quotes.columns)})
 
 
 def closes_below(quotes: DataFrame, price: float = 500.0) -> DataFrame:
@@ -98,7 +96,12 @@ def monthly_quote_summary(quotes: DataFrame) -> DataFrame:
 
 
 def price_filters_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return price_filters(quotes_table(spark, base_dir)).rows
+    """Prints the table's dimensions and the first days that closed below 500, and returns the falls."""
+    quotes = quotes_table(spark, base_dir)
+    falls = price_filters(quotes)
+    print(falls.figures())
+    closes_below(quotes).show()
+    return falls.rows
 
 
 def lookup_equal_job(spark: SparkSession, base_dir: str) -> DataFrame:

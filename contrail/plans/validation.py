@@ -22,13 +22,13 @@ def state_rules() -> list[tuple[str, Column]]:
     """(name, condition) pairs; a rule fails only when its condition is false."""
     lat, lon, heading, squawk = (F.col(c) for c in ("lat", "lon", "heading", "squawk"))
     return [
-        ("icao24", F.col("icao24").rlike("^[0-9a-fA-F]{6}$")),
+        ("icao24", F.col("icao24").rlike(r"^[0-9a-fA-F]{6}\z")),
         ("contact", F.col("lastcontact") < F.col("time")),
         ("position_age", F.col("lastposupdate").isNull() | (F.col("lastposupdate") <= F.col("lastcontact"))),
         ("latitude", lat.isNull() | lat.between(-90.0, 90.0)),
         ("longitude", lon.isNull() | lon.between(-180.0, 180.0)),
         ("heading", heading.isNull() | F.isnan(heading) | ((heading >= 0.0) & (heading < 360.0))),
-        ("squawk", squawk.isNull() | squawk.rlike("^[0-7]{4}$")),
+        ("squawk", squawk.isNull() | squawk.rlike(r"^[0-7]{4}\z")),
     ]
 
 

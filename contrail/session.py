@@ -42,25 +42,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-MATERIALIZE_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (from file sizes; no job runs)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
-
-
-def materialize_if_large(df: DataFrame, threshold: int = MATERIALIZE_BYTES) -> DataFrame:
-    """Checkpoint ``df`` when it is estimated above ``threshold`` bytes.
-
-    A frame read by several branches of a plan is otherwise recomputed by
-    each of them; for large inputs writing it once is cheaper, for small ones
-    recomputing is.
-    """
-    return checkpoint_lineage(df) if estimated_bytes(df) > threshold else df
-
-
 def checkpoint_lineage(df: DataFrame) -> DataFrame:
     """Cut a long lineage by writing ``df`` to the shared checkpoint folder.
 

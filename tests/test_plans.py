@@ -44,15 +44,3 @@ def test_yearly_average_sorts_numbers_not_text(spark, sf001):
     df = quotes.yearly_average_close_job(spark, sf001)
     years = [r.year for r in df.collect()]
     assert years == sorted(years)
-
-
-def test_materialising_keeps_the_rows(spark, sf001):
-    from contrail.plans import movements
-    from contrail.session import materialize_if_large
-
-    states = flights.states_table(spark, sf001)
-    per_second = states.groupBy("icao24", "time").count()
-    kept = materialize_if_large(per_second, threshold=0)  # always checkpointed
-    assert kept.exceptAll(per_second).count() == 0 and per_second.exceptAll(kept).count() == 0
-    assert materialize_if_large(per_second) is per_second  # small: recomputed instead
-    assert movements.flight_legs(states).count() > 0

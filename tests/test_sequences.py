@@ -56,8 +56,7 @@ def test_ground_transitions_brute_force(spark, request, which):
     assert_same(got, base, TRANSITIONS_SQL)
     cells = movements.airport_movements_job(spark, base).collect()
     total = sum(r.takeoffs + r.landings for r in cells)
-    located = movements.ground_transitions(flights.states_table(spark, base)).where("lat IS NOT NULL AND lon IS NOT NULL").count()
-    assert total == located
+    assert total == got.count()
 
 
 def test_glitch_labels(spark, sf001):
@@ -194,3 +193,43 @@ def test_great_circle_on_known_points(spark):
     df = spark.createDataFrame([(0.0, 0.0, 1.0, 0.0), (0.0, 0.0, 0.0, 90.0)], "a double, b double, c double, d double")
     got = [r[0] for r in df.select(movements.great_circle_km(*[F.col(c) for c in "abcd"])).collect()]
     assert abs(got[0] - 111.195) < 0.01 and abs(got[1] - 10007.56) < 0.1
+
+
+def _states(spark, rows):
+    """State rows made up for a test: icao24, time, and any other columns by name."""
+    names = ["icao24", "time", "lat", "lon", "vertrate", "onground", "baroaltitude", "geoaltitude", "callsign"]
+    types = "icao24 string, time long, lat double, lon double, vertrate double, onground boolean, baroaltitude double, geoaltitude double, callsign string"
+    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], types)
+
+
+def test_movement_takes_the_nearest_known_place(spark):
+    rows = [
+        {"icao24": "a", "time": 1, "onground": False},
+        {"icao24": "a", "time": 2, "onground": True},  # lands, position only in the next second
+        {"icao24": "a", "time": 3, "onground": True, "lat": 50.0, "lon": 8.09},
+        {"icao24": "b", "time": 1, "onground": True},  # takes off, never positioned
+        {"icao24": "b", "time": 2, "onground": False},
+    ]
+    airports = spark.createDataFrame([(1, "NEAR", 50.0, 8.1), (2, "NEXT", 50.0, 8.15), (3, "GONE", None, None)], "airport_id long, code string, lat double, lon double")
+    got = {r.code: (r.takeoffs, r.landings, r.airframes) for r in movements.airport_movements(_states(spark, rows), airports).collect()}
+    assert got == {"NEAR": (0, 1, 1), None: (1, 0, 1)}
+
+
+def test_glitch_keeps_the_strongest_rate_of_a_second(spark):
+    rows = [{"icao24": "a", "time": 1, "vertrate": v, "onground": False} for v in (-60.0, 1.0)]
+    assert [r.vertrate for r in movements.vertrate_glitch_flags(_states(spark, rows)).collect()] == [-60.0]
+
+
+def test_no_line_through_one_altitude(spark):
+    # one distinct barometric altitude per airframe, spread over several partitions
+    rows = [{"icao24": f"x{i}", "time": t, "baroaltitude": 1000.1 + i / 7, "geoaltitude": 1000.0 + t if t else None} for i in range(40) for t in range(6)]
+    filled = altitude.fill_geoaltitude(_states(spark, rows).repartition(6)).collect()
+    assert len(filled) == 40 and all(r.geoaltitude_filled is None for r in filled)
+
+
+def test_field_patterns_cover_the_whole_value(spark):
+    from contrail.plans.validation import state_rules
+
+    rules = dict(state_rules())
+    row = spark.createDataFrame([("abcdef\n", "1234\n")], "icao24 string, squawk string")
+    assert row.select(rules["icao24"].alias("a"), rules["squawk"].alias("b")).first()[:] == (False, False)
