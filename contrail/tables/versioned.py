@@ -137,7 +137,7 @@ def _commit(
 ) -> int:
     row = (
         version,
-        dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+        dt.datetime.now(dt.timezone.utc),
         operation,
         {k: str(v) for k, v in parameters.items()},
         list(data_paths),
@@ -154,13 +154,8 @@ def _write_data(
     path: str,
     options: Mapping[str, str] | None,
     files: int | None = None,
-    shuffle: bool = False,
 ) -> None:
-    if files:
-        writer_df = df.repartition(files) if shuffle else df.coalesce(files)
-    else:
-        writer_df = df
-    writer = writer_df.write.mode("errorifexists")
+    writer = (df.repartition(files) if files else df).write.mode("errorifexists")
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.parquet(path)
@@ -196,6 +191,8 @@ def append(
     _write_data(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, writer_options)
     rows = obs.get["rows"]
     params = {"mode": "Append", "numOutputRows": str(rows)}
+    if writer_options:
+        params["writerOptions"] = json.dumps(dict(writer_options))
     params.update(parameters or {})
     _commit(spark, root, version, "WRITE", params, paths + [path], schema, source_files)
     return version, rows
@@ -267,53 +264,48 @@ def _folder_of(files: Sequence[str], folders: Sequence[str]) -> dict[str, str |
     return out
 
 
-def _files_per_folder(files: Sequence[str], folders: Sequence[str]) -> dict[str, int]:
-    counts = {f: 0 for f in folders}
-    for folder in _folder_of(files, folders).values():
-        if folder is not None:
-            counts[folder] += 1
-    return counts
+def _file_sizes(spark: SparkSession, folders: Sequence[str]) -> tuple[int, int]:
+    """Total bytes and number of the data files in ``folders``, listed by Spark; no file is opened."""
+    with listing_tasks(spark, spark.sparkContext.defaultParallelism * 4):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(list(folders))
+    found = files.agg(F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"), F.count("length").alias("files")).first()
+    return found["bytes"], found["files"]
+
+
+def table_options(spark: SparkSession, root: str) -> dict[str, str]:
+    """The writer options the table was last appended with (such as its bloom filter); every rewrite uses them again."""
+    rows = history_rows(spark, root)
+    if rows is None:
+        return {}
+    kept = rows.select("version", F.col("operation_parameters").getItem("writerOptions").alias("options"))
+    last = kept.where("options IS NOT NULL").orderBy(F.col("version").desc()).first()
+    return json.loads(last["options"]) if last else {}
 
 
 def compact(spark: SparkSession, root: str, target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> int:
-    """Rewrite the latest version's small files into files of about ``target`` bytes.
-
-    Only data folders whose files average less than half the target are
-    rewritten; folders of large files are kept as they are, so compacting a
-    big table costs about the size of its recent small appends. The rewritten
-    rows land in about ``their bytes / target`` files, merged with
-    ``coalesce`` (a narrow dependency, no shuffle). Only when that is fewer
-    files than cores is the data shuffled instead (``repartition``), so many
-    small files are still read in parallel; that shuffle is bounded by
-    cores x target bytes. Returns the new version, or the current one when
-    nothing needs compacting.
+    """Rewrite the latest version into files of about ``target_file_bytes``; returns the new version.
+
+    The table then has at most its bytes divided by the target, rounded up, files. A table that
+    has no more than that already keeps its files. Either way the history gets its OPTIMIZE row.
     """
     entry = latest_entry(spark, root)
     if entry is None:
         raise FileNotFoundError(f"no table at {root}")
     schema = T.StructType.fromJson(json.loads(entry.schema_json))
-    folders = list(entry.data_paths)
-    current = _read_paths(spark, folders, schema)
-    counts = _files_per_folder(current.inputFiles(), folders)
-    sizes = {f: _folder_bytes(spark, [f]) for f in folders}
-    small = [f for f in folders if counts[f] > 0 and sizes[f] / counts[f] < target_file_bytes / 2]
-    if sum(counts[f] for f in small) <= 1:
-        return entry.version
-    keep = [f for f in folders if f not in small]
-    total = sum(sizes[f] for f in small)
+    paths = list(entry.data_paths)
+    total, before = _file_sizes(spark, paths)
     files = max(1, math.ceil(total / target_file_bytes))
     version = entry.version + 1
-    path = _new_data_path(root, version)
-    rows = current if not keep else _read_paths(spark, small, schema)
-    shuffle = files < spark.sparkContext.defaultParallelism
-    _write_data(rows, path, None, files=files, shuffle=shuffle)
+    if before > files:
+        rows = _read_paths(spark, paths, schema)
+        paths = [_new_data_path(root, version)]
+        _write_data(rows, paths[0], table_options(spark, root), files=files)
     params = {
         "targetFileBytes": str(target_file_bytes),
-        "numFilesBefore": str(sum(counts[f] for f in small)),
-        "numFilesAfter": str(files),
-        "numFoldersKept": str(len(keep)),
+        "numFilesBefore": str(before),
+        "numFilesAfter": str(min(before, files)),
     }
-    return _commit(spark, root, version, "OPTIMIZE", params, keep + [path], schema)
+    return _commit(spark, root, version, "OPTIMIZE", params, paths, schema)
 
 
 def update(
@@ -344,7 +336,7 @@ def update(
     )
     version = entry.version + 1
     path = _new_data_path(root, version)
-    _write_data(updated, path, None)
+    _write_data(updated, path, table_options(spark, root))
     params = {
         "predicate": str(condition),
         "set": json.dumps({k: str(v) for k, v in assignments.items()}),
@@ -446,11 +438,12 @@ def merge_by_key(
     version = entry.version + 1
     path = _new_data_path(root, version)
     if range_column is None:
-        _write_data(out, path, None)
+        _write_data(out, path, table_options(spark, root))
         new_paths = [path]
     else:
         bucket = F.floor(F.col(range_column) / F.lit(range_bucket)).cast("bigint")
-        out.withColumn("range_bucket", bucket).write.partitionBy("range_bucket").mode("errorifexists").parquet(path)
+        writer = out.withColumn("range_bucket", bucket).write.partitionBy("range_bucket").mode("errorifexists")
+        writer.options(**table_options(spark, root)).parquet(path)
         new_paths = _subfolders(spark, path)
     got = obs.get
     params = {

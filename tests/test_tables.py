@@ -122,23 +122,27 @@ def test_repeated_merges_restrict_the_join_to_the_batch_range(spark, tmp_dir):
     assert history[0].operation == "MERGE" and history[0].operation_parameters["numTargetRowsUpdated"] == "1"
 
 
-def test_compaction_keeps_large_folders_and_merges_small_ones(spark, tmp_dir):
-    # made-up rows: one big append written as a single file, then twenty tiny appends
+@pytest.mark.parametrize("rows", [1, 200_000])
+def test_compaction_meets_its_bound_and_is_always_recorded(spark, tmp_dir, rows):
+    # made-up rows: one append in a single file, large or small, then twenty tiny appends
     root = os.path.join(tmp_dir, "c")
-    versioned.append(spark, root, spark.range(0, 200000).selectExpr("id", "id * 2 AS v").coalesce(1))
+    options = {"parquet.bloom.filter.enabled#id": "true"}
+    versioned.append(spark, root, spark.range(rows).coalesce(1), writer_options=options)
     for i in range(20):
-        versioned.append(spark, root, spark.range(i, i + 1).selectExpr("id", "id * 2 AS v"))
+        versioned.append(spark, root, spark.range(i, i + 1))
     before = versioned.read_version(spark, root)
-    total_before = before.count()
-    big_file_bytes = versioned.data_bytes(spark, root)[0]
-    version = versioned.compact(spark, root, target_file_bytes=big_file_bytes)
-    entry = versioned.latest_entry(spark, root)
-    assert entry.version == version == 21 and entry.operation == "OPTIMIZE"
-    assert len(entry.data_paths) == 2 and entry.operation_parameters["numFoldersKept"] == "1"
+    target = 1 << 18
+    total = versioned.data_bytes(spark, root)[0]
+    assert versioned.compact(spark, root, target_file_bytes=target) == 21
+    assert versioned.data_bytes(spark, root)[1] <= -(-total // target) + 1
+    assert versioned.table_options(spark, root) == options
     after = versioned.read_version(spark, root)
-    assert after.count() == total_before and after.exceptAll(before).count() == 0
-    # nothing left to compact: no new version
-    assert versioned.compact(spark, root, target_file_bytes=big_file_bytes) == 21
+    assert after.count() == rows + 20 and after.exceptAll(before).isEmpty()
+    # nothing is left to merge: the files stay, the history still says that it ran
+    paths = versioned.latest_entry(spark, root).data_paths
+    assert versioned.compact(spark, root, target_file_bytes=target) == 22
+    entry = versioned.latest_entry(spark, root)
+    assert entry.operation == "OPTIMIZE" and entry.data_paths == paths
 
 
 def test_merge_keeps_folders_outside_the_batch_range(spark, tmp_dir):
