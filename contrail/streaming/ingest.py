@@ -31,11 +31,17 @@ def last_committed_batch(spark: SparkSession, table_root: str, stream_name: str)
     return -1 if last is None else int(last)
 
 
-def append_batch_once(table_root: str, stream_name: str, bloom: bool = True):
-    """A ``foreachBatch`` function appending each batch to the table exactly once."""
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream and keeps in its checkpoint; restarts keep it, new checkpoints get another."""
+    return spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
+
+
+def append_batch_once(table_root: str, checkpoint: str, bloom: bool = True):
+    """A ``foreachBatch`` function appending each batch of the stream with this checkpoint to the table exactly once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        stream_name = stream_id(spark, checkpoint)
         if batch_id <= last_committed_batch(spark, table_root, stream_name):
             return
         versioned.append(
@@ -62,7 +68,7 @@ def start_state_ingest(
     """Start ingesting files from ``watch_dir``; stop and start again with the same checkpoint to resume."""
     writer = (
         state_file_stream(spark, watch_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(append_batch_once(table_root, stream_name))
+        .writeStream.foreachBatch(append_batch_once(table_root, checkpoint))
         .option("checkpointLocation", checkpoint)
         .queryName(f"{stream_name}")
     )
