@@ -20,9 +20,9 @@ from pyspark.sql import types as T
 from contrail.llm.arrow_text import BASE, Words, add_columns, distinct, find_words, mix
 from contrail.session import read_table
 
-#: Labelled documents of each class to learn from, at most, and the longest of them in characters.
-SAMPLE = 1000
-SAMPLE_CHARS = 10_000
+#: Labelled clean and toxic documents to learn from, at most, and the longest of them in characters.
+SAMPLE = (2500, 1000)
+SAMPLE_CHARS = 6_000
 SLOTS = 1 << 23
 LETTERS = 5
 WINDOW = 24
@@ -55,12 +55,12 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 class ToxicityModel:
     """Evidence tables and network weights."""
 
-    def __init__(self, texts: pa.Array, toxic: np.ndarray, seed: int = 5) -> None:
+    def __init__(self, texts: pa.Array, toxic: np.ndarray, odds: float = 1.0, seed: int = 5) -> None:
         words = find_words(texts)
         owner = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
         byte_owner = owner[np.maximum(np.searchsorted(words.starts, np.arange(len(words.data)), "right") - 1, 0)] if len(owner) else owner
         word_slots, letter_slots = (words.hashes % np.uint64(SLOTS)).astype(np.int32), _letter_slots(words)
-        inputs = np.zeros((len(owner) + 1, 3), np.float32)
+        inputs = np.zeros((len(owner) + 1, 4), np.float32)
         for half in (0, 1, None):  # the network sees each half with the other half's evidence, as it will see new texts
             of_word, of_byte = (slice(None), slice(None)) if half is None else (owner % 2 != half, byte_owner % 2 != half)
             self.word_table = self._evidence(word_slots[of_word], owner[of_word], toxic)
@@ -70,30 +70,33 @@ class ToxicityModel:
         random = np.random.default_rng(seed)
         self.weights = {
             name: random.normal(0, 0.3, shape).astype(np.float32)
-            for name, shape in {"in": (2, 3 * HIDDEN, 3), "state": (2, 3 * HIDDEN, HIDDEN), "attend": (2 * HIDDEN,), "out": (2 * HIDDEN + 1,)}.items()
+            for name, shape in {"in": (2, 3 * HIDDEN, 4), "state": (2, 3 * HIDDEN, HIDDEN), "attend": (2 * HIDDEN,), "out": (2 * HIDDEN + 1,)}.items()
         }
         self._fit(inputs, words.offsets, toxic, random)
         self.slope, self.shift = 1.0, 0.0
         self._calibrate(self._strongest(inputs, words.offsets), toxic)
+        self.shift += float(np.log(odds * max((~toxic).sum(), 1) / max(toxic.sum(), 1)))  # toxic texts are rarer outside the sample
 
     @staticmethod
     def _evidence(slots: np.ndarray, owner: np.ndarray, toxic: np.ndarray) -> np.ndarray:
         """log of how much more often a slot occurs in toxic documents, each document counted once."""
         seen = distinct(owner.astype(np.int64) * SLOTS + slots)
-        slot, bad = seen % SLOTS, toxic[seen // SLOTS]
-        count = np.bincount(slot, minlength=SLOTS)
-        bad_count = np.bincount(slot, bad, SLOTS)
+        slot, place = np.unique(seen % SLOTS, return_inverse=True)
+        count, bad_count = np.bincount(place), np.bincount(place, toxic[seen // SLOTS])
         share = max(toxic.sum(), 1) / max(len(toxic) - toxic.sum(), 1)
         doubt = 1 + toxic.sum() / 200
-        evidence = np.log((bad_count + doubt) / ((count - bad_count) * share + doubt))
-        return (evidence * STEPS).round().astype(np.int8)
+        table = np.zeros(SLOTS, np.int8)
+        table[slot] = (np.log((bad_count + doubt) / ((count - bad_count) * share + doubt)) * STEPS).round()
+        return table
 
     def inputs(self, words: Words) -> np.ndarray:
-        """Evidence of each word: of itself, of its strongest letters, and a constant; a last row of padding."""
-        out = np.zeros((len(words.hashes) + 1, 3), np.float32)
+        """Evidence of each word: of itself, of its strongest letters, a constant, and of all its letters on average; a last row of padding."""
+        out = np.zeros((len(words.hashes) + 1, 4), np.float32)
         if len(words.hashes):
             out[:-1, 0] = self.word_table.take((words.hashes % np.uint64(SLOTS)).astype(np.int32))
-            out[:-1, 1] = np.maximum.reduceat(self.letter_table.take(_letter_slots(words)), words.starts)
+            letters = self.letter_table.take(_letter_slots(words))
+            out[:-1, 1] = np.maximum.reduceat(letters, words.starts)
+            out[:-1, 3] = np.add.reduceat(letters, words.starts, dtype=np.int32) / (STEPS * np.diff(words.starts, append=len(letters)))
             out[:-1, :2] /= STEPS
             out[:-1, 2] = 1
         return out
@@ -159,16 +162,16 @@ class ToxicityModel:
         return grads
 
     def _fit(self, inputs: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, random: np.random.Generator, steps: int = 400) -> None:
-        """Learn from the window with the strongest evidence of each document and a random one of each clean document."""
+        """Learn from the window with the strongest evidence of each document and the next four of each clean one."""
         starts, text = self.windows(offsets)
         if not len(starts):
             return
         x = self._gather(inputs, starts, offsets[text + 1])
         strength = x[:, :2].max((0, 1))
         order = np.lexsort((-strength, text))
-        top = order[np.concatenate([[True], np.diff(text[order]) > 0])]
-        others = random.permutation(np.flatnonzero(~toxic[text]))[: len(top)]
-        chosen = np.concatenate([top, others])
+        first = np.searchsorted(text[order], text[order])
+        turn = np.arange(len(order)) - first
+        chosen = order[(turn == 0) | (turn < 5) & ~toxic[text[order]]]
         x, target = x[:, :, chosen], toxic[text[chosen]].astype(np.float32)
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
         step = 0
@@ -210,14 +213,17 @@ class ToxicityModel:
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """Fit a model to at most SAMPLE documents of either ``toxic`` label; None unless both occur."""
+    number = {r["toxic"]: r["count"] for r in labels.where("toxic IN (0, 1)").groupBy("toxic").count().collect()}
+    if len(number) < 2:
+        return None
     order = F.xxhash64(F.lit(1), "doc_id")
-    picked = [labels.where(F.col("toxic") == kind).select("doc_id", "toxic").distinct().orderBy(order, "doc_id").limit(SAMPLE) for kind in (0, 1)]
+    picked = [labels.where(F.col("toxic") == kind).select("doc_id", "toxic").distinct().orderBy(order, "doc_id").limit(SAMPLE[kind]) for kind in (0, 1)]
     sample = documents.where(F.char_length("text") <= SAMPLE_CHARS).select("doc_id", "text")
     sample = sample.join(F.broadcast(picked[0].union(picked[1])), "doc_id").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
     toxic = sample["toxic"].to_numpy() == 1
     if toxic.all() or not toxic.any():
         return None
-    return ToxicityModel(sample["text"].combine_chunks(), toxic)
+    return ToxicityModel(sample["text"].combine_chunks(), toxic, number[1] / number[0])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
