@@ -21,8 +21,8 @@ from contrail.llm.arrow_text import BASE, Words, add_columns, distinct, find_wor
 from contrail.session import read_table
 
 #: Labelled clean and toxic documents to learn from, at most, and the longest of them in characters.
-SAMPLE = (2500, 1000)
-SAMPLE_CHARS = 6_000
+SAMPLE = (2400, 700)
+SAMPLE_CHARS = 5_000
 SLOTS = 1 << 23
 LETTERS = 5
 WINDOW = 24
