@@ -36,6 +36,7 @@ LEVELS = 3
 SKETCH_SIMILARITY = 0.6
 BUCKET = 128
 BLOCK = 512
+COUNTED_ELEMENTS = 1 << 16
 
 
 def shingle_sets(text: pa.Array) -> list[np.ndarray]:
@@ -154,21 +155,25 @@ def similar_pairs(a: np.ndarray, b: np.ndarray, sets: list[np.ndarray]) -> tuple
 
 
 def _common(a: np.ndarray, b: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
-    """Number of common elements of the sets ``a[i]`` and ``b[i]``, counted on bitmaps of the elements that occur twice."""
+    """Number of common elements of the sets ``a[i]`` and ``b[i]``, counted on bitmaps of the elements that occur twice.
+
+    Bitmaps cover COUNTED_ELEMENTS at a time, so their size depends on the number of sets alone.
+    """
     values, place, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     column = np.cumsum(counts > 1) - 1
     width = int(column[-1]) + 1 if len(column) else 0
-    if not width:
-        return np.zeros(len(a), np.int64)
+    common = np.zeros(len(a), np.int64)
     owner, keep = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), counts[place] > 1
-    words = (width + 63) // 64
-    bits = np.zeros((len(sets), words), np.uint64)
-    at = column[place[keep]]
-    np.bitwise_or.at(bits, (owner[keep], at >> 6), np.uint64(1) << (at & 63).astype(np.uint64))
-    common = np.empty(len(a), np.int64)
-    step = max(1, (1 << 21) // words)
-    for i in range(0, len(a), step):
-        common[i : i + step] = np.bitwise_count(bits[a[i : i + step]] & bits[b[i : i + step]]).sum(1, dtype=np.int64)
+    owner, at = owner[keep], column[place[keep]]
+    for first in range(0, width, COUNTED_ELEMENTS):
+        words = (min(width - first, COUNTED_ELEMENTS) + 63) // 64
+        inside = (at >= first) & (at < first + COUNTED_ELEMENTS)
+        bit = at[inside] - first
+        bits = np.zeros((len(sets), words), np.uint64)
+        np.bitwise_or.at(bits, (owner[inside], bit >> 6), np.uint64(1) << (bit & 63).astype(np.uint64))
+        step = max(1, (1 << 19) // words)
+        for i in range(0, len(a), step):
+            common[i : i + step] += np.bitwise_count(bits[a[i : i + step]] & bits[b[i : i + step]]).sum(1, dtype=np.int64)
     return common
 
 
