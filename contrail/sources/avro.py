@@ -3,18 +3,17 @@
 Spark's Avro support is addressed by its class name, since the short name
 ``avro`` is not registered in every packaging of Spark.
 
-Header census reads only the first bytes of every file, plus the 20-odd bytes
-that open each data block (record count and byte size). The work runs on the
+The header census reads only the first bytes of every file. It runs on the
 executors, one task per slice of the file list; no record is decoded.
 """
 
 from __future__ import annotations
 
-import io
 import json
 import logging
 import sys
 from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -102,19 +101,6 @@ def read_header(f) -> tuple[dict[str, bytes], bytes]:
     return meta, f.read(16)
 
 
-def count_records(f) -> int:
-    """Records in a file whose header was just read, by skipping from block header to block header."""
-    total = 0
-    while True:
-        try:
-            n = _read_long(f)
-        except EOFError:
-            return total
-        size = _read_long(f)
-        total += n
-        f.seek(size + 16, io.SEEK_CUR)
-
-
 def _open(path: str):
     if path.startswith("file:"):
         local = path[5:]
@@ -127,28 +113,24 @@ def _open(path: str):
     return filesystem.open_input_file(inner)
 
 
-def describe_file(path: str) -> tuple[str, str, int, int]:
-    """(schema_json, codec, records, bytes) of one Avro file."""
+def describe_file(path: str) -> tuple[str, str]:
+    """(schema_json, codec) from the header of one Avro file."""
     with _open(path) as f:
         meta, _ = read_header(f)
-        records = count_records(f)
-        size = f.seek(0, io.SEEK_END)
-    schema = meta.get("avro.schema", b"").decode("utf-8")
-    codec = meta.get("avro.codec", b"null").decode("utf-8") or "null"
-    return schema, codec, records, size
+    return meta.get("avro.schema", b"").decode("utf-8"), meta.get("avro.codec", b"null").decode("utf-8") or "null"
 
 
-CENSUS_SCHEMA = "path string, schema_json string, codec string, records bigint, bytes bigint"
+CENSUS_SCHEMA = "path string, schema_json string, codec string"
 
 
 def _describe_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = [(p, *describe_file(p)) for p in pdf["path"]]
-        yield pd.DataFrame(rows, columns=["path", "schema_json", "codec", "records", "bytes"])
+        yield pd.DataFrame(rows, columns=["path", "schema_json", "codec"])
 
 
 def file_headers(spark: SparkSession, paths: DataFrame, files: int | None = None) -> DataFrame:
-    """One row per file of ``paths`` (a ``path`` column): stored schema, codec, record count and size.
+    """One row per file of ``paths`` (a ``path`` column): stored schema and codec.
 
     The listing is spread over the cores (or over ``files`` tasks when fewer
     files are known), each task reading the headers of its share of files.
@@ -170,6 +152,21 @@ def schema_census(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------- ingestion
 
 
+def qualified(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Absolute ``paths`` as Spark names them: with a scheme, the default file system's if they have none."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/")
+    default = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toString().rstrip("/")
+    full = [default + p if p.startswith("/") else p for p in paths]
+    return [p.replace(":///", ":/", 1) for p in full]
+
+
+def count_rows(spark: SparkSession, paths: Sequence[str]) -> dict[str, int]:
+    """Rows of each file, counted by Spark; ``paths`` are qualified."""
+    found = read_avro(spark, paths).groupBy(F.col("_metadata.file_path").alias("path")).count().collect()
+    counts = {unquote(r["path"]).replace(":///", ":/", 1): r["count"] for r in found}
+    return {p: counts.get(p, 0) for p in paths}
+
+
 def ingest_files(
     spark: SparkSession,
     table_root: str,
@@ -177,17 +174,15 @@ def ingest_files(
     files_per_commit: int = 1,
     exactly_once: bool = False,
     writer_options: dict | None = None,
-    bytes_per_commit: int | None = None,
 ) -> DataFrame:
     """Append Avro files to the versioned table at ``table_root``, in the order given.
 
-    Each commit appends up to ``files_per_commit`` files (one file per run is
-    the plain hourly load); with ``bytes_per_commit`` a commit also closes
-    once its files reach that many bytes, so backfills commit in even sizes. Every file is read with the schema stored in it;
+    Each commit appends ``files_per_commit`` files: one is the plain hourly load,
+    the length of the list loads a backlog at once. Every file is read with the schema stored in it;
     a file whose column names or types differ from the table's is rejected and
     adds nothing. The table is created by the first accepted file, and every
     commit writes a bloom filter on ``callsign`` unless other writer options are
-    given.
+    given. Rows are counted per file, and a commit that wrote another number fails without a trace in the table.
 
     With ``exactly_once`` the source files already recorded in the table's
     history are skipped, so a stopped run can simply be started again with the
@@ -195,71 +190,51 @@ def ingest_files(
     again in full and never twice. Without it, loading a file again adds its
     rows again.
 
-    Returns one row per file: path, records (from the file's block headers),
+    Returns one row per file: path (with its scheme), records (null if skipped or rejected),
     status (``loaded``, ``rejected`` or ``skipped``) and version.
     """
     options = versioned.CALLSIGN_BLOOM_OPTIONS if writer_options is None else writer_options
-    done = versioned.loaded_source_files(spark, table_root) if exactly_once else set()
-    todo = [p for p in paths if p not in done]
-    report = [(p, None, "skipped", None) for p in paths if p in done]
-    if todo:
-        listing = spark.createDataFrame([(p,) for p in todo], "path string")
-        headers = {r.path: r for r in file_headers(spark, listing, len(todo)).collect()}
-    else:
-        headers = {}
-    spark_schemas: dict[str, T.StructType] = {}
-
-    def schema_of(path: str) -> T.StructType:
-        key = headers[path].schema_json
-        if key not in spark_schemas:
-            spark_schemas[key] = read_avro(spark, path).schema
-        return spark_schemas[key]
-
-    for chunk in _commit_groups(todo, headers, files_per_commit, bytes_per_commit):
+    paths = qualified(spark, paths)
+    if exactly_once:
+        paths = list(dict.fromkeys(paths))
+    new = versioned.new_source_files(spark, table_root, paths) if exactly_once else set(paths)
+    todo = [p for p in paths if p in new]
+    report = [(p, None, "skipped", None) for p in paths if p not in new]
+    schemas = _stored_schemas(spark, todo) if todo else {}
+    for at in range(0, len(todo), files_per_commit):
         entry = versioned.latest_entry(spark, table_root)
-        table = None if entry is None else T.StructType.fromJson(json.loads(entry.schema_json))
-        accepted, expected = [], table
-        for p in chunk:
-            s = schema_of(p)
-            if expected is None:
-                expected = s
-            if versioned.same_columns(expected, s):
+        expected = None if entry is None else T.StructType.fromJson(json.loads(entry.schema_json))
+        accepted = []
+        for p in todo[at : at + files_per_commit]:
+            expected = expected or schemas[p]
+            if versioned.same_columns(expected, schemas[p]):
                 accepted.append(p)
             else:
                 log.warning("rejected %s: columns differ from the table", p)
-                report.append((p, headers[p].records, "rejected", None))
+                report.append((p, None, "rejected", None))
         if not accepted:
             continue
-        expected = sum(headers[p].records for p in accepted)
+        counts = count_rows(spark, accepted)
         version, rows = versioned.append(
             spark,
             table_root,
             read_avro(spark, accepted),
-            parameters={"sourceFiles": str(len(accepted)), "sourceRecords": str(expected)},
+            parameters={"sourceFiles": str(len(accepted))},
             source_files=accepted,
             writer_options=options,
             entry=entry,
+            expected_rows=sum(counts.values()),
         )
-        if rows != expected:
-            raise RuntimeError(f"version {version}: wrote {rows} rows, files hold {expected}")
-        log.info(
-            "version %d: %d files, %d rows (%s)",
-            version,
-            len(accepted),
-            rows,
-            ", ".join(f"{p}={headers[p].records}" for p in accepted),
-        )
-        report += [(p, headers[p].records, "loaded", version) for p in accepted]
+        log.info("version %d: %d files, %d rows (%s)", version, len(accepted), rows, ", ".join(f"{p}={n}" for p, n in counts.items()))
+        report += [(p, counts[p], "loaded", version) for p in accepted]
     return spark.createDataFrame(report, "path string, records bigint, status string, version bigint")
 
 
-def _commit_groups(paths, headers, max_files: int, max_bytes: int | None):
-    group, size = [], 0
-    for p in paths:
-        group.append(p)
-        size += headers[p].bytes
-        if len(group) >= max_files or (max_bytes is not None and size >= max_bytes):
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
+def _stored_schemas(spark: SparkSession, paths: Sequence[str]) -> dict[str, T.StructType]:
+    """The schema stored in each file; files are grouped by schema in Spark, so each one is parsed once."""
+    listing = spark.createDataFrame([(p,) for p in dict.fromkeys(paths)], "path string")
+    groups = file_headers(spark, listing, len(paths)).groupBy("schema_json").agg(F.collect_list("path").alias("paths")).collect()
+    out = {}
+    for group in groups:
+        out |= dict.fromkeys(group.paths, read_avro(spark, group.paths[0]).schema)
+    return out

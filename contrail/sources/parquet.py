@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Mapping
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-# Footer reading runs in Python workers; ship this module's code with the task.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def bloom_filter_options(expected_distinct: Mapping[str, int]) -> dict[str, str]:
     """Writer options for a bloom filter per column, sized by its expected distinct count.
@@ -38,60 +33,3 @@ def write_parquet(
     for k, v in bloom_filter_options(bloom or {}).items():
         writer = writer.option(k, v)
     writer.parquet(path)
-
-
-# --------------------------------------------------------- footer statistics
-
-FOOTER_SCHEMA = "path string, rows bigint, lo double, hi double, known boolean"
-
-
-def _open(path: str):
-    if path.startswith("file:"):
-        local = path[5:]
-        while local.startswith("//"):
-            local = local[1:]
-        return open(local, "rb")
-    from pyarrow import fs
-
-    filesystem, inner = fs.FileSystem.from_uri(path)
-    return filesystem.open_input_file(inner)
-
-
-def file_range(path: str, column: str) -> tuple[int, float | None, float | None, bool]:
-    """(rows, min, max, known) of a numeric ``column`` in one Parquet file, from its footer only."""
-    import pyarrow.parquet as pq
-
-    with _open(path) as f:
-        meta = pq.ParquetFile(f).metadata
-    names = [meta.schema.column(i).path for i in range(meta.num_columns)]
-    if column not in names:
-        return meta.num_rows, None, None, False
-    idx = names.index(column)
-    lo = hi = None
-    for g in range(meta.num_row_groups):
-        group = meta.row_group(g)
-        if group.num_rows == 0:
-            continue
-        stats = group.column(idx).statistics
-        if stats is None or not stats.has_min_max:
-            return meta.num_rows, None, None, False
-        lo = stats.min if lo is None else min(lo, stats.min)
-        hi = stats.max if hi is None else max(hi, stats.max)
-    return meta.num_rows, (None if lo is None else float(lo)), (None if hi is None else float(hi)), True
-
-
-def footer_ranges(spark, files: list[str], column: str):
-    """Per file: rows and the min/max of ``column`` from Parquet footers, read on the executors."""
-    import pandas as pd
-
-    def describe(batches):
-        for pdf in batches:
-            yield pd.DataFrame(
-                [(p, *file_range(p, column)) for p in pdf["path"]],
-                columns=["path", "rows", "lo", "hi", "known"],
-            )
-
-    listing = spark.createDataFrame([(f,) for f in files], "path string")
-    return listing.repartition(max(1, min(len(files), spark.sparkContext.defaultParallelism))).mapInPandas(
-        describe, FOOTER_SCHEMA
-    )

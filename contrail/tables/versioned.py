@@ -5,8 +5,8 @@ A table is a folder::
     <root>/data/<version>-<id>/   Parquet files written by one change
     <root>/_history/              one Parquet row per committed version
 
-A history row names the data folders that make up its version, the table
-schema, the operation and its parameters, and the source files it loaded.
+A history row names the data folders that its change added and removed, the
+table schema, the operation and its parameters, and the source files it loaded.
 Writing the history row is the commit: data folders of an unfinished change
 are never listed by any version, so readers see either the old version or the
 new one, never part of a change. Old data folders are kept, so readers of an
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.session import listing_tasks, path_exists
-from contrail.sources.parquet import bloom_filter_options, footer_ranges
+from contrail.sources.parquet import bloom_filter_options
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -38,7 +38,8 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("timestamp", T.TimestampType(), False),
         T.StructField("operation", T.StringType(), False),
         T.StructField("operation_parameters", T.MapType(T.StringType(), T.StringType()), True),
-        T.StructField("data_paths", T.ArrayType(T.StringType()), False),
+        T.StructField("added", T.ArrayType(T.StringType()), False),
+        T.StructField("removed", T.ArrayType(T.StringType()), False),
         T.StructField("schema_json", T.StringType(), False),
         T.StructField("source_files", T.ArrayType(T.StringType()), True),
     ]
@@ -69,13 +70,25 @@ def history_rows(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.schema(HISTORY_SCHEMA).parquet(_history_path(root))
 
 
-def latest_entry(spark: SparkSession, root: str) -> Row | None:
-    """The newest committed history row (one row of metadata), or None for a new table."""
+def latest_entry(spark: SparkSession, root: str, version: int | None = None) -> Row | None:
+    """The newest committed change (or the one of ``version``) and ``data_paths``, the folders the table then had.
+
+    None for a new table or an unknown version.
+    """
     rows = history_rows(spark, root)
     if rows is None:
         return None
-    top = rows.orderBy(F.col("version").desc()).limit(1).collect()
-    return top[0] if top else None
+    if version is not None:
+        rows = rows.where(F.col("version") <= version)
+    change = F.struct("version", "timestamp", "operation", "operation_parameters", "schema_json")
+    steps = F.array_sort(F.collect_list(F.struct("version", "added")))
+    state = rows.agg(
+        F.max_by(change, "version").alias("last"),
+        F.flatten(F.transform(steps, lambda x: x["added"])).alias("added"),
+        F.flatten(F.collect_list("removed")).alias("removed"),
+    )
+    entry = state.select("last.*", F.array_except("added", "removed").alias("data_paths")).first()
+    return entry if entry.version is not None and version in (None, entry.version) else None
 
 
 def history(spark: SparkSession, root: str) -> DataFrame:
@@ -97,11 +110,7 @@ def _read_paths(spark: SparkSession, paths: Sequence[str], schema: T.StructType)
 
 def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
     """Rows of the latest version, or of ``version``."""
-    if version is None:
-        entry = latest_entry(spark, root)
-    else:
-        found = history_rows(spark, root).where(F.col("version") == version).collect()
-        entry = found[0] if found else None
+    entry = latest_entry(spark, root, version)
     if entry is None:
         raise FileNotFoundError(f"no version {version if version is not None else ''} at {root}")
     return _read_paths(spark, entry.data_paths, T.StructType.fromJson(json.loads(entry.schema_json)))
@@ -112,12 +121,14 @@ def table_schema(spark: SparkSession, root: str) -> T.StructType | None:
     return None if entry is None else T.StructType.fromJson(json.loads(entry.schema_json))
 
 
-def loaded_source_files(spark: SparkSession, root: str) -> set[str]:
-    """Source files recorded by committed versions (the ingest ledger)."""
+def new_source_files(spark: SparkSession, root: str, paths: Sequence[str]) -> set[str]:
+    """Those of ``paths`` that no committed version has loaded."""
     rows = history_rows(spark, root)
-    if rows is None:
-        return set()
-    return {r.f for r in rows.select(F.explode("source_files").alias("f")).distinct().collect()}
+    if rows is None or not paths:
+        return set(paths)
+    asked = spark.createDataFrame([(p,) for p in paths], "path string")
+    loaded = rows.select(F.explode("source_files").alias("path"))
+    return {r.path for r in asked.join(loaded, "path", "left_anti").collect()}
 
 
 def same_columns(a: T.StructType, b: T.StructType) -> bool:
@@ -134,13 +145,17 @@ def _commit(
     data_paths: Sequence[str],
     schema: T.StructType,
     source_files: Sequence[str] = (),
+    before: Row | None = None,
 ) -> int:
+    """Write the history row that turns the table of the entry ``before`` into one of ``data_paths``."""
+    old = set(before.data_paths) if before else set()
     row = (
         version,
         dt.datetime.now(dt.timezone.utc),
         operation,
         {k: str(v) for k, v in parameters.items()},
-        list(data_paths),
+        [p for p in data_paths if p not in old],
+        sorted(old - set(data_paths)),
         schema.json(),
         list(source_files),
     )
@@ -169,6 +184,7 @@ def append(
     source_files: Sequence[str] = (),
     writer_options: Mapping[str, str] | None = None,
     entry: Row | None = None,
+    expected_rows: int | None = None,
 ) -> tuple[int, int]:
     """Append ``df`` as a new version, creating the table on first use.
 
@@ -176,6 +192,7 @@ def append(
     ``SchemaMismatch`` is raised and nothing is written. Returns the new
     version and the number of rows appended (observed during the write).
     A caller that has just read the latest history ``entry`` may pass it on.
+    If the rows written aren't ``expected_rows``, nothing is committed.
     """
     entry = entry if entry is not None else latest_entry(spark, root)
     if entry is not None:
@@ -190,11 +207,13 @@ def append(
     path = _new_data_path(root, version)
     _write_data(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, writer_options)
     rows = obs.get["rows"]
+    if expected_rows is not None and rows != expected_rows:
+        raise RuntimeError(f"wrote {rows} rows instead of {expected_rows}; nothing was committed")
     params = {"mode": "Append", "numOutputRows": str(rows)}
     if writer_options:
         params["writerOptions"] = json.dumps(dict(writer_options))
     params.update(parameters or {})
-    _commit(spark, root, version, "WRITE", params, paths + [path], schema, source_files)
+    _commit(spark, root, version, "WRITE", params, paths + [path], schema, source_files, before=entry)
     return version, rows
 
 
@@ -222,46 +241,12 @@ def adopt_folder(
         paths, version = list(entry.data_paths), entry.version + 1
     params = {"mode": "Append"}
     params.update(parameters or {})
-    return _commit(spark, root, version, "WRITE", params, paths + [path], schema)
-
-
-def _folder_bytes(spark: SparkSession, paths: Sequence[str]) -> int:
-    """Bytes below ``paths`` from one file-system summary per folder; no data file is opened.
-
-    On file systems that keep checksum side files (the local one does) these
-    are included, which slightly overstates the data size.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for path in paths:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        total += p.getFileSystem(conf).getContentSummary(p).getLength()
-    return total
+    return _commit(spark, root, version, "WRITE", params, paths + [path], schema, before=entry)
 
 
 def data_bytes(spark: SparkSession, root: str) -> tuple[int, int]:
-    """Approximate total bytes, and exact number, of the latest version's data files."""
-    entry = latest_entry(spark, root)
-    schema = T.StructType.fromJson(json.loads(entry.schema_json))
-    files = len(_read_paths(spark, entry.data_paths, schema).inputFiles())
-    return _folder_bytes(spark, entry.data_paths), files
-
-
-def _bare(path: str) -> str:
-    """A path without its scheme and leading slashes, for prefix comparison."""
-    head = path.split("/", 1)[0]
-    return (path.split(":", 1)[1] if ":" in head else path).lstrip("/")
-
-
-def _folder_of(files: Sequence[str], folders: Sequence[str]) -> dict[str, str | None]:
-    """The data folder each file lies in (longest matching prefix), or None."""
-    prefixes = sorted(((_bare(f).rstrip("/") + "/", f) for f in folders), key=lambda x: -len(x[0]))
-    out = {}
-    for path in files:
-        b = _bare(path)
-        out[path] = next((folder for prefix, folder in prefixes if b.startswith(prefix)), None)
-    return out
+    """Total bytes and number of the latest version's data files."""
+    return _file_sizes(spark, latest_entry(spark, root).data_paths)
 
 
 def _file_sizes(spark: SparkSession, folders: Sequence[str]) -> tuple[int, int]:
@@ -305,7 +290,7 @@ def compact(spark: SparkSession, root: str, target_file_bytes: int = DEFAULT_TAR
         "numFilesBefore": str(before),
         "numFilesAfter": str(min(before, files)),
     }
-    return _commit(spark, root, version, "OPTIMIZE", params, paths, schema)
+    return _commit(spark, root, version, "OPTIMIZE", params, paths, schema, before=entry)
 
 
 def update(
@@ -342,7 +327,7 @@ def update(
         "set": json.dumps({k: str(v) for k, v in assignments.items()}),
         "numUpdatedRows": str(obs.get["updated"]),
     }
-    return _commit(spark, root, version, "UPDATE", params, [path], schema)
+    return _commit(spark, root, version, "UPDATE", params, [path], schema, before=entry)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[str]) -> DataFrame:
@@ -377,7 +362,7 @@ def merge_by_key(
 
     Every merge records that the table is unique on ``keys``. When it already
     is and ``range_column`` (one of the keys, such as the time) is given,
-    data folders whose range of that column (from Parquet footers) misses the
+    data folders whose bucket of that column misses the
     batch's range are kept as they are, and of the other folders only rows
     inside the batch's range take part in the join; the rest of those folders
     is written through unchanged, without a join.
@@ -393,6 +378,7 @@ def merge_by_key(
     if not same_columns(schema, batch.schema):
         raise SchemaMismatch(f"batch {batch.schema.simpleString()} != table {schema.simpleString()}")
     key_text = ",".join(keys)
+    layout = f"{range_column}/{range_bucket}"
     unique = (entry.operation_parameters or {}).get("uniqueKeys") == key_text
     current = _read_paths(spark, entry.data_paths, schema)
     incoming = latest_per_key(batch.select(*schema.names), keys, prefer)
@@ -404,7 +390,10 @@ def merge_by_key(
         lo, hi = batch.agg(F.min(range_column), F.max(range_column)).first()
         if lo is None:
             return entry.version, 0, 0
-        touched, keep = _folders_touching(spark, list(entry.data_paths), current, range_column, lo, hi)
+        same_layout = entry.operation_parameters.get("rangeBucket") == layout
+        keep = [f for f in entry.data_paths if same_layout and _outside(f, lo // range_bucket, hi // range_bucket)]
+        kept = set(keep)
+        touched = [f for f in entry.data_paths if f not in kept]
         within = _read_paths(spark, touched, schema) if touched else current.limit(0)
         in_range = F.col(range_column).between(lo, hi)
         target = within.where(in_range)
@@ -453,7 +442,9 @@ def merge_by_key(
         "numTargetRowsUpdated": str(got["updated"]),
     }
     params["numFoldersKept"] = str(len(keep))
-    _commit(spark, root, version, "MERGE", params, keep + new_paths, schema)
+    if range_column is not None:
+        params["rangeBucket"] = layout
+    _commit(spark, root, version, "MERGE", params, keep + new_paths, schema, before=entry)
     return version, got["inserted"], got["updated"]
 
 
@@ -470,26 +461,10 @@ def _subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(out) or [path]
 
 
-def _folders_touching(spark, folders, current, column, lo, hi) -> tuple[list[str], list[str]]:
-    """Split data folders into those whose ``column`` range may meet [lo, hi] and the rest.
-
-    Ranges come from Parquet footers. A folder with any file lacking
-    statistics counts as touched, and if any file cannot be placed in a
-    folder every folder counts as touched.
-    """
-    files = list(current.inputFiles())
-    if not files:
-        return [], list(folders)
-    owners = _folder_of(files, folders)
-    if any(owner is None for owner in owners.values()):
-        return list(folders), []
-    touched = set()
-    for r in footer_ranges(spark, files, column).collect():
-        if r.rows == 0:
-            continue
-        if not r.known or (r.lo <= float(hi) and r.hi >= float(lo)):
-            touched.add(owners[r.path])
-    return [f for f in folders if f in touched], [f for f in folders if f not in touched]
+def _outside(folder: str, first: float, last: float) -> bool:
+    """Whether a folder's name says that its rows lie outside the buckets from ``first`` to ``last``."""
+    bucket = folder.rpartition("range_bucket=")[2]
+    return bucket.lstrip("-").isdigit() and not first <= int(bucket) <= last
 
 
 CODECS = {"none": "none", "uncompressed": "none", "snappy": "snappy", "gzip": "gzip", "zstd": "zstd"}
@@ -513,7 +488,7 @@ def replace(spark: SparkSession, root: str, df: DataFrame, codec: str = "snappy"
         df.observe(obs, F.count(F.lit(1)).alias("rows")), path, {"compression": CODECS[codec.lower()]}
     )
     params = {"mode": "Overwrite", "compression": CODECS[codec.lower()], "numOutputRows": str(obs.get["rows"])}
-    return _commit(spark, root, version, "WRITE", params, [path], df.schema)
+    return _commit(spark, root, version, "WRITE", params, [path], df.schema, before=entry)
 
 
 def superseded_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -526,19 +501,4 @@ def superseded_folders(spark: SparkSession, root: str) -> DataFrame:
     rows = history_rows(spark, root)
     if rows is None:
         raise FileNotFoundError(f"no table at {root}")
-    named = rows.select("version", F.explode("data_paths").alias("path"))
-    latest = rows.agg(F.max("version")).first()[0]
-    current = named.where(F.col("version") == latest).select("path")
-    return (
-        named.groupBy("path")
-        .agg(F.max("version").alias("last_version"))
-        .join(current, "path", "left_anti")
-        .orderBy("path")
-    )
-
-
-def data_files(spark: SparkSession, root: str) -> list[str]:
-    """Paths of the data files of the latest version."""
-    entry = latest_entry(spark, root)
-    schema = T.StructType.fromJson(json.loads(entry.schema_json))
-    return list(_read_paths(spark, entry.data_paths, schema).inputFiles())
+    return rows.select(F.explode("removed").alias("path"), (F.col("version") - 1).alias("last_version")).orderBy("path")

@@ -1,8 +1,8 @@
 import glob
 import json
 import os
-from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from contrail.sources import avro
@@ -15,16 +15,32 @@ def _one_file(spark, tmp_dir, df, name, codec):
     return glob.glob(os.path.join(folder, "*.avro"))[0]
 
 
-def test_header_and_block_counts(spark, tmp_dir):
+def test_header_and_row_counts(spark, tmp_dir):
     # made-up rows, enough for several Avro blocks
     df = spark.range(0, 50000).select(F.col("id"), F.concat(F.lit("x"), F.col("id").cast("string")).alias("s"))
     for codec in ("snappy", "deflate", "uncompressed"):
         path = _one_file(spark, tmp_dir, df, codec, codec)
-        schema_json, found_codec, records, size = avro.describe_file(path)
-        assert records == 50000
-        assert size == os.path.getsize(path)
+        schema_json, found_codec = avro.describe_file(f"file:{path}")
         assert found_codec == {"uncompressed": "null"}.get(codec, codec)
         assert [f["name"] for f in json.loads(schema_json)["fields"]] == ["id", "s"]
+        assert avro.count_rows(spark, [f"file:{path}"]) == {f"file:{path}": 50000}
+
+
+def test_one_file_under_two_spellings_loads_once(spark, tmp_dir):
+    path = _one_file(spark, tmp_dir, spark.range(7), "a b", "snappy")
+    root = os.path.join(tmp_dir, "table")
+    avro.ingest_files(spark, root, [path], exactly_once=True, writer_options={})
+    again = avro.ingest_files(spark, root, [f"file:{path}", f"file://{path}"], exactly_once=True, writer_options={}).collect()
+    assert [r.status for r in again] == ["skipped"]
+    assert versioned.read_version(spark, root).count() == 7
+
+
+def test_wrong_row_count_commits_nothing(spark, tmp_dir):
+    root = os.path.join(tmp_dir, "table")
+    versioned.append(spark, root, spark.range(3))
+    with pytest.raises(RuntimeError):
+        versioned.append(spark, root, spark.range(4), expected_rows=5)
+    assert versioned.read_version(spark, root).count() == 3
 
 
 def test_census_groups_files(spark, tmp_dir):
@@ -36,13 +52,6 @@ def test_census_groups_files(spark, tmp_dir):
     assert rows == {("snappy", 2), ("deflate", 1)}
 
 
-def test_commit_groups_by_count_and_bytes():
-    headers = {p: SimpleNamespace(bytes=b) for p, b in [("a", 5), ("b", 5), ("c", 20), ("d", 1), ("e", 1)]}
-    paths = list(headers)
-    assert list(avro._commit_groups(paths, headers, 2, None)) == [["a", "b"], ["c", "d"], ["e"]]
-    assert list(avro._commit_groups(paths, headers, 10, 10)) == [["a", "b"], ["c"], ["d", "e"]]
-
-
 def test_ingest_creates_then_appends(spark, tmp_dir):
     rows = spark.range(100).withColumn("callsign", F.lit("AB1     "))
     f1 = _one_file(spark, tmp_dir, rows, "i1", "snappy")
