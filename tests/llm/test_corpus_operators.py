@@ -1,5 +1,6 @@
 """Operators across documents: brute force on small rows, skew and odd rows."""
 
+import itertools
 import random
 
 import numpy as np
@@ -93,3 +94,19 @@ def test_leaks_with_replaced_words(spark, changed):
     assert [r[:] for r in decontamination.find_leaks(documents, benchmark).drop("text_key").collect()] == [(0, 1, 13 - len(changed), 30)]
     assert sorted(r.doc_id for r in decontamination.drop_leaking(documents, benchmark).collect()) == [1, 2, 3, 4]
     assert decontamination.find_leaks(documents, benchmark.limit(0)).count() == 0
+
+
+def test_leaks_of_short_items_and_last_passages(spark):
+    # made-up texts: every choice of up to two replaced words, in items of 10 to 12 words and in the last 13 of longer ones
+    rng = random.Random(8)
+    items = {n: sentence(rng, n) for n in (1, 4, 9, 10, 11, 12, 20)}
+    texts, wanted = [], set()
+    for n, item in items.items():
+        passage = item[-13:]
+        for changed in [(), *itertools.combinations(range(len(passage)), 1), *itertools.combinations(range(len(passage)), 2)]:
+            if n >= 10 or not changed:
+                wanted.add((len(texts), n))
+            texts.append(" ".join(["before", *("new" if i in changed else w for i, w in enumerate(passage)), "after"]))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(documents, benchmark).collect()} == wanted
