@@ -5,7 +5,8 @@ binary codes that preserve angles. Codes are cut into chunks, one table per chun
 a chunk are candidates, and their cosine, computed from the original vectors, decides.
 
 Chunks get longer as the table grows, so the number of candidates per vector stays level, and there are
-as many tables as the wanted recall takes at the similarity limit.
+as many tables as the wanted recall takes at the similarity limit. Subtracting the mean balances the codes but widens
+the angle between vectors that share a direction, so that angle is measured on a sample.
 """
 
 from __future__ import annotations
@@ -38,11 +39,32 @@ def learn_rotation(vectors: np.ndarray, seed: int) -> np.ndarray:
     return rotation
 
 
-def chunks_needed(rows: int, min_cosine: float, recall: float = RECALL) -> tuple[int, int]:
-    """Bits per chunk and number of chunks. A bit of two vectors differs in a share angle / pi of all rotations."""
+def _chunk_agreement(a: np.ndarray, b: np.ndarray, bits: int) -> np.ndarray:
+    """Chance that a chunk of the codes of each two vectors is equal. A bit differs in a share angle / pi of all rotations."""
+    lengths = np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1)
+    return (1 - np.arccos(np.clip((a * b).sum(1) / np.maximum(lengths, 1e-300), -1, 1)) / math.pi) ** bits
+
+
+def plan_tables(unit: np.ndarray, rows: int, min_cosine: float, recall: float = RECALL) -> tuple[int, int, np.ndarray]:
+    """Bits per chunk, number of chunks, and what to subtract from unit vectors before they are coded.
+
+    Every sampled vector gets a made-up partner at the similarity limit, and there are as many chunks as it takes for a share ``recall`` of
+    these pairs to have one in common. The mean is subtracted unless the pairs then need so many chunks that more is compared in all.
+    """
     bits = min(30, max(8, math.ceil(math.log2(max(rows, 2)))))
-    agree = (1 - math.acos(min_cosine) / math.pi) ** bits
-    return bits, math.ceil(math.log(1 - recall) / math.log(1 - agree))
+    side = np.random.default_rng(0).standard_normal(unit.shape)
+    side -= (side * unit).sum(1, keepdims=True) * unit
+    side /= np.maximum(np.linalg.norm(side, axis=1, keepdims=True), 1e-300)
+    partner = min_cosine * unit + math.sqrt(max(0.0, 1 - min_cosine**2)) * side
+    plans = []
+    for centre in (unit.mean(0), np.zeros(unit.shape[1])) if len(unit) > unit.shape[1] else (np.zeros(unit.shape[1]),):
+        apart, tables = 1 - _chunk_agreement(unit - centre, partner - centre, bits), 1
+        while (apart**tables).mean() > 1 - recall:
+            tables += 1 + tables // 20
+        compared = rows * _chunk_agreement(unit - centre, np.roll(unit, 1, 0) - centre, bits).mean()
+        plans.append((tables * (1 + compared), tables, centre))
+    _, tables, centre = min(plans, key=lambda plan: plan[0])
+    return bits, tables, centre
 
 
 def _norm(vector: str) -> Column:
@@ -95,8 +117,7 @@ def _chunk_codes(classes: DataFrame, min_cosine: float) -> DataFrame | None:
     width = max(map(len, sample), key=[len(x) for x in sample].count) if len(sample) < 100 else len(sample[0])
     fitted = np.array([x for x in sample if len(x) == width], float)
     fitted /= np.linalg.norm(fitted, axis=1, keepdims=True)
-    centre = fitted.mean(0) if len(fitted) > width else np.zeros(width)
-    bits, tables = chunks_needed(rows, min_cosine)
+    bits, tables, centre = plan_tables(fitted, rows, min_cosine)
     turned = np.hstack([learn_rotation(fitted - centre, seed) for seed in range(math.ceil(bits * tables / width))])[:, : bits * tables]
     powers = 1 << np.arange(bits)
 

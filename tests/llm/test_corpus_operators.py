@@ -62,6 +62,18 @@ def test_vector_links_brute_force(spark):
     assert vector_dedup.link_vectors(vectors.limit(0)).count() == 0
 
 
+def test_vector_links_with_a_common_direction(spark):
+    rng = np.random.default_rng(2)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    base = unit(unit(rng.normal(size=(6000, 64))) * 0.53 + np.eye(64)[0] * 0.85)
+    side = rng.normal(size=base.shape)
+    side = unit(side - (side * base).sum(1, keepdims=True) * base)
+    rows = np.concatenate([base, 0.982 * base + np.sqrt(1 - 0.982**2) * side])
+    vectors = spark.createDataFrame([(i, v.tolist(), i % 6000) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    linked = vector_dedup.link_vectors(vectors).where("n_links = 1").count()
+    assert linked >= 0.997 * len(rows)
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, None if i % 9 == 0 else f"s{i % 4}", 1 + i * i % 700) for i in range(3000)] + [(5000, "empty", 0), (5001, "s1", 40), (5001, "s1", 40)]
     documents = spark.createDataFrame(rows, "doc_id long, source string, size long").withColumn("target", F.lit("mine"))
