@@ -12,6 +12,7 @@ the angle between vectors that share a direction, so that angle is measured on a
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -114,7 +115,7 @@ def _chunk_codes(classes: DataFrame, min_cosine: float) -> DataFrame | None:
     if not rows:
         return None
     sample = classes.orderBy(F.xxhash64("id")).limit(SAMPLE).select("embedding").toArrow().column("embedding").to_pylist()
-    width = max(map(len, sample), key=[len(x) for x in sample].count) if len(sample) < 100 else len(sample[0])
+    width = Counter(map(len, sample)).most_common(1)[0][0]
     fitted = np.array([x for x in sample if len(x) == width], float)
     fitted /= np.linalg.norm(fitted, axis=1, keepdims=True)
     bits, tables, centre = plan_tables(fitted, rows, min_cosine)

@@ -74,6 +74,21 @@ def test_vector_links_with_a_common_direction(spark):
     assert linked >= 0.997 * len(rows)
 
 
+def test_vector_links_with_an_odd_length_first(spark):
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(300, 32))
+    near = np.concatenate([base, base + rng.normal(size=base.shape) * 0.1])
+    first = spark.range(1000, 100_000).orderBy(F.xxhash64("id")).first().id
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(near)]
+    vectors = spark.createDataFrame([*rows, (first, [1.0], 0)], "vec_id long, embedding array<double>, label int")
+    widths = []
+    learn = vector_dedup.learn_rotation
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(vector_dedup, "learn_rotation", lambda v, seed: widths.append(v.shape[1]) or learn(v, seed))
+        assert vector_dedup.link_vectors(vectors).where("n_links > 0").count() >= 598
+    assert set(widths) == {32}
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, None if i % 9 == 0 else f"s{i % 4}", 1 + i * i % 700) for i in range(3000)] + [(5000, "empty", 0), (5001, "s1", 40), (5001, "s1", 40)]
     documents = spark.createDataFrame(rows, "doc_id long, source string, size long").withColumn("target", F.lit("mine"))
