@@ -138,6 +138,13 @@ class LinearScorer:
 VOTES = T.StructType().add("votes", T.ArrayType(T.ByteType()))
 
 
+def _sample_texts(documents: DataFrame) -> pa.Array:
+    """At most SAMPLE different texts, those with the lowest hashes; only hashes are compared among all documents."""
+    texts = documents.where(F.char_length("text").between(1, SAMPLE_CHARS)).select(F.xxhash64("text").alias("h"), "text")
+    last = texts.select("h").distinct().orderBy("h").limit(SAMPLE).agg(F.max("h")).first()[0]
+    return texts.where(F.col("h") <= F.lit(last)).distinct().orderBy("h", "text").limit(SAMPLE).toArrow()["text"].combine_chunks()
+
+
 def score_quality(documents: DataFrame) -> DataFrame:
     """``documents`` with ``votes`` (one per labeller), ``posterior`` (of the votes alone), ``score`` (of the trained scorer, 0 to 1)
     and ``good`` (score of a half or more).
@@ -152,8 +159,7 @@ def score_quality(documents: DataFrame) -> DataFrame:
     if counts.empty:
         return add_columns(documents, result, lambda batch: [pa.nulls(0, t) for t in (pa.list_(pa.int8()), pa.float64(), pa.float64(), pa.bool_())])
     labels = LabelModel(np.array(counts["votes"].tolist(), np.int8), counts["count"].to_numpy(float))
-    sample = documents.where(F.char_length("text").between(1, SAMPLE_CHARS)).select(F.xxhash64("text").alias("h"), "text").orderBy("h").limit(SAMPLE)
-    text = sample.toArrow()["text"].combine_chunks()
+    text = _sample_texts(documents)
     scorer = LinearScorer(text, labels.posterior(votes(text))) if len(text) else None
     shipped = documents.sparkSession.sparkContext.broadcast((labels, scorer))
 
