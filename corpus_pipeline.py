@@ -34,9 +34,9 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds how many words of each document the mix takes."""
+    """Keeps the documents of which the mix takes words; ``taken`` tells how many, more than a document has if it repeats."""
     sized = docs.withColumn("size", text_words())
-    return mix_sources(sized.withColumn("weight", quality_weight())).drop("weight")
+    return mix_sources(sized.withColumn("weight", quality_weight())).where("taken > 0").drop("weight")
 
 
 STAGES = [

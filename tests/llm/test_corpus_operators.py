@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from contrail.llm import decontamination, mixing, shingle_join, vector_dedup
 
 
@@ -110,6 +111,14 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_sources(documents.limit(0)).count() == 0
 
 
+def test_corpus_keeps_only_what_the_mix_takes(spark):
+    rows = [(i, f"s{i % 4}", " ".join(["word"] * (1 + i % 50))) for i in range(2000)]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = corpus_pipeline.mix(spark, documents, "").toPandas()
+    assert 0 < len(mixed) < 2000 and mixed.taken.min() > 0
+    assert abs(mixed.taken.sum() - 1.5 * sum(1 + i % 50 for i in range(2000))) <= 8
+
+
 @pytest.mark.parametrize("changed", [(), (2, 9), (5, 6), (0, 12)])
 def test_leaks_with_replaced_words(spark, changed):
     rng = random.Random(7)
