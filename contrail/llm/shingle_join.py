@@ -29,8 +29,8 @@ from contrail.session import checkpoint_lineage, read_table
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = Fraction(4, 5)
 TOKENS = 64
-#: At the limit a pair stays together for three levels with chance 0.37, so ten repetitions find 99% of such pairs.
-REPETITIONS = 10
+#: At the limit a pair stays together for three levels with chance 0.37, so twenty repetitions find 99.98% of such pairs.
+REPETITIONS = 20
 LEVELS = 3
 #: Share of equal tokens from which a pair's full sets are compared.
 SKETCH_SIMILARITY = 0.6

@@ -36,6 +36,14 @@ def test_similar_documents_brute_force(spark):
     assert all(got[i].class_id == i and got[i].n_links == 0 for i in range(747, 751))
 
 
+def test_pairs_at_the_limit_share_a_last_bucket():
+    rng = np.random.default_rng(6)
+    one = rng.integers(1, 1 << 63, (4000, shingle_join.TOKENS), dtype=np.uint64)
+    other = np.where(rng.random(one.shape) < 0.8, one, rng.integers(1, 1 << 63, one.shape, dtype=np.uint64))
+    last = [{(r, p) for r, p in zip(rows.tolist(), paths[:, -1].tolist(), strict=True) if p} for rows, paths in map(shingle_join.chosen_paths, (one, other))]
+    assert len({r for r, _ in last[0] & last[1]}) >= 0.997 * len(one)
+
+
 def test_one_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     rows = spark.createDataFrame([(5, text, 1), (3, text + " more", 2), (3, text + " more", 2), (9, None, 3), (8, "alone", 4)], "doc_id long, text string, class_id int")
