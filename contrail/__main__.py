@@ -20,6 +20,7 @@ from pyspark.sql import SparkSession
 
 from contrail.plans import (
     accounts,
+    airspace,
     altitude,
     basics,
     estimates,
@@ -31,10 +32,13 @@ from contrail.plans import (
     sales,
     tables,
     taxi,
+    tracks,
     validation,
 )
 
-MODULES = [accounts, altitude, basics, estimates, fleet, flights, movements, people, quotes, sales, tables, taxi, validation]
+MODULES = [
+    accounts, airspace, altitude, basics, estimates, fleet, flights, movements, people, quotes, sales, tables, taxi, tracks, validation,
+]
 
 
 def jobs() -> dict:

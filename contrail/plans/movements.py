@@ -2,12 +2,9 @@
 landings, and vertical-rate glitches. They use the bucketed sequence
 operators, so the busiest airframe is spread over one task per day.
 
-Each job first reduces the states to one row per airframe and second. The
-sequence operators read that table in more than one branch. Flight legs and
-leg distances always checkpoint it (and the table of leg starts) to the
-shared checkpoint folder, since recomputing it repeats a multi-stage plan in
-each branch; the single-pass jobs checkpoint it only when it is estimated
-large and otherwise recompute one aggregation.
+Each job first reduces the states to one row per airframe and second and
+checkpoints that table to the shared folder, because the sequence operators
+read it in more than one branch.
 """
 
 from __future__ import annotations
@@ -16,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.columns import is_present, strip_text
+from contrail.functions.sphere import cell, cells_within, great_circle_km
 from contrail.operators.sequences import segment_starts, with_neighbours
 from contrail.plans.flights import RAPID_RATE, states_table
 from contrail.session import checkpoint_lineage, read_table
 
 LEG_GAP_SECONDS = 600  # unseen for longer than this starts a new leg
 AIRPORT_KM = 8.0  # a movement belongs to the nearest airport within this distance
-AIRPORT_CELL_DEGREES = 0.2  # airports are looked up by cells this wide; meridians converge, so polar ones see less
 NEIGHBOUR_SECONDS = 60  # neighbours further apart than this do not confirm a rate
 
 
@@ -51,17 +48,6 @@ def flight_legs(states: DataFrame, gap: int = LEG_GAP_SECONDS) -> DataFrame:
     )
 
 
-EARTH_RADIUS_KM = 6371.0088  # mean Earth radius
-
-
-def great_circle_km(lat1: F.Column, lon1: F.Column, lat2: F.Column, lon2: F.Column) -> F.Column:
-    """Haversine distance in kilometres between two WGS84 positions given in degrees."""
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dlat, dlon = p2 - p1, F.radians(lon2) - F.radians(lon1)
-    h = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
-
-
 def leg_distances(states: DataFrame, gap: int = LEG_GAP_SECONDS) -> DataFrame:
     """Distance flown per flight leg: the sum of great-circle steps between
     consecutive positioned states of the leg, with the leg's highest barometric altitude.
@@ -143,10 +129,9 @@ def airport_movements(states: DataFrame, airports: DataFrame) -> DataFrame:
     A movement belongs to the nearest airport within AIRPORT_KM, equal ones by ``airport_id``; movements
     that are near none, or whose place is unknown, are counted in a row without airport.
     """
-    cell = lambda c, step=0: F.floor(F.col(c) / AIRPORT_CELL_DEGREES).cast("int") + step
-    around = F.array(*[F.struct(cell("lat", i).alias("y"), cell("lon", j).alias("x")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
-    known = airports.where("lat IS NOT NULL AND lon IS NOT NULL").select("airport_id", "code", F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"), F.explode(around).alias("cell"))
-    moves = ground_transitions(states).withColumn("cell", F.struct(cell("lat").alias("y"), cell("lon").alias("x")))
+    width = 2 * AIRPORT_KM
+    known = airports.where("lat IS NOT NULL AND lon IS NOT NULL").select("airport_id", "code", F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"), F.explode(cells_within("lat", "lon", AIRPORT_KM, width)).alias("cell"))
+    moves = ground_transitions(states).withColumn("cell", cell("lat", "lon", width))
     far = great_circle_km(*map(F.col, ("lat", "lon", "a_lat", "a_lon")))
     near = moves.join(known, "cell", "left").withColumn("far", far)
     nearest = near.groupBy("icao24", "time", "movement").agg(F.min(F.when(F.col("far") <= AIRPORT_KM, F.struct("far", "airport_id", "code"))).alias("airport"))

@@ -6,10 +6,10 @@ Groups here are bounded (a ticker has at most ~23 trading days a month and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.columns import two_decimals
+from contrail.functions.columns import is_present, two_decimals
 from contrail.reporting import Reported
 from contrail.session import read_table
 
@@ -95,6 +95,51 @@ def monthly_quote_summary(quotes: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- (spark, dir) jobs
 
 
+def ticker_risk(quotes: DataFrame, stretch_days: int = 366) -> DataFrame:
+    """Per ticker: days with a price, total return, volatility (sample deviation of returns) and the worst loss from a previous high.
+
+    Prices are adjusted closes; rows without a positive one are left out, and the largest counts if a day has several.
+    A return compares a price with the one before it, however long ago that was.
+
+    Histories are cut into stretches of ``stretch_days``. Each stretch is reduced to one row with its first, last, highest and lowest
+    price, its own worst loss and the moments of its returns. These rows are all that is needed to join the stretches, so the result
+    doesn't depend on where histories are cut.
+    """
+    price = F.col("adj_close")
+    daily = quotes.where(is_present("adj_close") & (price > 0)).groupBy("ticker", "trade_date").agg(F.max(price).alias("price"))
+    daily = daily.withColumn("stretch", F.floor(F.unix_date("trade_date") / stretch_days))
+    day = Window.partitionBy("ticker", "stretch").orderBy("trade_date")
+    daily = daily.withColumns({"gain": F.col("price") / F.lag("price").over(day) - 1, "loss": 1 - F.col("price") / F.max("price").over(day)})
+    stretches = daily.groupBy("ticker", "stretch").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.min_by("price", "trade_date").alias("first"),
+        F.max_by("price", "trade_date").alias("last"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max("loss").alias("loss"),
+        F.count("gain").alias("gains"),
+        F.coalesce(F.avg("gain"), F.lit(0.0)).alias("mean"),
+        F.coalesce(F.var_pop("gain"), F.lit(0.0)).alias("variance"),
+    )
+    order = Window.partitionBy("ticker").orderBy("stretch")
+    earlier = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    stretches = stretches.withColumns({"step": F.col("first") / F.lag("last").over(order) - 1, "loss": F.greatest("loss", 1 - F.col("low") / earlier)})
+    # the return from one stretch into the next counts beside those inside
+    rows = stretches.withColumn("all_gains", F.sum(F.col("gains") + F.col("step").isNotNull().cast("int")).over(Window.partitionBy("ticker")))
+    centre = F.sum(F.col("gains") * F.col("mean") + F.coalesce("step", F.lit(0.0))).over(Window.partitionBy("ticker")) / F.nullif("all_gains", F.lit(0))
+    rows = rows.withColumn("centre", centre)
+    squares = F.col("gains") * (F.col("variance") + F.pow(F.col("mean") - F.col("centre"), 2)) + F.coalesce(F.pow(F.col("step") - F.col("centre"), 2), F.lit(0.0))
+    total = rows.groupBy("ticker").agg(
+        F.sum("days").alias("days"),
+        (F.max_by("last", "stretch") / F.min_by("first", "stretch") - 1).alias("total_return"),
+        F.sum(squares).alias("squares"),
+        F.first("all_gains").alias("all_gains"),
+        F.max("loss").alias("max_drawdown"),
+    )
+    volatility = F.when(F.col("all_gains") > 1, F.sqrt(F.col("squares") / (F.col("all_gains") - 1)))
+    return total.select("ticker", "days", "total_return", volatility.alias("volatility"), "max_drawdown")
+
+
 def price_filters_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Prints the table's dimensions and the first days that closed below 500, and returns the falls."""
     quotes = quotes_table(spark, base_dir)
@@ -124,6 +169,10 @@ def monthly_quote_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly_quote_summary(quotes_table(spark, base_dir))
 
 
+def ticker_risk_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ticker_risk(quotes_table(spark, base_dir))
+
+
 # ------------------------------------------------ reference SQL (DuckDB dialect)
 
 PRICE_FILTERS_SQL = "SELECT * FROM daily_quotes WHERE close_price < 200 AND open_price > 200"
@@ -147,3 +196,11 @@ SELECT ticker, CAST(year(trade_date) AS INTEGER) AS year, CAST(month(trade_date)
        max(high_price) AS max_high, min(low_price) AS min_low, sum(volume)::BIGINT AS total_volume
 FROM (SELECT DISTINCT * FROM daily_quotes) GROUP BY 1, 2, 3
 """
+TICKER_RISK_SQL = """
+WITH daily AS (SELECT ticker, trade_date, max(adj_close) AS price FROM daily_quotes WHERE adj_close > 0 AND NOT isnan(adj_close) GROUP BY ALL),
+     steps AS (SELECT *, price / lag(price) OVER w - 1 AS gain, 1 - price / max(price) OVER w AS loss
+               FROM daily WINDOW w AS (PARTITION BY ticker ORDER BY trade_date))
+SELECT ticker, count(*) AS days, arg_max(price, trade_date) / arg_min(price, trade_date) - 1 AS total_return,
+       stddev_samp(gain) AS volatility, max(loss) AS max_drawdown
+FROM steps GROUP BY ticker
+"""

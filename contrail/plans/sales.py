@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.functions.columns import two_decimals
+from contrail.functions.columns import is_present, strip_text, two_decimals
 from contrail.operators.grouping import (
     global_aggregates,
     group_aggregate_by_name,
     group_measures,
 )
+from contrail.operators.ranking import with_rank
 from contrail.reporting import Reported
 from contrail.session import read_table
 
@@ -44,6 +45,21 @@ def sales_overview(sales: DataFrame) -> DataFrame:
     )
 
 
+def person_ranking(sales: DataFrame) -> DataFrame:
+    """Each person's total, rank and share within the company.
+
+    White space around a name and the case of its letters don't matter. Rows without a name or amount are left out.
+    Totals are rounded to cents before they are ranked, so equal ones share a rank; ``share`` is null if the company's total is 0.
+    """
+    named = sales.select("company", F.lower(strip_text("person")).alias("person"), "sales").where(F.col("person").isNotNull() & is_present("sales"))
+    totals = named.groupBy("company", "person").agg(F.round(F.sum("sales"), 2).alias("total_sales"))
+    ranked = with_rank(totals.withColumn("cents", F.round(F.col("total_sales") * 100).cast("bigint")), "company", "cents")
+    # summed in cents, so amounts that cancel out give exactly 0
+    companies = totals.groupBy("company").agg(F.sum(F.round(F.col("total_sales") * 100).cast("decimal(38,0)")).alias("company_cents"))
+    share = F.when(F.col("company_cents") != 0, F.col("total_sales") / (F.col("company_cents").cast("double") / 100))
+    return ranked.join(companies, "company").select("company", "person", "total_sales", "rank", share.alias("share"))
+
+
 def company_summary_reported(sales: DataFrame) -> Reported:
     """Per-company rows, with the table-wide figures observed in the same pass.
 
@@ -102,6 +118,10 @@ def group_min_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return group_min_count(sales_table(spark, base_dir))
 
 
+def person_ranking_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return person_ranking(sales_table(spark, base_dir))
+
+
 def company_sales_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return company_summary_reported(sales_table(spark, base_dir)).rows
 
@@ -135,3 +155,11 @@ GLOBAL_MEAN_SQL = "SELECT avg(sales) AS average_sales FROM rep_results"
 SAMPLE_STDDEV_SQL = """
 SELECT stddev_samp(sales) AS std, format('{:,.2f}', stddev_samp(sales)) AS std_text FROM rep_results
 """
+PERSON_RANKING_SQL = """
+WITH named AS (SELECT company, lower(regexp_replace(person, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g')) AS person, sales FROM rep_results),
+     totals AS (SELECT company, person, round(sum(sales), 2) AS total_sales FROM named
+                WHERE person != '' AND NOT isnan(sales) GROUP BY ALL)
+SELECT company, person, total_sales, rank() OVER (PARTITION BY company ORDER BY total_sales DESC) AS rank,
+       total_sales / nullif(round(sum(total_sales) OVER (PARTITION BY company), 2), 0) AS share
+FROM totals
+"""
