@@ -58,15 +58,18 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def find_words(text: pa.Array) -> Words:
-    """Words between ASCII white space, A-Z lower-cased. Null texts have none."""
+def find_words(text: pa.Array, apart: np.ndarray = _SPACE) -> Words:
+    """Words between ASCII white space, A-Z lower-cased. Null texts have none.
+
+    ``apart`` tells for each of the 256 bytes whether it stands between words instead.
+    """
     text = pc.ascii_lower(pc.fill_null(text, ""))
     bounds = np.frombuffer(text.buffers()[1], np.int32)[text.offset : text.offset + len(text) + 1].astype(np.int64)
     if bounds[0] == bounds[-1]:
         return Words(np.zeros(0, np.uint8), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64))
     data = np.frombuffer(text.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]
     bounds -= bounds[0]
-    space = _SPACE[data]
+    space = apart[data]
     first = np.concatenate([[True], space[:-1]])
     first[bounds[:-1][bounds[:-1] < len(data)]] = True
     starts = np.flatnonzero(first & ~space)
