@@ -4,7 +4,8 @@ A document is the set of its five-word shingles, reduced to a fixed number of mi
 repetition splits all documents on randomly chosen tokens: a document goes to the bucket of each of its
 tokens that the repetition chooses, on average one over the similarity limit, so a pair at the limit
 is expected to stay together once per level. Small buckets are compared by brute force, large ones are split again on
-further tokens, and repetitions make up for pairs that were separated by chance.
+further tokens, and repetitions make up for pairs that were separated by chance. Only the documents of a bucket that has to be split take the
+next step down.
 
 Documents with equal shingle sets are one class, compared once. A pair that meets in several buckets is compared
 in one of them. Buckets hand back link counts and a tree of links, never all pairs. A bucket that stays large after
@@ -14,12 +15,12 @@ the last split, because its members really are alike, is compared in blocks by a
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from contrail.llm.arrow_text import BASE, distinct, equal_rows, find_words, mix, slices
 from contrail.llm.decontamination import keep_possible
@@ -29,8 +30,11 @@ from contrail.session import checkpoint_lineage, read_table
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = Fraction(4, 5)
 TOKENS = 64
-#: At the limit a pair stays together for three levels with chance 0.37, so twenty repetitions find 99.98% of such pairs.
-REPETITIONS = 20
+#: A pair at the limit shares a bucket of one repetition with chance 0.63, so these find 99.99% of such pairs.
+REPETITIONS = 10
+#: Splitting a bucket separates some pairs. Over all levels they stay together with chance 0.37 only, so documents
+#: of a split bucket go through further repetitions, which again find 99.99%.
+SPLIT_REPETITIONS = 20
 LEVELS = 3
 #: Share of equal tokens from which a pair's full sets are compared.
 SKETCH_SIMILARITY = 0.6
@@ -71,64 +75,71 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
-def chosen_paths(signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and paths (one column per level) of every branch; 0 where a branch ended early."""
-    tokens = mix(signatures + np.arange(1, TOKENS + 1, dtype=np.uint64) * BASE)
+def root_nodes(repetitions: range) -> np.ndarray:
+    """Where each repetition starts."""
+    return mix(np.array(repetitions, np.uint64) + np.uint64(1))
+
+
+def chosen_children(tokens: np.ndarray, nodes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and bucket of every branch that leads one level down, for rows of TOKENS tokens that stand at one node each."""
+    values = mix(tokens.astype(np.uint64) + np.arange(1, TOKENS + 1, dtype=np.uint64) * BASE)
     chance = np.uint64(int((1 << 64) / (TOKENS * MIN_SIMILARITY)))
-    row = np.repeat(np.arange(len(tokens)), REPETITIONS)
-    node = mix(np.tile(np.arange(1, REPETITIONS + 1, dtype=np.uint64), len(tokens)))
-    paths = np.zeros((len(row), LEVELS), np.uint64)
-    ended = []
-    for level in range(LEVELS):
-        children = mix(tokens[row] ^ node[:, None])
-        branch, token = np.nonzero(children < chance)
-        if level:
-            stopped = np.setdiff1d(np.arange(len(row)), branch)
-            ended.append((row[stopped], paths[stopped]))
-        node = mix(children[branch, token] + np.uint64(level + 1)) | np.uint64(1)
-        row, paths = row[branch], paths[branch]
-        paths[:, level] = node
-    ended.append((row, paths))
-    return np.concatenate([r for r, _ in ended]), np.concatenate([p for _, p in ended])
+    children = mix(values ^ nodes[:, None])
+    row, token = np.nonzero(children < chance)
+    return row, mix(children[row, token] + np.uint64(level + 1)) | np.uint64(1)
 
 
 def _document_sets(documents: DataFrame) -> DataFrame:
-    """Per row the key of its shingle set (null without words), the set's paths, and one byte of each token as a sketch."""
+    """Per row the key of its shingle set (null without words) and the set's tokens, four bytes each."""
 
     def run(batches):
-        kind = pa.list_(pa.list_(pa.int64()))
         for batch in slices(batches):
             sets = shingle_sets(batch.column("text"))
-            full = np.array([len(s) > 0 for s in sets])
             keys = np.array([int(mix(s).sum()) ^ len(s) if len(s) else 0 for s in sets], np.uint64)
-            branches: list[list] = [[] for _ in sets]
-            sketches: list[bytes | None] = [None] * len(sets)
-            if full.any():
-                signatures = np.array([signature(s) for s in sets if len(s)])
-                for i, sketch in zip(np.flatnonzero(full), (mix(signatures) >> np.uint64(56)).astype(np.uint8), strict=True):
-                    sketches[i] = sketch.tobytes()
-                rows, paths = chosen_paths(signatures)
-                rows = np.flatnonzero(full)[rows]
-                for row, path in zip(rows.tolist(), paths.view(np.int64).tolist(), strict=True):
-                    branches[row].append(path)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(keys.view(np.int64), mask=~full), pa.array(branches, kind), pa.array(sketches, pa.binary())], ["doc_id", "set_key", "paths", "sketch"])
+            tokens = [(mix(signature(s)) >> np.uint64(32)).astype(np.uint32).tobytes() if len(s) else None for s in sets]
+            full = np.array([len(s) > 0 for s in sets])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(keys.view(np.int64), mask=~full), pa.array(tokens, pa.binary())], ["doc_id", "set_key", "tokens"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, set_key long, paths array<array<long>>, sketch binary")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, set_key long, tokens binary")
 
 
-def _buckets(classes: DataFrame) -> DataFrame:
-    """``set_key``, ``bucket`` and ``members`` for all buckets of two or more classes."""
-    branches = classes.select("set_key", F.explode("paths").alias("path")).select("set_key", *(F.col("path")[i].alias(f"p{i}") for i in range(LEVELS)))
+def _one_level_down(rows: DataFrame, level: int, repetitions: range | None = None) -> DataFrame:
+    """``set_key`` and ``bucket`` of all branches from the rows' ``bucket``, or from the start of ``repetitions``."""
+
+    def run(batches):
+        for batch in slices(batches, "tokens"):
+            tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.uint32).reshape(-1, TOKENS)
+            keys = batch.column("set_key").to_numpy()
+            for node in root_nodes(repetitions) if repetitions else [None]:
+                nodes = batch.column("bucket").to_numpy().view(np.uint64) if node is None else np.full(len(keys), node)
+                row, bucket = chosen_children(tokens, nodes, level)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[row]), pa.array(bucket.view(np.int64))], ["set_key", "bucket"])
+
+    return rows.mapInArrow(run, "set_key long, bucket long")
+
+
+def _with_members(branches: DataFrame) -> DataFrame:
+    """The branches whose bucket has two or more classes, with their number ``members``; written out."""
     branches = checkpoint_lineage(branches)
-    chosen = F.col("p0")
-    for level in range(LEVELS - 1):  # a bucket that is still large is split by the next level
-        large = branches.select("set_key", f"p{level}").distinct().groupBy(f"p{level}").count().where(F.col("count") > BUCKET)
-        branches = branches.join(large.select(f"p{level}", F.lit(True).alias(f"large{level}")), f"p{level}", "left")
-        split = F.col(f"large{level}") if level == 0 else split & F.col(f"large{level}")
-        chosen = F.when(split, F.col(f"p{level + 1}")).otherwise(chosen)
-    rows = branches.select("set_key", chosen.alias("bucket")).where("bucket != 0").distinct()
-    sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    return rows.join(sizes, "bucket")
+    sizes = branches.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    return checkpoint_lineage(branches.join(sizes, "bucket"))
+
+
+def _buckets(classes: DataFrame) -> DataFrame:
+    """``set_key``, ``bucket`` and ``members`` for all buckets of two or more classes; those that stay large have been split LEVELS - 1 times."""
+    tokens = classes.select("set_key", "tokens")
+    rows = _with_members(_one_level_down(tokens, 0, range(REPETITIONS)))
+    done, large = [rows.where(F.col("members") <= BUCKET)], rows.where(F.col("members") > BUCKET)
+    apart = tokens.join(large.select("set_key").distinct(), "set_key", "left_semi")
+    more = _with_members(_one_level_down(apart, 0, range(REPETITIONS, SPLIT_REPETITIONS)))
+    done.append(more.where(F.col("members") <= BUCKET))
+    large = large.union(more.where(F.col("members") > BUCKET))
+    for level in range(1, LEVELS):
+        rows = _with_members(_one_level_down(large.join(tokens, "set_key"), level))
+        last = level == LEVELS - 1
+        done.append(rows if last else rows.where(F.col("members") <= BUCKET))
+        large = rows.where(F.col("members") > BUCKET)
+    return reduce(DataFrame.union, done)
 
 
 def own_pairs(meets: list[np.ndarray], bucket: int, apart: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -194,18 +205,19 @@ PLACE = ["bucket", "block_a", "block_b"]
 
 
 def _members(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that a group of ``placed`` rows has to compare."""
+    """The pairs that a group of ``placed`` rows has to compare; without a column ``buckets`` all of them."""
     one, two = (group.column(x)[0].as_py() for x in PLACE[1:])
     apart = group.column("block").to_numpy() == one if one != two else None
-    return own_pairs([np.array(x, np.int64) for x in group.column("buckets").to_pylist()], group.column("bucket")[0].as_py(), apart)
+    meets = group.column("buckets").to_pylist() if "buckets" in group.column_names else [[]] * len(group)
+    return own_pairs([np.array(x, np.int64) for x in meets], group.column("bucket")[0].as_py(), apart)
 
 
 def _with_partner(placed: DataFrame) -> DataFrame:
-    """The rows of ``placed`` that have a partner in their bucket according to the sketches.
+    """The rows of ``placed`` that have a partner in their bucket according to a byte of each token.
 
-    A pair at the limit falls below the bound for sketches in about one of 30,000 cases.
+    A pair at the limit falls below the bound in about one of 30,000 cases.
     """
-    schema = [f for f in placed.schema if f.name != "sketch"]
+    names = placed.columns
 
     def run(batches):
         for group in equal_rows(batches, PLACE):
@@ -217,9 +229,9 @@ def _with_partner(placed: DataFrame) -> DataFrame:
                 near = (sketches.take(x, 0) == sketches.take(y, 0)).sum(1) >= SKETCH_SIMILARITY * TOKENS
                 alike[x[near]] = alike[y[near]] = True
             if alike.any():
-                yield from group.select([f.name for f in schema]).filter(pa.array(alike)).combine_chunks().to_batches()
+                yield from group.select(names).filter(pa.array(alike)).combine_chunks().to_batches()
 
-    return _dealt(placed).mapInArrow(run, T.StructType(schema))
+    return _dealt(placed).mapInArrow(run, placed.schema)
 
 
 def _dealt(placed: DataFrame) -> DataFrame:
@@ -242,6 +254,17 @@ def _compare(placed: DataFrame) -> DataFrame:
     return _dealt(placed).mapInArrow(run, "set_key long, links long, root long")
 
 
+def _sketches(classes: DataFrame) -> DataFrame:
+    """One byte of each token."""
+
+    def run(batches):
+        for batch in batches:
+            tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.uint32).reshape(-1, TOKENS)
+            yield pa.RecordBatch.from_arrays([batch.column("set_key"), pa.array([t.tobytes() for t in (tokens & 255).astype(np.uint8)], pa.binary())], ["set_key", "sketch"])
+
+    return classes.select("set_key", "tokens").mapInArrow(run, "set_key long, sketch binary")
+
+
 def join_similar(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``class_id`` and ``n_links`` for every row of ``doc_id`` and ``text``.
 
@@ -251,17 +274,18 @@ def join_similar(documents: DataFrame) -> DataFrame:
     texts without words link with nothing. Repeated rows count as copies. Further columns are ignored.
     """
     rows = checkpoint_lineage(_document_sets(documents))
-    classes = rows.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("paths").alias("paths"), F.first("sketch").alias("sketch"))
+    classes = rows.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("tokens").alias("tokens"))
     classes = checkpoint_lineage(classes)
-    buckets = checkpoint_lineage(_buckets(classes))
-    meets = buckets.groupBy("set_key").agg(F.collect_set("bucket").alias("buckets"))
     first = classes.select("set_key", "copies", "first_id")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    placed = buckets.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
+    placed = _buckets(classes).withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.select("set_key", "bucket", "block", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"))
-    placed = placed.join(meets, "set_key").join(classes.select("set_key", "sketch"), "set_key")
+    placed = placed.join(_sketches(classes), "set_key")
     placed = checkpoint_lineage(_with_partner(placed))
+    # of the buckets in which a pair meets, only the smallest goes on
+    meets = placed.groupBy("set_key").agg(F.collect_set("bucket").alias("buckets"))
+    placed = checkpoint_lineage(_with_partner(placed.join(meets, "set_key")).drop("sketch"))
     # shingle sets are read again for the few documents that have a likely partner
     members = _with_shingles(documents, first.join(placed.select("set_key").distinct(), "set_key"))
     links = checkpoint_lineage(_compare(placed.join(members, "set_key")))

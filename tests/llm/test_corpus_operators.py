@@ -36,12 +36,23 @@ def test_similar_documents_brute_force(spark):
     assert all(got[i].class_id == i and got[i].n_links == 0 for i in range(747, 751))
 
 
-def test_pairs_at_the_limit_share_a_last_bucket():
+@pytest.mark.parametrize("levels, repetitions", [(1, shingle_join.REPETITIONS), (shingle_join.LEVELS, shingle_join.SPLIT_REPETITIONS)])
+def test_pairs_at_the_limit_share_a_last_bucket(levels, repetitions):
     rng = np.random.default_rng(6)
-    one = rng.integers(1, 1 << 63, (4000, shingle_join.TOKENS), dtype=np.uint64)
-    other = np.where(rng.random(one.shape) < 0.8, one, rng.integers(1, 1 << 63, one.shape, dtype=np.uint64))
-    last = [{(r, p) for r, p in zip(rows.tolist(), paths[:, -1].tolist(), strict=True) if p} for rows, paths in map(shingle_join.chosen_paths, (one, other))]
-    assert len({r for r, _ in last[0] & last[1]}) >= 0.997 * len(one)
+    one = rng.integers(1, 1 << 32, (4000, shingle_join.TOKENS), dtype=np.uint32)
+    other = np.where(rng.random(one.shape) < 0.8, one, rng.integers(1, 1 << 32, one.shape, dtype=np.uint32))
+
+    def last(tokens):
+        found = set()
+        for node in shingle_join.root_nodes(range(repetitions)):
+            row, nodes = np.arange(len(tokens)), np.full(len(tokens), node)
+            for level in range(levels):
+                at, nodes = shingle_join.chosen_children(tokens[row], nodes, level)
+                row = row[at]
+            found |= set(zip(row.tolist(), nodes.tolist(), strict=True))
+        return found
+
+    assert len({r for r, _ in last(one) & last(other)}) >= 0.997 * len(one)
 
 
 def test_one_of_each_group_stays(spark):
