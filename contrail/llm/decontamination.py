@@ -23,6 +23,8 @@ PASSAGE_WORDS = 13
 MOST_REPLACED = 2
 #: Items of fewer words are found as exact copies only.
 REPLACED_FROM = 10
+#: Shorter items are reported, but don't remove documents.
+FEWEST_WORDS = 5
 #: Masks by the fewest words of the items they are for: hashed positions, counted from the first word. Each is tried wherever it fits.
 MASKS = {n: ((*range(n),),) for n in range(1, REPLACED_FROM)} | {
     REPLACED_FROM: ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7)),
@@ -88,7 +90,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     seeds, masks = _item_seeds(items)
     known = checkpoint_lineage(seeds.withColumnRenamed("at", "item_at"))
     found = keep_possible(seed_positions(documents.select("text_key", word_hashes("text").alias("words")), masks, "text_key"), "seed", known)
-    hits = found.join(known, "seed").select("text_key", "item_key", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    # an item that is found as an exact copy needs one hit only, however often its words stand in a text
+    shift = F.col("at") - F.col("item_at")
+    known = known.join(items.select("item_key", (F.size("words") < REPLACED_FROM).alias("exact")), "item_key")
+    hits = found.join(known, "seed").groupBy("text_key", "item_key", F.when(~F.col("exact"), shift).alias("_each")).agg(F.max(shift).alias("shift")).drop("_each")
     hits = checkpoint_lineage(hits)
     suspects = keep_possible(documents, "text_key", hits).dropDuplicates(["text_key"])
     suspects = suspects.select("doc_id", "text_key", word_hashes("text").alias("words"))
@@ -103,9 +108,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return leaks.groupBy("doc_id", "item_id", "text_key").agg(F.max("hit").alias("hit")).select("doc_id", "item_id", "hit.matched", "hit.at", "text_key")
 
 
-def drop_leaking(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that hold no benchmark passage, with all their columns."""
-    leaking = find_leaks(documents, benchmark).select(F.col("text_key").alias("_leak")).distinct()
+def drop_leaking(documents: DataFrame, benchmark: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFrame:
+    """The rows of ``documents`` that hold no benchmark passage, with all their columns.
+
+    Only items of at least ``fewest_words`` words remove documents: a shorter one, such as a single common word, stands in many texts by chance.
+    Rows with null or empty texts stay, repeated rows stay or go together, and an empty benchmark removes nothing.
+    """
+    leaking = find_leaks(documents, benchmark.where(F.size(word_hashes("text")) >= fewest_words)).select(F.col("text_key").alias("_leak")).distinct()
     return documents.join(leaking, F.xxhash64("doc_id", "text") == F.col("_leak"), "left_anti")
 
 

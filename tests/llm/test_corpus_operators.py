@@ -165,3 +165,11 @@ def test_leaks_of_short_items_and_last_passages(spark):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(documents, benchmark).collect()} == wanted
+
+
+def test_repetitive_texts_and_items_of_one_common_word(spark):
+    # made-up rows: one word again and again, and an item that is that word
+    items = spark.createDataFrame([(1, "The"), (3, "see the end of it")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "the " * 20_000), (2, "see the end"), (4, None), (5, "nothing"), (6, "SEE the end of it")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id): r.matched for r in decontamination.find_leaks(docs, items).collect()} == {(1, 1): 1, (2, 1): 1, (6, 1): 1, (6, 3): 5}
+    assert sorted(r.doc_id for r in decontamination.drop_leaking(docs, items).select("doc_id").collect()) == [1, 2, 4, 5]
