@@ -9,6 +9,7 @@ executors, one task per slice of the file list; no record is decoded.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import sys
@@ -17,7 +18,7 @@ from urllib.parse import unquote
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -177,12 +178,11 @@ def ingest_files(
 ) -> DataFrame:
     """Append Avro files to the versioned table at ``table_root``, in the order given.
 
-    Each commit appends ``files_per_commit`` files: one is the plain hourly load,
-    the length of the list loads a backlog at once. Every file is read with the schema stored in it;
+    Every file is an append of its own, with a version and a row in the history. ``files_per_commit`` files are written by one job and
+    published together: one is the plain hourly load, the length of the list loads a backlog at once. Every file is read once, with the schema stored in it;
     a file whose column names or types differ from the table's is rejected and
-    adds nothing. The table is created by the first accepted file, and every
-    commit writes a bloom filter on ``callsign`` unless other writer options are
-    given. Rows are counted per file, and a commit that wrote another number fails without a trace in the table.
+    adds nothing. The table is created by the first accepted file, and a bloom filter on ``callsign`` is written unless other writer options are
+    given.
 
     With ``exactly_once`` the source files already recorded in the table's
     history are skipped, so a stopped run can simply be started again with the
@@ -214,22 +214,27 @@ def ingest_files(
                 report.append((p, None, "rejected", None))
         if not accepted:
             continue
-        counts = count_rows(spark, accepted)
-        version, rows = versioned.append(
-            spark,
-            table_root,
-            read_avro(spark, accepted),
-            parameters={"sourceFiles": str(len(accepted))},
-            source_files=accepted,
-            writer_options=options,
-            entry=entry,
-            expected_rows=sum(counts.values()),
-        )
-        log.info("version %d: %d files, %d rows (%s)", version, len(accepted), rows, ", ".join(f"{p}={n}" for p, n in counts.items()))
-        report += [(p, counts[p], "loaded", version) for p in accepted]
+        while accepted:
+            group = list(dict.fromkeys(accepted))
+            for p in group:  # a file that is listed again is loaded again
+                accepted.remove(p)
+            report += [(p, rows, "loaded", version) for p, (version, rows) in _append_files(spark, table_root, group, options, entry).items()]
+            entry = versioned.latest_entry(spark, table_root) if accepted else None
     return spark.createDataFrame(report, "path string, records bigint, status string, version bigint")
 
 
+def _append_files(spark: SparkSession, table_root: str, paths: Sequence[str], options: dict, entry: Row | None) -> dict[str, tuple[int, int]]:
+    """Append different files of one schema, each as a version of its own; version and rows by path."""
+    rows = read_avro(spark, paths)
+    # Spark's own spelling of a path tells its rows apart
+    spelled = {unquote(f).replace(":///", ":/", 1): f.replace(":///", ":/", 1) for f in rows.inputFiles()}
+    names = {hashlib.md5(spelled[p].encode()).hexdigest(): p for p in paths}
+    rows = rows.withColumn("_file", F.md5(F.regexp_replace("_metadata.file_path", "^([^/]*):///", "$1:/")))
+    done = versioned.append_parts(spark, table_root, rows, "_file", names, options, entry)
+    log.info("loaded %s", ", ".join(f"{p}: {done[name][1]} rows" for name, p in names.items()))
+    return {p: done[name] for name, p in names.items()}
+
+
 def _stored_schemas(spark: SparkSession, paths: Sequence[str]) -> dict[str, T.StructType]:
     """The schema stored in each file; files are grouped by schema in Spark, so each one is parsed once."""
     listing = spark.createDataFrame([(p,) for p in dict.fromkeys(paths)], "path string")

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from contrail.session import new_work_dir
+
+CODECS = ("none", "snappy", "gzip", "zstd")
 
 
 def bloom_filter_options(expected_distinct: Mapping[str, int]) -> dict[str, str]:
@@ -33,3 +37,30 @@ def write_parquet(
     for k, v in bloom_filter_options(bloom or {}).items():
         writer = writer.option(k, v)
     writer.parquet(path)
+
+
+class ParquetFolder:
+    """A Parquet folder that this object makes, and whose contents it may therefore replace.
+
+    The folder lies below the session's shared root. There is no way to hand over an existing one, so nothing but the object's own files is ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self._spark = spark
+        self._path = new_work_dir(spark, name)
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def overwrite(self, df: DataFrame, codec: str = "snappy") -> None:
+        """Fill the folder with the rows of ``df`` alone, every file compressed with ``codec``; what it held before is removed.
+
+        ``df`` must not read the folder itself.
+        """
+        if codec not in CODECS:
+            raise ValueError(f"unsupported codec {codec!r}")
+        df.write.mode("overwrite").option("compression", codec).parquet(self._path)
+
+    def read(self) -> DataFrame:
+        return self._spark.read.parquet(self._path)

@@ -149,21 +149,21 @@ def _commit(
 ) -> int:
     """Write the history row that turns the table of the entry ``before`` into one of ``data_paths``."""
     old = set(before.data_paths) if before else set()
-    row = (
-        version,
-        dt.datetime.now(dt.timezone.utc),
-        operation,
-        {k: str(v) for k, v in parameters.items()},
-        [p for p in data_paths if p not in old],
-        sorted(old - set(data_paths)),
-        schema.json(),
-        list(source_files),
-    )
-    entry = spark.createDataFrame([row], HISTORY_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(_history_path(root))
+    added, removed = [p for p in data_paths if p not in old], sorted(old - set(data_paths))
+    _write_history(spark, root, [_history_row(version, operation, parameters, added, removed, schema, source_files)])
     return version
 
 
+def _history_row(version: int, operation: str, parameters: Mapping[str, str], added: Sequence[str], removed: Sequence[str], schema: T.StructType, source_files: Sequence[str]) -> tuple:
+    now = dt.datetime.now(dt.timezone.utc)
+    return version, now, operation, {k: str(v) for k, v in parameters.items()}, list(added), list(removed), schema.json(), list(source_files)
+
+
+def _write_history(spark: SparkSession, root: str, rows: list[tuple]) -> None:
+    """Publish the changes ``rows``: one file, so all of them are seen or none."""
+    spark.createDataFrame(rows, HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(_history_path(root))
+
+
 def _write_data(
     df: DataFrame,
     path: str,
@@ -217,6 +217,51 @@ def append(
     return version, rows
 
 
+def append_parts(
+    spark: SparkSession,
+    root: str,
+    df: DataFrame,
+    part: str,
+    sources: Mapping[str, str],
+    writer_options: Mapping[str, str] | None = None,
+    entry: Row | None = None,
+) -> dict[str, tuple[int, int]]:
+    """Append each part of ``df`` as a version of its own, all written by one job and published together.
+
+    ``part`` is a text column that isn't stored; ``sources`` gives the source file of each of its values, in the order of the versions. Returns version and
+    number of rows by value. Rows are counted by what the written files say, which must agree with the number observed during the write.
+    """
+    names = [c for c in df.columns if c != part]
+    schema = T.StructType([df.schema[c] for c in names])
+    if entry is not None:
+        current = T.StructType.fromJson(json.loads(entry.schema_json))
+        if not same_columns(current, schema):
+            raise SchemaMismatch(f"batch {schema.simpleString()} != table {current.simpleString()}")
+        schema = current
+    first = 0 if entry is None else entry.version + 1
+    path = _new_data_path(root, first)
+    observed = Observation(f"append-{uuid.uuid4().hex[:8]}")
+    rows = df.select(*schema.names, part).observe(observed, F.count(F.lit(1)).alias("rows"))
+    rows.write.partitionBy(part).options(**(writer_options or {})).parquet(path)
+    counts: dict[str, int] = {}
+    if observed.get["rows"]:
+        with listing_tasks(spark, spark.sparkContext.defaultParallelism * 4):
+            written = spark.read.schema(T.StructType([T.StructField(part, T.StringType())])).parquet(path)
+        counts = {r[part]: r["count"] for r in written.groupBy(part).count().collect()}
+    if sum(counts.values()) != observed.get["rows"] or not counts.keys() <= sources.keys():
+        raise RuntimeError(f"wrote {sum(counts.values())} rows instead of {observed.get['rows']}; nothing was committed")
+    done, changes = {}, []
+    for version, (value, source) in enumerate(sources.items(), first):
+        parameters = {"mode": "Append", "numOutputRows": str(counts.get(value, 0)), "sourceFiles": "1"}
+        if writer_options:
+            parameters["writerOptions"] = json.dumps(dict(writer_options))
+        added = [f"{path}/{part}={value}"] if value in counts else []
+        changes.append(_history_row(version, "WRITE", parameters, added, [], schema, [source]))
+        done[value] = version, counts.get(value, 0)
+    _write_history(spark, root, changes)
+    return done
+
+
 def adopt_folder(
     spark: SparkSession,
     root: str,

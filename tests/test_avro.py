@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail.sources import avro
+from contrail.sources.parquet import ParquetFolder
 from contrail.tables import versioned
 
 
@@ -62,3 +63,26 @@ def test_ingest_creates_then_appends(spark, tmp_dir):
     assert versioned.read_version(spark, root).count() == 110
     again = avro.ingest_files(spark, root, [f1, f2], exactly_once=True).collect()
     assert {r.status for r in again} == {"skipped"}
+
+
+def test_every_file_of_one_write_is_an_append_of_its_own(spark, tmp_dir):
+    rows = spark.range(100).withColumn("callsign", F.lit("AB1     "))
+    files = [_one_file(spark, tmp_dir, rows.where(f"id < {n}"), f"é {n}%+", "snappy") for n in (30, 0, 7)]
+    odd = _one_file(spark, tmp_dir, rows.drop("callsign"), "odd", "snappy")
+    root = os.path.join(tmp_dir, "table")
+    report = avro.ingest_files(spark, root, [files[0], odd, files[1], files[2], files[0]], files_per_commit=10).collect()
+    assert sorted((r.version, r.records) for r in report if r.status == "loaded") == [(0, 30), (1, 0), (2, 7), (3, 30)]
+    assert [r.path for r in report if r.status == "rejected"] == [f"file:{odd}"]
+    assert versioned.read_version(spark, root).count() == 67 and versioned.read_version(spark, root, 2).count() == 37
+    assert versioned.history(spark, root).count() == 4
+
+
+def test_overwritten_folder_holds_only_the_new_files(spark):
+    folder = ParquetFolder(spark, "folder")
+    folder.overwrite(spark.range(50), "gzip")
+    folder.overwrite(spark.range(3).selectExpr("id AS other"), "zstd")
+    assert [r.other for r in folder.read().orderBy("other").collect()] == [0, 1, 2]
+    names = [r.path for r in avro.list_files(spark, folder.path, "*.parquet").collect()]
+    assert names and all(".zstd." in n for n in names)
+    with pytest.raises(ValueError):
+        folder.overwrite(spark.range(1), "lzma")
