@@ -8,7 +8,6 @@ the places where the piece stood. A stretch stays within its task, so nothing is
 from __future__ import annotations
 
 import base64
-import json
 import os
 import zlib
 
@@ -28,10 +27,12 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 STRETCH_CHARS = 1 << 24
 #: Pieces of the documents that are sent back at a time.
 SENT_PIECES = 1 << 17
-#: Parts of the literal map; Spark searches a map entry by entry, so each is kept to a few.
-MAPS = 1 << 16
-#: Marks a piece in which no more neighbours can be merged.
+#: Parts of the literal rank map, each a text that is searched for a pair and so kept to a few entries.
+PARTS = 1 << 16
+#: Marks a piece in which no more neighbours can be merged, and stands before each pair in the map.
 DONE = "\0"
+#: Characters that stand for no token: for neighbours that form nothing known (behind all tokens in order), and between the parts.
+NOTHING, BETWEEN = "\U0010FFFF", "\U0010FFFE"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -51,21 +52,26 @@ def encode_piece(piece: Column, ranks: dict[bytes, int]) -> Column:
     The fold works on a text of one character a token, which starts with one for each byte. Each step looks up what all neighbours would form, takes the
     lowest rank, and replaces that pair wherever it stands. It rests once no neighbours form a known string.
     """
-    maps: list[dict[str, str]] = [{} for _ in range(MAPS)]
+    parts = [NOTHING] * PARTS
     for whole, rank in ranks.items():
         for cut in range(1, len(whole)):
             if whole[:cut] in ranks and whole[cut:] in ranks:
                 pair = _character(ranks[whole[:cut]]) + _character(ranks[whole[cut:]])
-                maps[zlib.crc32(pair.encode()) % MAPS][pair] = _character(rank)
-    merged = F.from_json(F.lit(json.dumps(maps, ensure_ascii=False)), "array<map<string,string>>")
+                parts[zlib.crc32(pair.encode()) % PARTS] += DONE + pair + _character(rank)
+    merged = F.split(F.lit(BETWEEN.join(parts)), BETWEEN)
     # gives a value that is used more than once a name, so it is computed once
     bind = lambda value, use: F.get(F.transform(F.array(value), use), F.lit(0))
 
+    def formed(left: Column, right: Column) -> Column:
+        part = F.get(merged, (F.crc32(F.concat(left, right)) % PARTS).cast("int"))
+        # what stands behind the pair; the whole part, which starts with NOTHING, if the pair isn't there
+        return F.substring(F.call_function("substring_index", part, F.concat(F.lit(DONE), left, right), F.lit(-1)), 1, 1)
+
     def merge(text: Column) -> Column:
-        pairs = lambda row: F.zip_with(row, F.slice(row, F.lit(2), F.length(text)), lambda a, b: F.concat(a, b))
-        formed = lambda found: F.transform(found, lambda pair: F.get(merged, (F.crc32(pair) % MAPS).cast("int"))[pair])
-        lowest = lambda found, new: bind(F.array_min(new), lambda best: F.coalesce(F.replace(text, F.get(found, (F.array_position(new, best) - 1).cast("int")), best), F.concat(F.lit(DONE), text)))
-        return bind(F.split(text, ""), lambda row: bind(pairs(row), lambda found: bind(formed(found), lambda new: lowest(found, new))))
+        new = lambda row: F.zip_with(F.slice(row, F.lit(1), F.size(row) - 1), F.slice(row, F.lit(2), F.size(row) - 1), formed)
+        replace = lambda found, best: F.replace(text, F.substring(text, F.array_position(found, best).cast("int"), F.lit(2)), best)
+        lowest = lambda found: bind(F.array_min(found), lambda best: F.when(best == NOTHING, F.concat(F.lit(DONE), text)).otherwise(replace(found, best)))
+        return F.when(F.length(text) < 2, F.concat(F.lit(DONE), text)).otherwise(bind(F.split(text, ""), lambda row: bind(new(row), lowest)))
 
     latin = "".join(map(chr, range(256)))
     start = F.translate(F.decode(F.encode(piece, "UTF-8"), "ISO-8859-1"), latin, "".join(_character(ranks[bytes([b])]) for b in range(256)))
