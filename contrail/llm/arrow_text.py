@@ -14,7 +14,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SLICE_BYTES = 1 << 19
@@ -49,6 +50,17 @@ def add_columns(documents: DataFrame, added: T.StructType, compute: Callable[[pa
     return documents.mapInArrow(run, T.StructType([*kept, *added.fields]))
 
 
+def spread_passages(text: str, longest: int, kept: int | None = None, passages: int = 5) -> Column:
+    """Column ``text`` to learn from: itself up to ``longest`` characters; a longer text gives equal passages from its start to its end.
+
+    The passages have ``kept`` characters in all, by default ``longest``.
+    """
+    size, each = F.char_length(text), (kept or longest) // passages
+    start = lambda i: F.floor(i * (size - each) / (passages - 1)).cast("int") + 1
+    parts = F.transform(F.sequence(F.lit(0), F.lit(passages - 1)), lambda i: F.substring(text, start(i), F.lit(each)))
+    return F.when(size > longest, F.array_join(parts, " ")).otherwise(F.col(text)).alias(text)
+
+
 class Words(NamedTuple):
     """The words of some texts: the texts' bytes, where words start in them, the words' hashes, and each text's offsets in the words."""
 

@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.llm.arrow_text import add_columns, code_points, distinct, find_words, row_sums
+from contrail.llm.arrow_text import add_columns, code_points, distinct, find_words, row_sums, spread_passages
 from contrail.session import checkpoint_lineage, read_table
 
 LABELLERS = ("repetition", "word length", "letters", "sentence ends", "line starts", "length")
 FEATURES = 1 << 16
-#: Documents the linear scorer is trained on, at most, and the longest of them in characters.
+#: Documents the linear scorer is trained on, at most, and how many characters of each.
 SAMPLE = 6000
 SAMPLE_CHARS = 10_000
 ROUNDS = 100
@@ -110,6 +110,7 @@ class LinearScorer:
 
     def __init__(self, text: pa.Array, target: np.ndarray, epochs: int = 40) -> None:
         slots, offsets, dense = _features(text)
+        self.lowest, self.highest = dense.min(0), dense.max(0)
         self.centre, self.scale = dense.mean(0), dense.std(0) + 1e-6
         self.centre[-1], self.scale[-1] = 0, 1
         dense = (dense - self.centre) / self.scale
@@ -132,6 +133,7 @@ class LinearScorer:
 
     def score(self, text: pa.Array) -> np.ndarray:
         slots, offsets, dense = _features(text)
+        dense = np.clip(dense, self.lowest, self.highest)  # nothing was learned beyond, such as about longer texts
         return self._chance(slots, offsets, (dense - self.centre) / self.scale)
 
 
@@ -139,10 +141,10 @@ VOTES = T.StructType().add("votes", T.ArrayType(T.ByteType()))
 
 
 def _sample_texts(documents: DataFrame) -> pa.Array:
-    """At most SAMPLE different texts, those with the lowest hashes; only hashes are compared among all documents."""
-    texts = documents.where(F.char_length("text").between(1, SAMPLE_CHARS)).select(F.xxhash64("text").alias("h"), "text")
+    """At most SAMPLE different texts, those with the lowest hashes, long ones in passages; only hashes are compared among all documents."""
+    texts = documents.where("text != ''").select(F.xxhash64("text").alias("h"), "text")
     last = texts.select("h").distinct().orderBy("h").limit(SAMPLE).agg(F.max("h")).first()[0]
-    return texts.where(F.col("h") <= F.lit(last)).distinct().orderBy("h", "text").limit(SAMPLE).toArrow()["text"].combine_chunks()
+    return texts.where(F.col("h") <= F.lit(last)).select("h", spread_passages("text", SAMPLE_CHARS)).distinct().orderBy("h", "text").limit(SAMPLE).toArrow()["text"].combine_chunks()
 
 
 def score_quality(documents: DataFrame) -> DataFrame:

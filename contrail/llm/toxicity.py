@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.llm.arrow_text import BASE, Words, add_columns, distinct, find_words, mix
+from contrail.llm.arrow_text import BASE, Words, add_columns, distinct, find_words, mix, spread_passages
 from contrail.session import read_table
 
-#: Labelled clean and toxic documents to learn from, at most, and the longest of them in characters.
+#: Labelled clean and toxic documents to learn from, at most, the longest that are taken whole, and how many characters longer ones give.
 SAMPLE = (2400, 700)
 SAMPLE_CHARS = 5_000
+PASSAGE_CHARS = 2_000
 SLOTS = 1 << 23
 LETTERS = 5
 WINDOW = 24
@@ -57,16 +58,19 @@ class ToxicityModel:
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray, odds: float = 1.0, seed: int = 5) -> None:
         words = find_words(texts)
-        owner = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
+        owner = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(words.offsets))
         byte_owner = owner[np.maximum(np.searchsorted(words.starts, np.arange(len(words.data)), "right") - 1, 0)] if len(owner) else owner
         word_slots, letter_slots = (words.hashes % np.uint64(SLOTS)).astype(np.int32), _letter_slots(words)
         inputs = np.zeros((len(owner) + 1, 4), np.float32)
+        side = np.zeros(len(texts), np.int8)  # half of either kind
+        for kind in (toxic, ~toxic):
+            side[np.flatnonzero(kind)[::2]] = 1
         for half in (0, 1, None):  # the network sees each half with the other half's evidence, as it will see new texts
-            of_word, of_byte = (slice(None), slice(None)) if half is None else (owner % 2 != half, byte_owner % 2 != half)
+            of_word, of_byte = (slice(None), slice(None)) if half is None else (side[owner] != half, side[byte_owner] != half)
             self.word_table = self._evidence(word_slots[of_word], owner[of_word], toxic)
             self.letter_table = self._evidence(letter_slots[of_byte], byte_owner[of_byte], toxic)
             if half is not None:
-                inputs[:-1][owner % 2 == half] = self.inputs(words)[:-1][owner % 2 == half]
+                inputs[:-1][side[owner] == half] = self.inputs(words)[:-1][side[owner] == half]
         random = np.random.default_rng(seed)
         self.weights = {
             name: random.normal(0, 0.3, shape).astype(np.float32)
@@ -212,14 +216,22 @@ class ToxicityModel:
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel | None:
-    """Fit a model to at most SAMPLE documents of either ``toxic`` label; None unless both occur."""
+    """Fit a model to at most SAMPLE documents of either ``toxic`` label; None unless both occur.
+
+    Texts over SAMPLE_CHARS give passages spread over them. One that is toxic somewhere may be clean in all of these,
+    so long toxic texts are used only where short ones don't fill the sample.
+    """
     number = {r["toxic"]: r["count"] for r in labels.where("toxic IN (0, 1)").groupBy("toxic").count().collect()}
     if len(number) < 2:
         return None
     order = F.xxhash64(F.lit(1), "doc_id")
-    picked = [labels.where(F.col("toxic") == kind).select("doc_id", "toxic").distinct().orderBy(order, "doc_id").limit(SAMPLE[kind]) for kind in (0, 1)]
-    sample = documents.where(F.char_length("text") <= SAMPLE_CHARS).select("doc_id", "text")
-    sample = sample.join(F.broadcast(picked[0].union(picked[1])), "doc_id").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    texts = documents.where("text IS NOT NULL").select("doc_id", "text")
+    usable = texts.select("doc_id", (F.char_length("text") > SAMPLE_CHARS).alias("long")).join(labels.select("doc_id", "toxic"), "doc_id")
+    usable = usable.groupBy("doc_id", "toxic").agg(F.min("long").alias("long"))
+    clean = usable.where("toxic = 0").orderBy(order, "doc_id").limit(SAMPLE[0])
+    toxic = usable.where("toxic = 1").orderBy("long", order, "doc_id").limit(SAMPLE[1])
+    sample = texts.join(F.broadcast(clean.union(toxic).drop("long")), "doc_id").select("doc_id", spread_passages("text", SAMPLE_CHARS, PASSAGE_CHARS), "toxic")
+    sample = sample.toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
     toxic = sample["toxic"].to_numpy() == 1
     if toxic.all() or not toxic.any():
         return None
