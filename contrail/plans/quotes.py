@@ -95,6 +95,12 @@ def monthly_quote_summary(quotes: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- (spark, dir) jobs
 
 
+def daily_prices(quotes: DataFrame) -> DataFrame:
+    """Adjusted close of each ticker and day as ``price``: the largest of a day's positive ones."""
+    price = F.col("adj_close")
+    return quotes.where(is_present("adj_close") & (price > 0)).groupBy("ticker", "trade_date").agg(F.max(price).alias("price"))
+
+
 def ticker_risk(quotes: DataFrame, stretch_days: int = 366) -> DataFrame:
     """Per ticker: days with a price, total return, volatility (sample deviation of returns) and the worst loss from a previous high.
 
@@ -105,9 +111,7 @@ def ticker_risk(quotes: DataFrame, stretch_days: int = 366) -> DataFrame:
     price, its own worst loss and the moments of its returns. These rows are all that is needed to join the stretches, so the result
     doesn't depend on where histories are cut.
     """
-    price = F.col("adj_close")
-    daily = quotes.where(is_present("adj_close") & (price > 0)).groupBy("ticker", "trade_date").agg(F.max(price).alias("price"))
-    daily = daily.withColumn("stretch", F.floor(F.unix_date("trade_date") / stretch_days))
+    daily = daily_prices(quotes).withColumn("stretch", F.floor(F.unix_date("trade_date") / stretch_days))
     day = Window.partitionBy("ticker", "stretch").orderBy("trade_date")
     daily = daily.withColumns({"gain": F.col("price") / F.lag("price").over(day) - 1, "loss": 1 - F.col("price") / F.max("price").over(day)})
     stretches = daily.groupBy("ticker", "stretch").agg(

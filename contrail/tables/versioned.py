@@ -116,6 +116,19 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
     return _read_paths(spark, entry.data_paths, T.StructType.fromJson(json.loads(entry.schema_json)))
 
 
+def version_diff(spark: SparkSession, root: str, old: int, new: int) -> DataFrame:
+    """Distinct rows that two versions don't hold equally often, with their number in each as ``old_copies`` and ``new_copies``.
+
+    Rows are equal if all columns are; null equals null, NaN equals NaN, and 0.0 equals -0.0. A column that only one version has is null in the other.
+    Equal rows are counted before they are shuffled, and the versions aren't joined.
+    """
+    count = lambda version, here, there: read_version(spark, root, version).withColumns({here: F.lit(1), there: F.lit(0)})
+    both = count(old, "old_copies", "new_copies").unionByName(count(new, "new_copies", "old_copies"), allowMissingColumns=True)
+    columns = [name for name in both.columns if name not in ("old_copies", "new_copies")]
+    counted = both.groupBy(*columns).agg(F.sum("old_copies").alias("old_copies"), F.sum("new_copies").alias("new_copies"))
+    return counted.where("old_copies <> new_copies")
+
+
 def table_schema(spark: SparkSession, root: str) -> T.StructType | None:
     entry = latest_entry(spark, root)
     return None if entry is None else T.StructType.fromJson(json.loads(entry.schema_json))
