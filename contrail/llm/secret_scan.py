@@ -132,7 +132,7 @@ def redact_secrets(documents: DataFrame, words: dict[str, int], mark: str = "[se
     Overlapping values are replaced as one. Rows, columns and null texts are kept.
     """
     spans = F.sort_array(F.transform("secrets", lambda x: F.struct(x["value_start"].alias("s"), x["value_end"].alias("e"))))
-    scanned = scan_secrets(documents, words).withColumn("secrets", spans)
+    scanned = scan_secrets(documents.withColumnRenamed("secrets", "_secrets"), words).withColumn("secrets", spans)
 
     def redact(batches):
         for batch in batches:
@@ -148,7 +148,7 @@ def redact_secrets(documents: DataFrame, words: dict[str, int], mark: str = "[se
             columns = [pa.array(text, pa.string()) if name == "text" else batch.column(name) for name in batch.schema.names if name != "secrets"]
             yield pa.RecordBatch.from_arrays(columns, [x for x in batch.schema.names if x != "secrets"])
 
-    return scanned.mapInArrow(redact, T.StructType([f for f in scanned.schema if f.name != "secrets"]))
+    return scanned.mapInArrow(redact, T.StructType([f for f in scanned.schema if f.name != "secrets"])).withColumnRenamed("_secrets", "secrets")
 
 
 def document_secrets_job(spark: SparkSession, base_dir: str) -> DataFrame:
