@@ -14,7 +14,10 @@ from contrail.session import new_work_dir, read_table
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops toxic documents; the classifier learns from the labelled ones."""
+    """Drops toxic documents; the classifier learns from the labelled ones.
+
+    Null and empty texts stay, and so does everything unless there are labels of both kinds. Repeated rows are judged alike.
+    """
     return drop_toxic(docs, read_table(spark, sf_dir, "labels"))
 
 
@@ -24,17 +27,20 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold passages of the benchmark."""
+    """Drops documents that hold passages of the benchmark; null and empty texts stay."""
     return drop_leaking(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces secret values in the texts."""
+    """Replaces secret values in the texts; null texts stay null, and no row goes."""
     return redact_secrets(docs, common_words()).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the documents of which the mix takes words; ``taken`` tells how many, more than a document has if it repeats."""
+    """Keeps the documents of which the mix takes words; ``taken`` tells how many, more than a document has if it repeats.
+
+    Documents without words, null texts included, are never taken. Columns named ``size``, ``source_size``, ``target`` and ``taken`` are replaced, and ``weight`` goes.
+    """
     sized = docs.withColumn("size", text_words())
     return mix_sources(sized.withColumn("weight", quality_weight())).where("taken > 0").drop("weight")
 
