@@ -1,15 +1,15 @@
 """Byte-level byte-pair encoding and decoding with a public vocabulary.
 
-Texts are split into pieces, and each distinct piece of a stretch of the input is encoded once: a fold of Spark's higher-order
-functions merges its bytes in the order of the vocabulary's ranks, which stand in the plan as a literal map. The ids then go back to
-the places where the piece stood. A stretch stays within its task, so nothing is shuffled and a lost executor costs its own stretches.
+Texts are split into pieces, and a task encodes each distinct piece once: the bytes of all new pieces of a slice of documents are merged
+side by side, in the order of the vocabulary's ranks. The ids then go to the places where the piece stands. Nothing is shuffled, and no
+document needs another one.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +23,10 @@ from contrail.session import read_table
 #: The pattern that the vocabulary's ranks were made for.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-#: A stretch ends after so many characters of text; a longer text is a stretch of its own.
-STRETCH_CHARS = 1 << 24
-#: Pieces of the documents that are sent back at a time.
-SENT_PIECES = 1 << 17
-#: Parts of the literal rank map, each a text that is searched for a pair and so kept to a few entries.
-PARTS = 1 << 16
-#: Marks a piece in which no more neighbours can be merged, and stands before each pair in the map.
-DONE = "\0"
-#: Characters that stand for no token: for neighbours that form nothing known (behind all tokens in order), and between the parts.
-NOTHING, BETWEEN = "\U0010FFFF", "\U0010FFFE"
+#: Pieces whose ids a task keeps for the next documents, about.
+KEPT_PIECES = 1 << 18
+#: Stands behind all ranks, where neighbours form nothing known.
+NOTHING = np.iinfo(np.int32).max
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -41,75 +35,52 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
-def _character(token: int) -> str:
-    """One character for each token, in the order of the ranks; 0 and the surrogates are left out."""
-    return chr(token + 1 if token + 1 < 0xD800 else token + 1 + 0x800)
-
-
-def encode_piece(piece: Column, ranks: dict[bytes, int]) -> Column:
-    """Token ids of a text that is encoded as a whole. ``ranks`` must hold all single bytes.
-
-    The fold works on a text of one character a token, which starts with one for each byte. Each step looks up what all neighbours would form, takes the
-    lowest rank, and replaces that pair wherever it stands. It rests once no neighbours form a known string.
-    """
-    parts = [NOTHING] * PARTS
-    for whole, rank in ranks.items():
-        for cut in range(1, len(whole)):
-            if whole[:cut] in ranks and whole[cut:] in ranks:
-                pair = _character(ranks[whole[:cut]]) + _character(ranks[whole[cut:]])
-                parts[zlib.crc32(pair.encode()) % PARTS] += DONE + pair + _character(rank)
-    merged = F.split(F.lit(BETWEEN.join(parts)), BETWEEN)
-    # gives a value that is used more than once a name, so it is computed once
-    bind = lambda value, use: F.get(F.transform(F.array(value), use), F.lit(0))
-
-    def formed(left: Column, right: Column) -> Column:
-        part = F.get(merged, (F.crc32(F.concat(left, right)) % PARTS).cast("int"))
-        # what stands behind the pair; the whole part, which starts with NOTHING, if the pair isn't there
-        return F.substring(F.call_function("substring_index", part, F.concat(F.lit(DONE), left, right), F.lit(-1)), 1, 1)
-
-    def merge(text: Column) -> Column:
-        new = lambda row: F.zip_with(F.slice(row, F.lit(1), F.size(row) - 1), F.slice(row, F.lit(2), F.size(row) - 1), formed)
-        replace = lambda found, best: F.replace(text, F.substring(text, F.array_position(found, best).cast("int"), F.lit(2)), best)
-        lowest = lambda found: bind(F.array_min(found), lambda best: F.when(best == NOTHING, F.concat(F.lit(DONE), text)).otherwise(replace(found, best)))
-        return F.when(F.length(text) < 2, F.concat(F.lit(DONE), text)).otherwise(bind(F.split(text, ""), lambda row: bind(new(row), lowest)))
-
-    latin = "".join(map(chr, range(256)))
-    start = F.translate(F.decode(F.encode(piece, "UTF-8"), "ISO-8859-1"), latin, "".join(_character(ranks[bytes([b])]) for b in range(256)))
-    steps = F.sequence(F.lit(1), F.greatest(F.octet_length(piece), F.lit(1)))
-    folded = F.aggregate(steps, start, lambda text, _: F.when(F.startswith(text, F.lit(DONE)), text).otherwise(merge(text)))
-    code = lambda one: F.ascii(one) - F.when(F.ascii(one) < 0xD800, 1).otherwise(0x801)
-    return F.transform(F.split(F.replace(folded, F.lit(DONE), F.lit("")), ""), code)
-
-
-def _stretches(documents: DataFrame) -> DataFrame:
-    """A row for each stretch: the distinct ``pieces``, each document's id and number of pieces, and the place of each of them in ``pieces``."""
-    fields = {"pieces": pa.list_(pa.string()), "docs": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()), "places": pa.list_(pa.int32())}
-
-    def run(batches):
-        split = regex.compile(SPLIT)
-
-        def row():
-            offsets = lambda values: pa.array([0, len(values)], pa.int32())
-            columns = [pa.array(list(known), pa.string()), pa.array(docs, pa.int64()), pa.array(sizes, pa.int32()), pa.concat_arrays(places)]
-            return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(offsets(c), c) for c in columns], list(fields))
-
-        known, docs, sizes, places, chars = {}, [], [], [], 0
-        for batch in slices(batches):
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").fill_null("").to_pylist(), strict=True):
-                found = split.findall(text)
-                for piece in set(found).difference(known):
-                    known[piece] = len(known)
-                docs.append(doc)
-                sizes.append(len(found))
-                places.append(pa.array(map(known.__getitem__, found), pa.int32()))
-                chars += len(text)
-                if chars > STRETCH_CHARS:
-                    yield row()
-                    known, docs, sizes, places, chars = {}, [], [], [], 0
-        if docs:
-            yield row()
-
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "pieces array<string>, docs array<long>, sizes array<int>, places array<int>")
+class PieceEncoder:
+    """Token ids of pieces, each encoded as a whole. ``ranks`` must hold all single bytes."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        halves = ((ranks.get(whole[:cut]), ranks.get(whole[cut:]), rank) for whole, rank in ranks.items() for cut in range(1, len(whole)))
+        pairs = np.array([(left << 32 | right, rank) for left, right, rank in halves if left is not None and right is not None], np.int64).reshape(-1, 2)
+        pairs = pairs[np.argsort(pairs[:, 0])]
+        # the last one stands behind all pairs
+        self.pairs, self.ranks = np.append(pairs[:, 0], np.iinfo(np.int64).max), np.append(pairs[:, 1], NOTHING).astype(np.int32)
+
+    def _formed(self, tokens: np.ndarray, piece: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """What the tokens at ``at`` form with the next one of their piece."""
+        after = np.minimum(at + 1, len(tokens) - 1)
+        pairs = tokens[at].astype(np.int64) << 32 | tokens[after]
+        found = np.searchsorted(self.pairs, pairs)
+        return np.where((self.pairs[found] == pairs) & (piece[at] == piece[after]) & (after > at), self.ranks[found], NOTHING)
+
+    def encode(self, pieces: pa.StringArray) -> pa.ListArray:
+        """Each step merges, in every piece, the neighbours that form the lowest rank, wherever they stand; pieces without any are done."""
+        sizes = np.diff(np.frombuffer(pieces.buffers()[1], np.int32)[: len(pieces) + 1])
+        tokens = self.bytes[np.frombuffer(pieces.buffers()[2] or b"", np.uint8)[: sizes.sum()]]
+        piece = np.repeat(np.arange(len(pieces), dtype=np.int32), sizes)
+        formed = self._formed(tokens, piece, np.arange(len(tokens)))
+        done = [(piece[:0], tokens[:0])]
+        while len(tokens):
+            starts = np.flatnonzero(np.append(True, piece[1:] != piece[:-1]))
+            lowest = np.repeat(np.minimum.reduceat(formed, starts), np.diff(np.append(starts, len(tokens))))
+            more = lowest < NOTHING
+            done.append((piece[~more], tokens[~more]))
+            tokens, piece, formed, lowest = tokens[more], piece[more], formed[more], lowest[more]
+            at = np.flatnonzero(formed == lowest)
+            # of pairs that overlap, as in "aaa", every other one is merged
+            turn = np.arange(len(at))
+            begins = np.diff(at - turn, prepend=-1) > 0
+            at = at[(turn - np.maximum.accumulate(np.where(begins, turn, 0))) % 2 == 0]
+            tokens[at] = formed[at]
+            kept = np.ones(len(tokens), bool)
+            kept[at + 1] = False
+            tokens, piece, formed = tokens[kept], piece[kept], formed[kept]
+            at -= np.arange(len(at))
+            changed = np.concatenate([at, at[at > 0] - 1])
+            formed[changed] = self._formed(tokens, piece, changed)
+        piece, tokens = map(np.concatenate, zip(*done, strict=True))
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(piece, minlength=len(pieces)))])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens[np.argsort(piece, kind="stable")]))
 
 
 def encode_texts(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -118,24 +89,24 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     Whole texts are encoded, without special tokens: their strings are ordinary text. Null and empty texts have no ids.
     Repeated rows stay repeated; further columns are ignored. ``ranks`` must hold all single bytes.
     """
-    rows = _stretches(documents).withColumn("ids", F.transform("pieces", lambda piece: encode_piece(piece, ranks))).drop("pieces")
+    shipped = documents.sparkSession.sparkContext.broadcast(PieceEncoder(ranks))
 
     def run(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                docs, sizes, places, ids = (batch.column(name).slice(i, 1).flatten() for name in ("docs", "sizes", "places", "ids"))
-                ends = np.cumsum(sizes.to_numpy(), dtype=np.int64)
-                start = 0
-                while start < len(docs):  # some documents at a time, so what is sent back stays small
-                    first = int(ends[start - 1]) if start else 0
-                    stop = max(start + 1, int(np.searchsorted(ends, first + SENT_PIECES, "right")))
-                    found = ids.take(places.slice(first, int(ends[stop - 1]) - first))
-                    tokens = np.concatenate([[0], np.cumsum(found.value_lengths().to_numpy(), dtype=np.int64)])
-                    offsets = tokens[np.concatenate([[first], ends[start:stop]]) - first].astype(np.int32)
-                    yield pa.RecordBatch.from_arrays([docs.slice(start, stop - start), pa.ListArray.from_arrays(pa.array(offsets), found.flatten())], ["doc_id", "ids"])
-                    start = stop
-
-    return rows.mapInArrow(run, "doc_id long, ids array<int>")
+        split = regex.compile(SPLIT)
+        known, encoded = {}, pa.array([], pa.list_(pa.int32()))
+        for batch in slices(batches):
+            found = [split.findall(text) for text in batch.column("text").fill_null("").to_pylist()]
+            if len(known) > KEPT_PIECES:
+                known, encoded = {}, encoded[:0]
+            new = list(set(chain.from_iterable(found)).difference(known))
+            known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
+            encoded = pa.concat_arrays([encoded, shipped.value.encode(pa.array(new, pa.string()))])
+            ids = encoded.take(pa.array(map(known.__getitem__, chain.from_iterable(found)), pa.int32()))
+            tokens = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(), dtype=np.int64)])
+            offsets = tokens[np.cumsum([0, *map(len, found)])]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids.flatten())], ["doc_id", "ids"])
+
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids array<int>")
 
 
 def decode_ids(ids: str, ranks: dict[bytes, int]) -> Column:
