@@ -10,13 +10,15 @@ There are only 3^6 patterns of votes, so the estimation needs the number of docu
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.llm.arrow_text import add_columns, code_points, distinct, find_words, row_sums, spread_passages
+from contrail.llm.arrow_text import add_columns, code_points, distinct, find_words, row_sums, slices, spread_passages
 from contrail.session import checkpoint_lineage, read_table
 
 LABELLERS = ("repetition", "word length", "letters", "sentence ends", "line starts", "length")
@@ -105,11 +107,24 @@ def _features(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys % FEATURES, offsets, np.concatenate([np.log1p(measured), measured[:, [0, 2, 4]], np.ones((len(text), 1))], 1)
 
 
+def _by_slices(text: pa.Array, compute: Callable[[pa.Array], tuple[np.ndarray, ...]]) -> list[np.ndarray]:
+    """Results of ``compute`` for all texts; its working memory is that of a slice."""
+    parts = [compute(part.column("text")) for part in slices([pa.RecordBatch.from_arrays([text], ["text"])])]
+    return [np.concatenate(column) for column in zip(*parts, strict=True)]
+
+
+def _training_features(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``_features``, but with the number of words of each text instead of offsets."""
+    slots, offsets, dense = _features(text)
+    return slots.astype(np.int32), np.diff(offsets), dense
+
+
 class LinearScorer:
     """Logistic regression on hashed words and measures, trained on probabilities instead of labels."""
 
     def __init__(self, text: pa.Array, target: np.ndarray, epochs: int = 40) -> None:
-        slots, offsets, dense = _features(text)
+        slots, sizes, dense = _by_slices(text, _training_features)
+        offsets = np.concatenate([[0], np.cumsum(sizes)])
         self.lowest, self.highest = dense.min(0), dense.max(0)
         self.centre, self.scale = dense.mean(0), dense.std(0) + 1e-6
         self.centre[-1], self.scale[-1] = 0, 1
@@ -162,7 +177,7 @@ def score_quality(documents: DataFrame) -> DataFrame:
         return add_columns(documents, result, lambda batch: [pa.nulls(0, t) for t in (pa.list_(pa.int8()), pa.float64(), pa.float64(), pa.bool_())])
     labels = LabelModel(np.array(counts["votes"].tolist(), np.int8), counts["count"].to_numpy(float))
     text = _sample_texts(documents)
-    scorer = LinearScorer(text, labels.posterior(votes(text))) if len(text) else None
+    scorer = LinearScorer(text, labels.posterior(*_by_slices(text, lambda part: (votes(part),)))) if len(text) else None
     shipped = documents.sparkSession.sparkContext.broadcast((labels, scorer))
 
     def run(batch):
