@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.llm.arrow_text import add_columns
+from contrail.llm.arrow_text import add_columns, slices
 from contrail.session import read_table
 
 KINDS = ("assign", "access", "hex", "guess")
@@ -103,6 +103,11 @@ def find_secrets(text: str, words: dict[str, int], min_log_guesses: float = MIN_
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
+def _suspects(text: pa.Array) -> pa.BooleanArray:
+    """Which texts may hold secrets."""
+    return pc.fill_null(pc.match_substring_regex(text, ANY), False)
+
+
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), *(T.StructField(x, T.LongType()) for x in ("start", "end", "value_start", "value_end"))]))
 
 
@@ -119,36 +124,38 @@ def scan_secrets(documents: DataFrame, words: dict[str, int], min_log_guesses: f
     def scan(batch):
         spans: list[list] = [[] for _ in range(batch.num_rows)]
         text = batch.column("text")
-        for i in np.flatnonzero(pc.fill_null(pc.match_substring_regex(text, ANY), False).to_numpy(zero_copy_only=False)):
+        for i in np.flatnonzero(_suspects(text).to_numpy(zero_copy_only=False)):
             spans[i] = [dict(zip(("kind", *offsets), x, strict=True)) for x in find_secrets(text[int(i)].as_py(), shipped.value, min_log_guesses)]
         return [pa.array(spans, kind)]
 
     return add_columns(documents, T.StructType([T.StructField("secrets", SPANS)]), scan)
 
 
+def _redacted(text: str, found: list[tuple[str, int, int, int, int]], mark: str) -> str:
+    parts, done = [], 0
+    for start, end in sorted(span[3:] for span in found):
+        if start >= done:
+            parts += [text[done:start], mark]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
 def redact_secrets(documents: DataFrame, words: dict[str, int], mark: str = "[secret]") -> DataFrame:
     """``documents`` with every secret value in ``text`` replaced by ``mark``; texts without one stay as they are.
 
     Overlapping values are replaced as one. Rows, columns and null texts are kept.
     """
-    spans = F.sort_array(F.transform("secrets", lambda x: F.struct(x["value_start"].alias("s"), x["value_end"].alias("e"))))
-    scanned = scan_secrets(documents.withColumnRenamed("secrets", "_secrets"), words).withColumn("secrets", spans)
+    shipped = documents.sparkSession.sparkContext.broadcast(words)
 
     def redact(batches):
-        for batch in batches:
-            text = batch.column("text").to_pylist()
-            for i, found in enumerate(batch.column("secrets").to_pylist()):
-                if found:
-                    parts, done = [], 0
-                    for span in found:
-                        if span["s"] >= done:
-                            parts += [text[i][done : span["s"]], mark]
-                        done = max(done, span["e"])
-                    text[i] = "".join([*parts, text[i][done:]])
-            columns = [pa.array(text, pa.string()) if name == "text" else batch.column(name) for name in batch.schema.names if name != "secrets"]
-            yield pa.RecordBatch.from_arrays(columns, [x for x in batch.schema.names if x != "secrets"])
-
-    return scanned.mapInArrow(redact, T.StructType([f for f in scanned.schema if f.name != "secrets"])).withColumnRenamed("_secrets", "secrets")
+        for batch in slices(batches):
+            text = batch.column("text")
+            suspect = _suspects(text)
+            old = text.filter(suspect).to_pylist()
+            new = [_redacted(x, find_secrets(x, shipped.value), mark) for x in old]
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pc.replace_with_mask(text, suspect, pa.array(new, text.type)))
+
+    return documents.mapInArrow(redact, documents.schema)
 
 
 def document_secrets_job(spark: SparkSession, base_dir: str) -> DataFrame:
