@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -55,13 +56,16 @@ def _follow(gap: int):
             starts, ends, states, callsigns, times = state.get
             legs, recent = list(zip(starts, ends, states, map(set, callsigns), strict=True)), np.array(times, np.int64)
         for rows in [] if state.hasTimedOut else batches:
-            rows = rows.drop_duplicates(["time", "callsign"]).sort_values("time")
-            stretch = (rows["time"].diff() > gap).cumsum()
-            for _, part in rows.groupby(stretch):
-                times = np.unique(part["time"].to_numpy())
-                new = np.setdiff1d(times, recent, assume_unique=True)
-                recent = np.union1d(recent, new)
-                legs.append((int(times[0]), int(times[-1]), len(new), set(part["callsign"].dropna())))
+            times, callsigns = rows["time"].to_numpy(), rows["callsign"].to_numpy(object)
+            order = np.argsort(times, kind="stable")
+            times, callsigns = times[order], callsigns[order]
+            fresh = np.diff(times, prepend=times[0] - 1) > 0
+            fresh &= ~np.isin(times, recent)
+            recent = np.union1d(recent, times[fresh])
+            bounds = [0, *(np.flatnonzero(np.diff(times) > gap) + 1).tolist(), len(times)]
+            for first, stop in pairwise(bounds):
+                named = {c for c in callsigns[first:stop].tolist() if isinstance(c, str)}
+                legs.append((int(times[first]), int(times[stop - 1]), int(fresh[first:stop].sum()), named))
             legs = joined_legs(legs, gap)
         final = [leg for leg in legs if leg[1] + gap < complete]
         legs = [leg for leg in legs if leg[1] + gap >= complete]
