@@ -2,7 +2,8 @@
 
 A small attention model predicts the class of the next subword from the subwords before it; each subword's share
 of its class completes the probability. How often subwords occur and follow each other is counted over all training
-documents, in tables of fixed size; only the attention weights are fitted, in numpy, on a bounded sample. Texts are cut
+documents, in tables of fixed size. The attention weights are fitted on all of them too: in each round, slices of a share of the documents
+start from the same weights and train side by side, and the next round starts from their mean. Texts are cut
 into windows that overlap, so that every subword is scored once and with context, many windows at a time.
 
 Beside it stands a word-frequency score. Its counts cover all training documents and are never held in one place:
@@ -15,20 +16,25 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable
+from copy import copy
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.arrow_text import Words, equal_rows, find_words, row_sums, slices, spread_passages
+from contrail.llm.arrow_text import Words, equal_rows, find_words, row_sums, slices
 from contrail.session import new_work_dir, read_table
 
-#: Documents the attention weights are fitted on, at most, and how many characters of each.
-SAMPLE = 2500
-SAMPLE_CHARS = 10_000
+#: Rounds of training; each takes the documents whose hash, modulo the last number, lies before its bound and not before the last round's.
+ROUNDS = (1, 2, 4, 8)
+#: Training goes over few documents several times, until it has made about so many steps.
+STEPS = 800
+#: What one stands for where fractions are added up as whole numbers.
+SCALE = 1 << 48
 CLASSES = 32
 SINGLE = 19
 KNOWN = 2047
@@ -36,6 +42,8 @@ WINDOW = 24
 CONTEXT = 6
 WIDTH = 8
 BATCH = 160
+#: Windows of each training step.
+TRAINED = 320
 SHARD_ROWS = 4096
 #: Larger slices repeat fewer words.
 COUNTED_BYTES = 4 << 20
@@ -123,7 +131,7 @@ def count_pairs(ids: np.ndarray, offsets: np.ndarray, number: np.ndarray) -> np.
 class AttentionModel:
     """Classes of subwords, next-class frequencies and one layer of causal attention.
 
-    The attention weights are fitted on the texts in ``ids``. ``count`` and ``pairs`` are the frequencies of subwords and of
+    The attention weights are fitted on the texts in ``ids``; ``learn`` goes on with others. ``count`` and ``pairs`` are the frequencies of subwords and of
     pairs of table rows; without them, those of the same texts are taken.
     """
 
@@ -147,7 +155,9 @@ class AttentionModel:
         shapes = {"query": (KNOWN + 1, WIDTH), "key": (KNOWN + 1, WIDTH), "value": (KNOWN + 1, WIDTH), "query_at": (WINDOW, WIDTH), "key_at": (WINDOW, WIDTH), "out": (WIDTH, CLASSES)}
         self.weights = {k: random.normal(0, 0.2, shape).astype(np.float32) for k, shape in shapes.items()}
         self.mask = np.where(np.tri(WINDOW, dtype=bool), 0, -1e9).astype(np.float32)
-        self._fit(ids, offsets, random)
+        self.squares = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        self.weights["out"][:] = 0  # without any text, the frequencies alone make the model
+        self.learn(ids, offsets, -(-STEPS * TRAINED * WINDOW // max(1, len(ids))))
 
     def _share(self, weight: np.ndarray) -> np.ndarray:
         """log of each rare subword's part of all rare ones; 0 for the others, which have tables of their own."""
@@ -172,13 +182,13 @@ class AttentionModel:
             classes[order] = SINGLE + 1 + np.minimum(np.cumsum(count[order]) * groups // (count[order].sum() + 1), groups - 1)
         return classes
 
-    def _windows(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _windows(self, offsets: np.ndarray, context: int = CONTEXT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First target of each window, the text's end behind it, and how many of its targets the one before scores."""
-        counts, fresh = np.diff(offsets), WINDOW - CONTEXT
+        counts, fresh = np.diff(offsets), WINDOW - context
         number = np.where(counts > 0, 1 + np.maximum(0, -(-(counts - WINDOW) // fresh)), 0)
         text = np.repeat(np.arange(len(counts)), number)
         turn = np.arange(len(text)) - np.repeat(np.cumsum(number) - number, number)
-        return offsets[text] + turn * fresh, offsets[text + 1], np.where(turn > 0, CONTEXT, 0)
+        return offsets[text] + turn * fresh, offsets[text + 1], np.where(turn > 0, context, 0)
 
     def _attend(self, rows: np.ndarray, training: bool = False) -> tuple[np.ndarray, ...]:
         """Log-chance of each class after every position; ``rows`` are (window, position)."""
@@ -204,36 +214,52 @@ class AttentionModel:
         targets = np.where(inside, ids.take(np.where(inside, at, 0)), -1)
         return self.number.take(ids.take(np.where(inside & (at > 0), at - 1, len(ids) - 1))), targets
 
-    def _fit(self, ids: np.ndarray, offsets: np.ndarray, random: np.random.Generator, steps: int = 800, size: int = 160) -> None:
-        starts, ends, _ = self._windows(ids, offsets)
-        if not len(starts):  # the frequencies alone make the model
-            self.weights["out"][:] = 0
+    def learn(self, ids: np.ndarray, offsets: np.ndarray, passes: int = 1) -> None:
+        """Fit the attention weights to all windows of the texts, ``passes`` times in random order."""
+        starts, ends, _ = self._windows(offsets, context=0)
+        if not len(starts):
             return
-        squares = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        for _ in range(steps):
-            part = random.integers(0, len(starts), size)
+        random = np.random.default_rng(len(ids))
+        order = np.concatenate([random.permutation(len(starts)) for _ in range(passes)])
+        for part in np.split(order, range(TRAINED, len(order), TRAINED)):
             rows, targets = self._inputs(ids, starts[part], ends[part])
             logits, query, key, value, focus, pooled = self._attend(rows, training=True)
-            logits = np.exp(logits - logits.max(1, keepdims=True))
-            error = logits / logits.sum(1, keepdims=True)
-            error[np.arange(len(error)), self.classes[targets.ravel()]] -= 1
-            error[targets.ravel() < 0] = 0
-            error /= len(error)
+            error = np.exp(logits, out=logits)
+            targets = targets.ravel()
+            inside = targets >= 0
+            error *= (inside / (error @ np.ones(CLASSES, np.float32) * len(error)))[:, None]
+            error[np.arange(len(error)), self.classes[targets]] -= inside.astype(np.float32) / len(error)
             back = (error @ self.weights["out"].T).reshape(pooled.shape)
-            to_focus = back @ value.transpose(0, 2, 1)
-            to_focus = focus * (to_focus - (focus * to_focus).sum(2, keepdims=True))
+            # what a position pulls on its focus, less the mean under that focus
+            to_focus = back @ np.ascontiguousarray(value.transpose(0, 2, 1))
+            to_focus -= (back * pooled) @ np.ones((WIDTH, 1), np.float32)
+            to_focus *= focus
             to = {"query": to_focus @ key, "key": to_focus.transpose(0, 2, 1) @ query, "value": focus.transpose(0, 2, 1) @ back}
             grads = {"out": pooled.reshape(-1, WIDTH).T @ error, "query_at": to["query"].sum(0), "key_at": to["key"].sum(0)}
-            for name, grad in to.items():
-                grads[name] = np.zeros_like(self.weights[name])
-                np.add.at(grads[name], rows, grad)
-            for name, grad in grads.items():
-                squares[name] += grad**2
-                self.weights[name] -= 0.1 * grad / (np.sqrt(squares[name]) + 1e-8)
+            order = np.argsort(rows.ravel().astype(np.int16), kind="stable")
+            found = rows.ravel()[order]
+            begins = np.flatnonzero(np.diff(found, prepend=-1))
+            # only the rows that occur have changed
+            sums = np.add.reduceat(np.concatenate([x.reshape(-1, WIDTH) for x in to.values()], 1).take(order, 0), begins, axis=0)
+            steps = [(name, slice(None), grad) for name, grad in grads.items()]
+            steps += [(name, found[begins], grad) for name, grad in zip(to, np.split(sums, len(to), 1), strict=True)]
+            for name, at, grad in steps:
+                self.squares[name][at] += grad**2
+                self.weights[name][at] -= 0.1 * grad / (np.sqrt(self.squares[name][at]) + 1e-8)
+
+    def state(self) -> np.ndarray:
+        """The attention weights and what steers their steps, in one row."""
+        return np.concatenate([x.ravel() for part in (self.weights, self.squares) for x in part.values()])
+
+    def at_state(self, state: np.ndarray) -> AttentionModel:
+        """A copy with another state; the frequencies are shared."""
+        other, parts = copy(self), iter(np.split(state.astype(np.float32), np.cumsum([x.size for x in self.weights.values()] * 2)[:-1]))
+        other.weights, other.squares = ({k: next(parts).reshape(v.shape).copy() for k, v in self.weights.items()} for _ in range(2))
+        return other
 
     def score(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """log10 of each text's probability: all its subwords and the end."""
-        starts, ends, known = self._windows(ids, offsets)
+        starts, ends, known = self._windows(offsets)
         chance = self.rare_share[ids].astype(np.float64)
         for at in range(0, len(starts), BATCH):
             part = slice(at, at + BATCH)
@@ -273,10 +299,7 @@ def _count_all(documents: DataFrame, path: str, size: int, count: Callable[[np.n
 
 
 def train_model(documents: DataFrame, path: str) -> AttentionModel | None:
-    """A model with the frequencies of all texts; None without any.
-
-    The attention weights are fitted on at most SAMPLE texts, chosen by the hash of ``doc_id``; long ones give passages.
-    """
+    """A model with the frequencies of all texts, its attention weights fitted on all of them; None without any."""
     encoder = WordEncoder(path)
     vocabulary = encoder.end + 1
     count = _count_all(documents, path, vocabulary, lambda ids, offsets: np.bincount(ids, minlength=vocabulary))
@@ -284,12 +307,27 @@ def train_model(documents: DataFrame, path: str) -> AttentionModel | None:
         return None
     number = table_rows(count)
     pairs = _count_all(documents, path, (KNOWN + 1) ** 2, lambda ids, offsets: count_pairs(ids, offsets, number))
-    sample = documents.where("text != ''").select(F.xxhash64("doc_id").alias("h"), spread_passages("text", SAMPLE_CHARS))
-    sample = sample.orderBy("h", "text").limit(SAMPLE).toArrow().to_batches()
-    encoded = [_encoded(part.column("text"), encoder)[3:] for part in slices(sample, limit=COUNTED_BYTES)]
-    ids = np.concatenate([part for part, _ in encoded])
-    offsets = np.cumsum(np.concatenate([[0], *(np.diff(part) for _, part in encoded)]))
-    return AttentionModel(ids, offsets, vocabulary, count=count, pairs=pairs)
+    model = AttentionModel(np.zeros(0, np.int32), np.zeros(1, np.int64), vocabulary, count=count, pairs=pairs)
+    passes = int(-(-STEPS * TRAINED * WINDOW // count.sum()))
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS[-1]))
+    shipped, state = documents.sparkSession.sparkContext.broadcast(model), model.state()
+    for first, stop in zip((0, *ROUNDS), ROUNDS, strict=False):
+        state = _train_round(documents.where((share >= first) & (share < stop)), path, shipped, state, passes, int(count.sum()))
+    shipped.destroy()
+    return model.at_state(state)
+
+
+def _train_round(documents: DataFrame, path: str, model: Broadcast[AttentionModel], state: np.ndarray, passes: int, subwords: int) -> np.ndarray:
+    """The mean of the states that slices of the documents reach from ``state``, weighted by their ``subwords``."""
+
+    def train(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        learner = model.value.at_state(state)
+        learner.learn(ids, offsets, passes)
+        # whole numbers add up to the same sum in any order
+        return np.rint(np.append(learner.state(), 1).astype(np.float64) * (len(ids) / subwords * SCALE)).astype(np.int64)
+
+    total = _count_all(documents, path, len(state) + 1, train)
+    return (total[:-1] / total[-1]).astype(np.float32) if total[-1] else state
 
 
 PART = "slice string, shard int, keys binary, counts binary, doc_ids array<long>, held_out array<boolean>, offsets array<int>, place binary, scores array<double>"

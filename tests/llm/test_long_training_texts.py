@@ -1,10 +1,13 @@
 """Models learn from long texts as well as from short ones."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from contrail.llm import attention_lm, quality_labels, toxicity
+from contrail.llm import attention_lm, quality_labels, secret_scan, toxicity
 from contrail.llm.arrow_text import spread_passages
 
 
@@ -47,3 +50,30 @@ def test_attention_weights_learn_from_long_texts(spark):
         rows = spark.createDataFrame([(i, text(size), False) for i in range(number)] + asked, "doc_id long, text string, held_out boolean")
         scores = {r.doc_id: r.score for r in attention_lm.score_documents(rows).where("doc_id >= 9000").collect()}
         assert scores[9000] > scores[9001] + 2
+
+
+def test_attention_weights_learn_from_every_document(spark):
+    # made-up texts: only the documents that come last by the hash of their id tell what follows "then"
+    rng = np.random.default_rng(4)
+    phrases = ["red then apple", "blue then river"]
+    ids = [r.id for r in spark.range(3200).orderBy(F.xxhash64("id")).collect()]
+    rows = [(i, "stone" if place < 2600 else " ".join(phrases[n] for n in rng.integers(0, 2, 20)), False) for place, i in enumerate(ids)]
+    asked = [(9000, "red then apple blue then river " * 5, True), (9001, "red then river blue then apple " * 5, True)]
+    scored = attention_lm.score_documents(spark.createDataFrame(rows + asked, "doc_id long, text string, held_out boolean"))
+    scores = {r.doc_id: r.score for r in scored.where("doc_id >= 9000").collect()}
+    assert scores[9000] > scores[9001] + 2
+
+
+def test_quality_training_needs_little_memory():
+    text = pa.array(["some plain words. " * 25_000] * 20)
+    tracemalloc.start()
+    quality_labels.LinearScorer(text, np.arange(20) % 2, epochs=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
+
+
+def test_redaction_passes_texts_through_python_once(spark):
+    rows = spark.createDataFrame([(1, "clean")], "doc_id long, text string")
+    plan = secret_scan.redact_secrets(rows, {})._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1

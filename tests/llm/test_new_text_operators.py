@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -87,3 +88,12 @@ def test_correlation_by_transform():
     x, y = rng.integers(0, repeated_runs.PRIME, (5, 16)), rng.integers(0, repeated_runs.PRIME, (5, 32))
     plain = [[sum(int(a) * int(b) for a, b in zip(x[r], y[r, d:], strict=False)) % repeated_runs.PRIME for d in range(16)] for r in range(5)]
     assert repeated_runs.correlate(x, y).tolist() == plain
+
+
+def test_one_very_long_word(spark, ranks):
+    # a made-up word: a step for each of its letters over all of them would take minutes
+    word = "".join(map(chr, np.random.default_rng(5).integers(97, 123, 30_000)))
+    library = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    started = time.monotonic()
+    assert byte_pairs.encode_texts(table(spark, [word]), ranks).first().ids == library.encode_ordinary(word)
+    assert time.monotonic() - started < 60
