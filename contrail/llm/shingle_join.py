@@ -205,11 +205,11 @@ PLACE = ["bucket", "block_a", "block_b"]
 
 
 def _members(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that a group of ``placed`` rows has to compare; without a column ``buckets`` all of them."""
+    """The pairs that a group of ``placed`` rows has to compare; where ``buckets`` is null all of them."""
     one, two = (group.column(x)[0].as_py() for x in PLACE[1:])
     apart = group.column("block").to_numpy() == one if one != two else None
-    meets = group.column("buckets").to_pylist() if "buckets" in group.column_names else [[]] * len(group)
-    return own_pairs([np.array(x, np.int64) for x in meets], group.column("bucket")[0].as_py(), apart)
+    meets = group.column("buckets").to_pylist()
+    return own_pairs([np.array(x or [], np.int64) for x in meets], group.column("bucket")[0].as_py(), apart)
 
 
 def _with_partner(placed: DataFrame) -> DataFrame:
@@ -265,6 +265,23 @@ def _sketches(classes: DataFrame) -> DataFrame:
     return classes.select("set_key", "tokens").mapInArrow(run, "set_key long, sketch binary")
 
 
+def _likely_partners(classes: DataFrame) -> DataFrame:
+    """The classes in each block of a bucket where they have a likely partner.
+
+    Documents that are all alike stay together in dozens of large buckets. Each pair of them is looked at in the smallest
+    of its large buckets only, so these rows don't repeat with every bucket.
+    """
+    found, large = _buckets(classes), F.col("members") > BUCKET
+    together = found.where(large).groupBy("set_key").agg(F.collect_set("bucket").alias("together"))
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    placed = found.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = placed.join(_sketches(classes).join(together, "set_key", "left"), "set_key")
+    smaller = F.when(large, F.filter("together", lambda x: x < F.col("bucket")))
+    placed = placed.select("set_key", "bucket", "block", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"), "sketch", smaller.alias("buckets"))
+    return _with_partner(placed).drop("buckets")
+
+
 def join_similar(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``class_id`` and ``n_links`` for every row of ``doc_id`` and ``text``.
 
@@ -277,12 +294,7 @@ def join_similar(documents: DataFrame) -> DataFrame:
     classes = rows.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("tokens").alias("tokens"))
     classes = checkpoint_lineage(classes)
     first = classes.select("set_key", "copies", "first_id")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    placed = _buckets(classes).withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = placed.select("set_key", "bucket", "block", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"))
-    placed = placed.join(_sketches(classes), "set_key")
-    placed = checkpoint_lineage(_with_partner(placed))
+    placed = checkpoint_lineage(_likely_partners(classes))
     # of the buckets in which a pair meets, only the smallest goes on
     meets = placed.groupBy("set_key").agg(F.collect_set("bucket").alias("buckets"))
     placed = checkpoint_lineage(_with_partner(placed.join(meets, "set_key")).drop("sketch"))

@@ -36,6 +36,16 @@ def test_similar_documents_brute_force(spark):
     assert all(got[i].class_id == i and got[i].n_links == 0 for i in range(747, 751))
 
 
+def test_texts_that_are_all_alike_arent_searched_again_in_every_bucket(spark, monkeypatch):
+    searched, search = [], shingle_join._with_partner
+    monkeypatch.setattr(shingle_join, "_with_partner", lambda placed: searched.append(search(placed)) or searched[-1])
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join([*words[:i], "other", *words[i + 1 :]]) for i in range(300)]
+    got = shingle_join.join_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.class_id, r.n_links) for r in got} == {(0, len(texts) - 1)}
+    assert searched[0].count() < 8 * len(texts)
+
+
 @pytest.mark.parametrize("levels, repetitions", [(1, shingle_join.REPETITIONS), (shingle_join.LEVELS, shingle_join.SPLIT_REPETITIONS)])
 def test_pairs_at_the_limit_share_a_last_bucket(levels, repetitions):
     rng = np.random.default_rng(6)
