@@ -3,7 +3,7 @@
 A small attention model predicts the class of the next subword from the subwords before it; each subword's share
 of its class completes the probability. How often subwords occur and follow each other is counted over all training
 documents, in tables of fixed size. The attention weights are fitted on all of them too: in each round, slices of a share of the documents
-start from the same weights and train side by side, and the next round starts from their mean. Texts are cut
+start from the same weights and train side by side, and the next round starts from their mean. For all this, the texts are encoded once. They are cut
 into windows that overlap, so that every subword is scored once and with context, many windows at a time.
 
 Beside it stands a word-frequency score. Its counts cover all training documents and are never held in one place:
@@ -41,6 +41,8 @@ KNOWN = 2047
 WINDOW = 24
 CONTEXT = 6
 WIDTH = 8
+#: Positions of a window whose attention is computed together.
+BLOCK = 8
 BATCH = 160
 #: Windows of each training step.
 TRAINED = 320
@@ -154,7 +156,7 @@ class AttentionModel:
         random = np.random.default_rng(seed)
         shapes = {"query": (KNOWN + 1, WIDTH), "key": (KNOWN + 1, WIDTH), "value": (KNOWN + 1, WIDTH), "query_at": (WINDOW, WIDTH), "key_at": (WINDOW, WIDTH), "out": (WIDTH, CLASSES)}
         self.weights = {k: random.normal(0, 0.2, shape).astype(np.float32) for k, shape in shapes.items()}
-        self.mask = np.where(np.tri(WINDOW, dtype=bool), 0, -1e9).astype(np.float32)
+        self.mask = np.tri(WINDOW, dtype=np.float32)
         self.squares = {k: np.zeros_like(v) for k, v in self.weights.items()}
         self.weights["out"][:] = 0  # without any text, the frequencies alone make the model
         self.learn(ids, offsets, -(-STEPS * TRAINED * WINDOW // max(1, len(ids))))
@@ -190,22 +192,24 @@ class AttentionModel:
         turn = np.arange(len(text)) - np.repeat(np.cumsum(number) - number, number)
         return offsets[text] + turn * fresh, offsets[text + 1], np.where(turn > 0, context, 0)
 
-    def _attend(self, rows: np.ndarray, training: bool = False) -> tuple[np.ndarray, ...]:
-        """Log-chance of each class after every position; ``rows`` are (window, position)."""
+    def _attend(self, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What every position gathers from those up to it, and how; ``rows`` are (window, position)."""
         w = self.weights
         query, key, value = w["query"].take(rows, 0) + w["query_at"], w["key"].take(rows, 0) + w["key_at"], w["value"].take(rows, 0)
         focus = query @ np.ascontiguousarray(key.transpose(0, 2, 1))
         np.clip(focus, -60, 60, out=focus)  # exponentials of more don't fit single precision
-        focus += self.mask
-        np.exp(focus, out=focus)
+        for stop in range(BLOCK, WINDOW + BLOCK, BLOCK):  # no position looks at later ones
+            part = focus[:, stop - BLOCK : stop, :stop]
+            np.exp(part, out=part)
+        focus *= self.mask
         total = focus @ np.ones((WINDOW, 1), np.float32)  # faster than a sum over short rows
-        pooled = (focus @ value) / total
-        if training:
-            focus /= total
-        logits = pooled.reshape(-1, WIDTH) @ w["out"]
-        logits += self.follow.take(rows.ravel(), 0)
-        np.clip(logits, -80, 80, out=logits)
-        return logits, query, key, value, focus, pooled
+        return (focus @ value) / total, total, focus, query, key, value
+
+    def _class_chances(self, pooled: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Log-chance of each class, up to a constant, after positions with these rows."""
+        logits = pooled @ self.weights["out"]
+        logits += self.follow.take(rows, 0)
+        return np.clip(logits, -80, 80, out=logits)
 
     def _inputs(self, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows of the subwords before each target (an end before a text's first), and the targets; -1 past the text."""
@@ -223,8 +227,10 @@ class AttentionModel:
         order = np.concatenate([random.permutation(len(starts)) for _ in range(passes)])
         for part in np.split(order, range(TRAINED, len(order), TRAINED)):
             rows, targets = self._inputs(ids, starts[part], ends[part])
-            logits, query, key, value, focus, pooled = self._attend(rows, training=True)
-            error = np.exp(logits, out=logits)
+            pooled, total, focus, query, key, value = self._attend(rows)
+            focus /= total
+            error = self._class_chances(pooled.reshape(-1, WIDTH), rows.ravel())
+            np.exp(error, out=error)
             targets = targets.ravel()
             inside = targets >= 0
             error *= (inside / (error @ np.ones(CLASSES, np.float32) * len(error)))[:, None]
@@ -264,15 +270,14 @@ class AttentionModel:
         for at in range(0, len(starts), BATCH):
             part = slice(at, at + BATCH)
             rows, targets = self._inputs(ids, starts[part], ends[part])
-            logits = self._attend(rows)[0]
-            targets = targets.ravel()
-            fresh = np.flatnonzero((targets >= 0) & (np.arange(WINDOW) >= known[part, None]).ravel())
-            before, targets = rows.ravel().take(fresh), targets.take(fresh)
-            hit = logits.ravel().take(fresh * CLASSES + self.classes.take(targets))
+            fresh = np.flatnonzero((targets >= 0) & (np.arange(WINDOW) >= known[part, None]))
+            before, targets = rows.ravel().take(fresh), targets.ravel().take(fresh)
+            logits = self._class_chances(self._attend(rows)[0].reshape(-1, WIDTH).take(fresh, 0), before)
+            hit = logits.ravel().take(np.arange(0, logits.size, CLASSES) + self.classes.take(targets))
             total = np.log(np.exp(logits, out=logits) @ np.ones(CLASSES, np.float32))
             inside = self.inside.ravel().take(before * (KNOWN + 1) + self.number.take(targets))
             place = (starts[part, None] + np.arange(WINDOW)).ravel().take(fresh)
-            chance[place] += hit + inside - total.take(fresh)
+            chance[place] += hit + inside - total
         return row_sums(chance, offsets) / np.log(10)
 
 
@@ -282,17 +287,43 @@ def _encoded(text: pa.Array, encoder: WordEncoder) -> tuple[Words, np.ndarray, n
     return words, keys, place, *encoder.encode(words, keys, first, place)
 
 
-def _count_all(documents: DataFrame, path: str, size: int, count: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Sum over all texts of ``count``, which makes ``size`` numbers of the subword ids and offsets of some of them."""
+def encode_documents(documents: DataFrame, path: str) -> DataFrame:
+    """``doc_id`` and the ``subwords`` of every text, its end included, as the bytes of their ids; kept in a folder, to be read many times."""
+    kind = _id_type(path)
 
     def run(batches):
-        encoder, total = WordEncoder(path), np.zeros(size, np.int64)
+        encoder = WordEncoder(path)
         for batch in slices(batches, limit=COUNTED_BYTES):
-            total += count(*_encoded(batch.column("text"), encoder)[3:])
+            ids, offsets = _encoded(batch.column("text"), encoder)[3:]
+            bounds = pa.array(offsets * kind.itemsize, pa.int32())
+            subwords = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, bounds.buffers()[1], pa.py_buffer(ids.astype(kind))])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), subwords], ["doc_id", "subwords"])
+
+    folder = new_work_dir(documents.sparkSession, "subwords")
+    documents.select("doc_id", "text").mapInArrow(run, "doc_id long, subwords binary").write.option("compression", "zstd").parquet(folder)
+    return documents.sparkSession.read.parquet(folder)
+
+
+def _id_type(path: str) -> np.dtype:
+    """The smallest type that holds every subword id and the end."""
+    return np.min_scalar_type(len(load_encoding(path)[1]))
+
+
+def _count_all(encoded: DataFrame, path: str, size: int, count: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum over all encoded texts of ``count``, which makes ``size`` numbers of the subword ids and offsets of some of them."""
+    kind = _id_type(path)
+
+    def run(batches):
+        total = np.zeros(size, np.int64)
+        for batch in slices(batches, "subwords", COUNTED_BYTES):
+            subwords = batch.column("subwords")
+            bounds = np.frombuffer(subwords.buffers()[1], np.int32)[subwords.offset : subwords.offset + len(subwords) + 1] // kind.itemsize
+            ids = np.frombuffer(subwords.buffers()[2], kind)[bounds[0] : bounds[-1]].astype(np.int32)
+            total += count(ids, (bounds - bounds[0]).astype(np.int64))
         for places in np.split(found := np.flatnonzero(total), range(COUNTED_ROWS, len(found), COUNTED_ROWS)):
             yield pa.RecordBatch.from_arrays([pa.array(places.astype(np.int32)), pa.array(total[places])], ["place", "n"])
 
-    sums = documents.select("text").mapInArrow(run, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    sums = encoded.select("subwords").mapInArrow(run, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(size, np.int64)
     total[sums["place"].to_numpy()] = sums["n"].to_numpy()
     return total
@@ -300,24 +331,24 @@ def _count_all(documents: DataFrame, path: str, size: int, count: Callable[[np.n
 
 def train_model(documents: DataFrame, path: str) -> AttentionModel | None:
     """A model with the frequencies of all texts, its attention weights fitted on all of them; None without any."""
-    encoder = WordEncoder(path)
-    vocabulary = encoder.end + 1
-    count = _count_all(documents, path, vocabulary, lambda ids, offsets: np.bincount(ids, minlength=vocabulary))
+    vocabulary = len(load_encoding(path)[1]) + 1
+    encoded = encode_documents(documents, path)
+    count = _count_all(encoded, path, vocabulary, lambda ids, offsets: np.bincount(ids, minlength=vocabulary))
     if not count[:-1].any():
         return None
     number = table_rows(count)
-    pairs = _count_all(documents, path, (KNOWN + 1) ** 2, lambda ids, offsets: count_pairs(ids, offsets, number))
+    pairs = _count_all(encoded, path, (KNOWN + 1) ** 2, lambda ids, offsets: count_pairs(ids, offsets, number))
     model = AttentionModel(np.zeros(0, np.int32), np.zeros(1, np.int64), vocabulary, count=count, pairs=pairs)
     passes = int(-(-STEPS * TRAINED * WINDOW // count.sum()))
     share = F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS[-1]))
     shipped, state = documents.sparkSession.sparkContext.broadcast(model), model.state()
     for first, stop in zip((0, *ROUNDS), ROUNDS, strict=False):
-        state = _train_round(documents.where((share >= first) & (share < stop)), path, shipped, state, passes, int(count.sum()))
+        state = _train_round(encoded.where((share >= first) & (share < stop)), path, shipped, state, passes, int(count.sum()))
     shipped.destroy()
     return model.at_state(state)
 
 
-def _train_round(documents: DataFrame, path: str, model: Broadcast[AttentionModel], state: np.ndarray, passes: int, subwords: int) -> np.ndarray:
+def _train_round(encoded: DataFrame, path: str, model: Broadcast[AttentionModel], state: np.ndarray, passes: int, subwords: int) -> np.ndarray:
     """The mean of the states that slices of the documents reach from ``state``, weighted by their ``subwords``."""
 
     def train(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -326,7 +357,7 @@ def _train_round(documents: DataFrame, path: str, model: Broadcast[AttentionMode
         # whole numbers add up to the same sum in any order
         return np.rint(np.append(learner.state(), 1).astype(np.float64) * (len(ids) / subwords * SCALE)).astype(np.int64)
 
-    total = _count_all(documents, path, len(state) + 1, train)
+    total = _count_all(encoded, path, len(state) + 1, train)
     return (total[:-1] / total[-1]).astype(np.float32) if total[-1] else state
 
 
