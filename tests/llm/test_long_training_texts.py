@@ -64,6 +64,20 @@ def test_attention_weights_learn_from_every_document(spark):
     assert scores[9000] > scores[9001] + 2
 
 
+def test_language_model_reads_texts_twice(spark):
+    # once to learn from them and once to score them, however many steps learning has
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(i):
+        read.add(1)
+        return f"the cat sat on mat {i % 9}"
+
+    rows = spark.range(200).select(F.col("id").alias("doc_id"), text("id").alias("text"), F.lit(False).alias("held_out"))
+    assert len(attention_lm.score_documents(rows).collect()) == 200
+    assert read.value <= 2 * 200
+
+
 def test_quality_training_needs_little_memory():
     text = pa.array(["some plain words. " * 25_000] * 20)
     tracemalloc.start()
